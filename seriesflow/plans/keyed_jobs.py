@@ -183,3 +183,42 @@ def render_staged_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_staged_keys(spark: SparkSession, folder: str) -> DataFrame:
     return render_keys(table(spark, folder, "mtm_records"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names.  They state what the jobs above return and are used to test them.
+
+COMPACT_TOPIC_REPLAYS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM mtm_topic
+"""
+
+PROVISION_KEYED_TABLE_SQL = """
+SELECT sc, mtms FROM mtm_latest
+"""
+
+VALIDATE_RECORDS_SQL = """
+SELECT record_id,
+       CASE WHEN job_id IS NULL THEN 'job_id is null'
+            WHEN sc IS NULL THEN 'sc is null'
+            WHEN date IS NULL THEN 'date is null'
+            WHEN mtms IS NULL THEN 'mtms is null'
+            WHEN len(list_filter(mtms, lambda x: x IS NULL)) > 0 THEN 'mtms has a null element'
+       END AS reason
+FROM mtm_records
+"""
+
+RENDER_KEYS_SQL = """
+SELECT record_id, CAST(sc AS VARCHAR) AS sc_text FROM mtm_records
+"""
+
+PARSE_RENDERED_VECTORS_SQL = r"""
+SELECT sc,
+       CASE WHEN mtms IS NULL THEN NULL
+            WHEN mtms = '' THEN CAST([] AS DOUBLE[])
+            WHEN len(list_filter(string_split(mtms, ' '), lambda t: NOT regexp_full_match(
+                   t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN'))) > 0 THEN NULL
+            ELSE list_transform(string_split(mtms, ' '), lambda t: CAST(t AS DOUBLE))
+       END AS mtms
+FROM mtm_latest
+"""

@@ -91,3 +91,18 @@ def republish_lines(
     )
     out = publish(messages, target, sink, ["src_topic", "src_partition", "src_offset"], partition_by="src_partition")
     return out.select("key", "value", "topic")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names.  They state what the jobs above return and are used to test them.
+
+ASSIGN_EVENT_TIMES_SQL = """
+SELECT event_id, TIMESTAMP '2015-05-01 00:00:00' + to_minutes(seq + 10) AS event_time FROM user_events
+"""
+
+FORMAT_EVENT_LINES_SQL = """
+SELECT event_id,
+       'user_id:' || CAST(user_id AS VARCHAR) || ';' || strftime(ts, '%Y-%m-%d %H:%M:%S') || ';' || event AS line
+FROM user_events
+"""

@@ -67,3 +67,12 @@ def foreach_sink_delivery(spark: SparkSession, folder: str, source: TopicSource
     P.drain(P.start_foreach_delivery(spark, source or mtm_source(folder), writer, run.path("checkpoint")))
     stored = spark.read.schema(FOREACH_SCHEMA).json(f"{store}/epoch=*/*.jsonl")
     return stored.dropDuplicates(POSITION).select(*[F.col(c) for c in FOREACH_COLUMNS])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the input tables registered as views under their own
+# names.  It states what the stream above delivers and is used to test it.
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM mtm_topic
+"""

@@ -169,3 +169,109 @@ def event_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Line messages that ingestion rejects, with the first failed check."""
     parsed = parse_event_lines(distinct_messages(line_messages(spark, folder)))
     return parsed.where(F.col("reason").isNotNull()).select(*POSITION, "reason")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own
+# names.  They state what the jobs above return and are used to test them.
+
+PROJECT_ENVELOPE_SQL = """
+SELECT key, value, topic, "partition", "offset" FROM mtm_topic
+"""
+
+TOPIC_SCAN_MULTI_SQL = """
+SELECT DISTINCT * FROM mtm_topic WHERE topic IN ('risk.mtm.eod', 'risk.mtm.intraday')
+"""
+
+TOPIC_SCAN_FROM_OFFSETS_SQL = """
+SELECT DISTINCT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m.timestampType
+FROM mtm_topic m
+JOIN (SELECT topic, "partition", max(committed_offset) AS committed
+      FROM consumer_offsets WHERE group_id = 'mtm-keyed-writer' GROUP BY topic, "partition") c
+  ON m.topic = c.topic AND m."partition" = c."partition"
+WHERE m."offset" >= c.committed
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition",
+       count(*) AS rows,
+       count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS replayed,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM (SELECT topic, "partition", "offset" FROM mtm_topic
+      UNION ALL SELECT topic, "partition", "offset" FROM line_topic)
+GROUP BY topic, "partition"
+"""
+
+LATE_CREATE_TIMES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", epoch_us(prior) - epoch_us("timestamp") AS lag_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM mtm_topic))
+WHERE "timestamp" < prior
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM (
+    SELECT topic, "partition", "offset" FROM mtm_topic
+    UNION ALL SELECT topic, "partition", "offset" FROM line_topic))
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+       (SELECT max(p."offset") + 1 FROM pos p
+         WHERE p.topic = c.topic AND p."partition" = c."partition") AS end_offset,
+       (SELECT count(*) FROM pos p
+         WHERE p.topic = c.topic AND p."partition" = c."partition" AND p."offset" >= c.committed_offset) AS lag
+FROM consumer_offsets c
+"""
+
+# Lines of the event topic, once per message, with the value as text when it is UTF-8.
+_LINES_CTE = """
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM line_topic),
+lines AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL THEN decode(value) END AS line
+  FROM msgs),
+fields AS (SELECT *, string_split(line, ';') AS parts FROM lines)
+"""
+
+
+NORMALIZE_TIMESTAMPS_STRICT_SQL = _LINES_CTE + """
+SELECT topic, "partition", "offset", ts_text,
+       CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fields)
+"""
+
+# The lenient reading of column ``t``: digits of each field (at most nine), added to 1 January.
+_LENIENT_TS = """
+CASE WHEN p.y <> '' AND greatest(len(p.y), len(p.mo), len(p.d), len(p.h), len(p.mi), len(p.s)) <= 9 THEN
+  TRY(CAST(make_timestamp(TRY_CAST(p.y AS BIGINT), 1, 1, 0, 0, 0)
+           + to_months(TRY_CAST(p.mo AS INTEGER) - 1)
+           + to_seconds((TRY_CAST(p.d AS BIGINT) - 1) * 86400 + TRY_CAST(p.h AS BIGINT) * 3600
+                        + TRY_CAST(p.mi AS BIGINT) * 60 + TRY_CAST(p.s AS BIGINT)) AS TIMESTAMP))
+END
+"""
+_LENIENT_FIELDS = """regexp_extract({t}, '^([0-9]+)-([0-9]+)-([0-9]+)[ T]([0-9]+):([0-9]+):([0-9]+)',
+                          ['y', 'mo', 'd', 'h', 'mi', 's']) AS p"""
+
+NORMALIZE_TIMESTAMPS_SQL = _LINES_CTE + f"""
+SELECT topic, "partition", "offset", ts_text, {_LENIENT_TS} AS ts
+FROM (SELECT *, {_LENIENT_FIELDS.format(t="trim(ts_text, ' ')")}
+      FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fields))
+"""
+
+EVENT_LINE_REJECTS_SQL = _LINES_CTE + f"""
+SELECT topic, "partition", "offset", reason FROM (
+  SELECT topic, "partition", "offset",
+         CASE WHEN line IS NULL THEN 'not utf-8'
+              WHEN len(parts) <> 3 THEN 'field count'
+              WHEN NOT regexp_full_match(u, 'user_id:-?[0-9]+') OR TRY_CAST(substr(u, 9) AS BIGINT) IS NULL
+                THEN 'bad user'
+              WHEN ({_LENIENT_TS}) IS NULL THEN 'bad timestamp' END AS reason
+  FROM (SELECT *, trim(parts[1], ' ' || chr(9) || chr(13) || chr(10)) AS u,
+               {_LENIENT_FIELDS.format(t="trim(parts[2], ' ' || chr(9) || chr(13) || chr(10))")}
+        FROM fields))
+WHERE reason IS NOT NULL
+"""

@@ -1,7 +1,7 @@
 """Catalog tables written in segments, and the keyed MTM table built on them.
 
 A *segmented* table is a Parquet table partitioned by ``segment``.  Each write
-replaces exactly one segment (dynamic partition overwrite), so writing the same
+replaces exactly one segment (``INSERT OVERWRITE ... PARTITION``), so writing the same
 batch again, after a retry, replay or restart, leaves the table unchanged,
 and the cost of a write follows the batch, not the table.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,7 @@ IMPORTED_RANK = 0
 MESSAGE_RANK = 1
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_SEGMENT_NAME = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
 def _check_name(name: str) -> str:
@@ -85,9 +87,21 @@ class SegmentedTable:
         return self
 
     def write_segment(self, rows: DataFrame, segment: str) -> None:
-        """Replaces one segment with ``rows`` (columns by name)."""
-        out = rows.select(*self.columns, F.lit(segment).alias(SEGMENT))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.name)
+        """Replaces one segment with ``rows`` (columns by name); other segments are untouched."""
+        if not _SEGMENT_NAME.match(segment):
+            raise ValueError(f"bad segment name: {segment!r}")
+        # A micro-batch belongs to its own session; the view and the insert must use it.
+        session = rows.sparkSession
+        view = f"_segment_{uuid.uuid4().hex}"
+        columns = self.columns
+        rows.select(*columns).createOrReplaceTempView(view)
+        try:
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({SEGMENT} = '{segment}') "
+                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
+            )
+        finally:
+            session.catalog.dropTempView(view)
 
     def rows(self) -> DataFrame:
         """Every stored row, without the segment column."""
