@@ -103,9 +103,14 @@ class SegmentedTable:
         finally:
             session.catalog.dropTempView(view)
 
+    def stored(self) -> DataFrame:
+        """The table as stored, re-listed so that segments rewritten by other sessions are seen."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def rows(self) -> DataFrame:
         """Every stored row, without the segment column."""
-        return self.spark.table(self.name).drop(SEGMENT)
+        return self.stored().drop(SEGMENT)
 
 
 class KeyedTable(SegmentedTable):
@@ -117,7 +122,7 @@ class KeyedTable(SegmentedTable):
     def read(self) -> DataFrame:
         """One row per key: the stored row with the greatest arrival order."""
         order = F.struct(*ORDER_FIELDS)
-        latest = self.spark.table(self.name).groupBy("sc").agg(F.max_by("mtms", order).alias("mtms"))
+        latest = self.stored().groupBy("sc").agg(F.max_by("mtms", order).alias("mtms"))
         return latest.select("sc", "mtms")
 
     def import_rows(self, table: DataFrame, segment: str = "imported") -> None:
