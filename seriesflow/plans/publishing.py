@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators.events import DEFAULT_START, assign_event_times, event_lines_to_publish, format_event_lines
-from seriesflow.operators.records import encode_records, validate_records
+from seriesflow.operators.generate import generate_series
+from seriesflow.operators.records import encode_records, valid_staged, validate_records
 from seriesflow.plans.common import Run, line_messages, table
 from seriesflow.sinks.tables import SegmentedTable
 from seriesflow.sinks.topics import TopicSink, publish
@@ -93,6 +94,16 @@ def republish_lines(
     return out.select("key", "value", "topic")
 
 
+def generate_load_series(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Reproducible load-test series for every scenario key staged in ``mtm_records``.
+
+    Each valid (job_id, sc) of the staged records gets dates 1..76 with two
+    seeded doubles each; the table can then be encoded and published.
+    """
+    keys = valid_staged(table(spark, folder, "mtm_records")).select("job_id", "sc").distinct()
+    return generate_series(keys, seed)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables registered as views under their own
 # names.  They state what the jobs above return and are used to test them.
@@ -106,3 +117,17 @@ SELECT event_id,
        'user_id:' || CAST(user_id AS VARCHAR) || ';' || strftime(ts, '%Y-%m-%d %H:%M:%S') || ';' || event AS line
 FROM user_events
 """
+
+
+GENERATE_SERIES_SQL = r"""
+WITH keys AS (
+  SELECT DISTINCT job_id, sc FROM mtm_records
+  WHERE job_id IS NOT NULL AND sc IS NOT NULL AND date IS NOT NULL AND mtms IS NOT NULL
+    AND len(list_filter(mtms, lambda x: x IS NULL)) = 0),
+dated AS (SELECT job_id, sc, unnest(range(1, 77)) AS date FROM keys)
+SELECT job_id, sc, CAST(date AS INTEGER) AS date,
+       [CAST(CAST('0x' || substr(md5('42:' || job_id || ':' || CAST(sc AS VARCHAR) || ':' || CAST(date AS VARCHAR)
+                                     || ':' || CAST(i AS VARCHAR)), 1, 13) AS BIGINT) AS DOUBLE) / 4503599627370496.0
+        FOR i IN range(0, 2)] AS mtms
+FROM dated
+"""

@@ -115,3 +115,23 @@ def test_line_parsing_reasons(spark):
         "field count",
     ]
     assert (rows[1].user_id, rows[1].ts, rows[1].event) == (-2, dt.datetime(2015, 5, 1, 0, 11), "spaced")
+
+
+def test_generated_series_follow_the_seeded_formula(spark):
+    import hashlib
+
+    from seriesflow.operators.generate import generate_keys, generate_series
+
+    keys = generate_keys(spark, 5, seed=7)
+    rows = generate_series(keys, seed=7).collect()
+    assert len(rows) == 5 * 76
+    assert {r.date for r in rows} == set(range(1, 77))
+    for r in rows[:20]:
+        for i, x in enumerate(r.mtms):
+            digest = hashlib.md5(f"7:{r.job_id}:{r.sc}:{r.date}:{i}".encode()).hexdigest()
+            assert x == int(digest[:13], 16) / 2**52
+    first = keys.orderBy("job_id").first()
+    assert len(first.job_id) == 36 and first.job_id.count("-") == 4
+    sc_hashes = {hashlib.md5(f"sc:7:{i}".encode()).hexdigest()[:16] for i in range(5)}
+    signed = {int(h, 16) - (1 << 64) if int(h, 16) >= 1 << 63 else int(h, 16) for h in sc_hashes}
+    assert {r.sc for r in keys.collect()} == signed
