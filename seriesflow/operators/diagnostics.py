@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.vectors import count_infinite, count_nan
 from seriesflow.operators.ordered import max_before_within_groups
-from seriesflow.sources.topics import POSITION
+from seriesflow.sources.topics import POSITION, small_side
 
 FIRST_DATE = 1
 LAST_DATE = 76
@@ -126,12 +126,13 @@ def consumer_lag(positions: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per committed position: end of its partition and messages at or after the commit.
 
     ``positions`` holds one row per distinct message (topic, partition, offset).
-    The commit table holds one row per group and partition, so it is broadcast.
+    The commit table holds one row per group and partition; it is broadcast
+    after a size check.
     """
     commits = offsets.select("group_id", "topic", "partition", "committed_offset")
     ends = positions.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     unread = (
-        positions.join(F.broadcast(commits), ["topic", "partition"])
+        positions.join(small_side(commits), ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "partition", "committed_offset")
         .agg(F.count(F.lit(1)).alias("lag"))

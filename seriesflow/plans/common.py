@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators.messages import decode_messages
-from seriesflow.sources.topics import TopicSource, distinct_messages, dump_source, read_topic
+from seriesflow.sources.topics import POSITION, TopicSource, distinct_messages, dump_source, read_topic
 from seriesflow.workspace import configure, run_folder, table_path
 
 MTM_TOPIC = "mtm_topic"
@@ -37,11 +38,16 @@ def line_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, line_source(folder))
 
 
-def distinct_valid(spark: SparkSession, folder: str, keep_key: bool = False) -> DataFrame:
-    """Valid decoded MTM messages, one row per message (replays removed before decoding)."""
-    decoded = decode_messages(distinct_messages(mtm_messages(spark, folder)))
-    valid = decoded.where(F.col("error").isNull()).drop("error", "value")
-    return valid if keep_key else valid.drop("key")
+def distinct_valid(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Valid decoded MTM messages with ``columns`` and their position, one row per message.
+
+    Messages are decoded first and replays removed afterwards, so the shuffle
+    that removes them carries only the columns the caller needs.
+    """
+    decoded = decode_messages(mtm_messages(spark, folder))
+    valid = decoded.where(F.col("error").isNull())
+    wanted = [*POSITION, *[c for c in columns if c not in POSITION]]
+    return distinct_messages(valid.select(*wanted))
 
 
 def all_valid(spark: SparkSession, folder: str) -> DataFrame:

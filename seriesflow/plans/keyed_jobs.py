@@ -39,9 +39,10 @@ def rebuild_keyed_table(spark: SparkSession, folder: str, run: Run | None = None
     run = run or Run(spark, "rebuild_keyed_mtm_table")
     keyed = _keyed(run).provision(reset=True)
     quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision(reset=True)
-    decoded = decode_messages(distinct_messages(mtm_messages(spark, folder))).persist()
+    # Replays cannot change the latest row per key, so only the (rare) invalid rows are de-duplicated.
+    decoded = decode_messages(mtm_messages(spark, folder)).persist()
     try:
-        quarantine.write_segment(quarantined(decoded), "rebuild")
+        quarantine.write_segment(distinct_messages(quarantined(decoded)), "rebuild")
         keyed.write_segment(keyed_rows_from_messages(decoded.where(F.col("error").isNull())), "rebuild")
     finally:
         decoded.unpersist()
@@ -132,8 +133,8 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Writes undecodable messages with their bytes and reason to the quarantine table."""
     run = Run(spark, "quarantine_bad_payloads")
     quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision()
-    decoded = decode_messages(distinct_messages(mtm_messages(spark, folder)))
-    quarantine.write_segment(quarantined(decoded), "scan")
+    decoded = decode_messages(mtm_messages(spark, folder))
+    quarantine.write_segment(distinct_messages(quarantined(decoded)), "scan")
     return quarantine.rows()
 
 

@@ -32,6 +32,7 @@ from seriesflow.sources.topics import (
 
 DEFAULT_TOPICS = ("risk.mtm.eod", "risk.mtm.intraday")
 KEYED_WRITER_GROUP = "mtm-keyed-writer"
+SERIES_COLUMNS = ["job_id", "sc", "date", "timestamp"]
 
 
 # ---------------------------------------------------------------- scans
@@ -64,11 +65,11 @@ def decode_all_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_valid_records(spark: SparkSession, folder: str) -> DataFrame:
     """``sc, date, mtms`` of each valid message, once per message."""
-    return flatten_records(distinct_valid(spark, folder))
+    return flatten_records(distinct_valid(spark, folder, ["sc", "date", "mtms"]))
 
 
 def nonfinite_values(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.nonfinite_values(distinct_valid(spark, folder))
+    return diagnostics.nonfinite_values(distinct_valid(spark, folder, ["sc", "date", "mtms"]))
 
 
 def vector_length_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +82,11 @@ def vector_length_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series.collect_series(distinct_valid(spark, folder))
+    return series.collect_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]))
 
 
 def count_written(spark: SparkSession, folder: str) -> DataFrame:
-    return series.count_written(distinct_valid(spark, folder).select("sc"))
+    return series.count_written(distinct_valid(spark, folder, ["sc"]))
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,7 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series.explode_series(distinct_valid(spark, folder))
+    return series.explode_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]))
 
 
 def latest_per_series_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +102,11 @@ def latest_per_series_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_scenario_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return diagnostics.hot_scenario_keys(distinct_valid(spark, folder).select("sc"), k)
+    return diagnostics.hot_scenario_keys(distinct_valid(spark, folder, ["sc"]), k)
 
 
 def shared_scenario_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.shared_scenario_jobs(distinct_valid(spark, folder).select("sc", "job_id"))
+    return diagnostics.shared_scenario_jobs(distinct_valid(spark, folder, ["sc", "job_id"]))
 
 
 def approx_distinct_scenarios_per_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ def approx_distinct_scenarios_per_topic(spark: SparkSession, folder: str) -> Dat
 
 
 def approx_mtm_quantiles_per_date(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.approx_first_value_quantiles(distinct_valid(spark, folder))
+    return diagnostics.approx_first_value_quantiles(distinct_valid(spark, folder, ["date", "mtms"]))
 
 
 # ---------------------------------------------------------------- topic health
@@ -124,16 +125,16 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    report = diagnostics.series_completeness(distinct_valid(spark, folder))
+    report = diagnostics.series_completeness(distinct_valid(spark, folder, SERIES_COLUMNS))
     return report.drop("first_ts", "last_ts")
 
 
 def job_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.job_progress_summary(distinct_valid(spark, folder))
+    return diagnostics.job_progress_summary(distinct_valid(spark, folder, SERIES_COLUMNS))
 
 
 def out_of_order_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.out_of_order_dates(distinct_valid(spark, folder, keep_key=True))
+    return diagnostics.out_of_order_dates(distinct_valid(spark, folder, ["key", "job_id", "sc", "date"]))
 
 
 def late_create_times(spark: SparkSession, folder: str) -> DataFrame:

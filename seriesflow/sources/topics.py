@@ -114,19 +114,32 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
+# Largest commit table broadcast to a topic scan; beyond it the join is left to the planner.
+MAX_BROADCAST_COMMITS = 1_000_000
+
+
+def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_COMMITS) -> DataFrame:
+    """``table`` marked for broadcast when a count shows it has at most ``max_rows`` rows.
+
+    Counting a commit table is cheap; a larger table than expected is joined
+    by the planner's own choice (a shuffled join) instead of being broadcast.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def from_committed_offsets(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's committed offset of their partition.
 
     Partitions the group never committed start at the latest position, so
-    none of their messages are kept.  The commit table has at most one row per
-    group and partition, so it is broadcast to the scan.
+    none of their messages are kept.  The group's commits (one per partition)
+    are broadcast to the scan after a size check.
     """
     commits = (
         offsets.where(F.col("group_id") == group_id)
         .groupBy("topic", "partition")
         .agg(F.max("committed_offset").alias("_committed"))
     )
-    kept = messages.join(F.broadcast(commits), ["topic", "partition"], "inner")
+    kept = messages.join(small_side(commits), ["topic", "partition"], "inner")
     return kept.where(F.col("offset") >= F.col("_committed")).select(*messages.columns)
 
 

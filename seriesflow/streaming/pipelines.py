@@ -84,9 +84,10 @@ def start_keyed_table_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         segment = segment_name(owner, batch_id)
-        decoded = decode_messages(distinct_messages(batch)).persist()
+        # Replays cannot change the latest row per key; only quarantined rows are de-duplicated.
+        decoded = decode_messages(batch).persist()
         try:
-            quarantine.write_segment(quarantined(decoded), segment)
+            quarantine.write_segment(distinct_messages(quarantined(decoded)), segment)
             valid = decoded.where(F.col("error").isNull())
             keyed.write_segment(keyed_rows_from_messages(valid), segment)
         finally:
