@@ -20,6 +20,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,15 +76,41 @@ class SegmentedTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.spark.table(self.name).schema.fields if f.name != SEGMENT]
 
+    @property
+    def path(self) -> str:
+        """Folder of the table's files."""
+        return f"{self.location}/{self.table}"
+
+    def _has_files(self) -> bool:
+        try:
+            self.spark.read.schema(f"{self.columns_ddl}, {SEGMENT} STRING").parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
     def provision(self, reset: bool = False) -> SegmentedTable:
-        """Creates the namespace and the table if absent; with ``reset``, drops the table first."""
+        """Creates the namespace and the table if absent; with ``reset``, drops the table first.
+
+        A table missing from the catalog but present in its folder (a session
+        catalog lost with a restarted driver) is attached again with its data.
+        A reset drops only a table known to the catalog; it never deletes a
+        folder left by an earlier application.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.location}'")
-        if reset:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.columns_ddl}, {SEGMENT} STRING) "
-            f"USING parquet PARTITIONED BY ({SEGMENT})"
-        )
+        known = self.spark.catalog.tableExists(self.name)
+        if reset and known:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            known = False
+        if known:
+            return self
+        columns = f"({self.columns_ddl}, {SEGMENT} STRING) USING parquet PARTITIONED BY ({SEGMENT})"
+        if self._has_files():
+            if reset:
+                raise RuntimeError(f"{self.path} holds a table from an earlier application; reset it under a new location")
+            self.spark.sql(f"CREATE TABLE {self.name} {columns} LOCATION '{self.path}'")
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name} {columns}")
         return self
 
     def write_segment(self, rows: DataFrame, segment: str) -> None:

@@ -109,3 +109,22 @@ def test_per_batch_lists_keep_no_state(spark, tmp_path, small, staged):
     for r in rows:
         by_sc.setdefault(r.sc, set()).add(r.batch_id)
     assert any(len(b) > 1 for b in by_sc.values())
+
+
+def test_keyed_stream_resumes_in_a_new_application(spark, tmp_path, small, staged):
+    import json
+    import subprocess
+    import sys
+
+    folder, paths = staged
+    expected = _table(keyed_jobs.rebuild_keyed_table(spark, small))
+    app = os.path.join(os.path.dirname(__file__), "restart_app.py")
+    args = [str(tmp_path / "warehouse"), str(tmp_path / "checkpoint"), folder]
+    _publish(paths[:2])
+    subprocess.run([sys.executable, app, *args, str(tmp_path / "first.json")], check=True, timeout=600)
+    _publish(paths[2:])
+    subprocess.run([sys.executable, app, *args, str(tmp_path / "second.json")], check=True, timeout=600)
+    first = json.loads((tmp_path / "first.json").read_text())
+    second = json.loads((tmp_path / "second.json").read_text())
+    assert first != expected
+    assert second == expected
