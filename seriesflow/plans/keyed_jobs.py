@@ -39,13 +39,11 @@ def rebuild_keyed_table(spark: SparkSession, folder: str, run: Run | None = None
     run = run or Run(spark, "rebuild_keyed_mtm_table")
     keyed = _keyed(run).provision(reset=True)
     quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision(reset=True)
-    # Replays cannot change the latest row per key, so only the (rare) invalid rows are de-duplicated.
-    decoded = decode_messages(mtm_messages(spark, folder)).persist()
-    try:
-        quarantine.write_segment(distinct_messages(quarantined(decoded)), "rebuild")
-        keyed.write_segment(keyed_rows_from_messages(decoded.where(F.col("error").isNull())), "rebuild")
-    finally:
-        decoded.unpersist()
+    # The whole history is not cached to feed both tables: each write decodes the
+    # scan itself, which costs CPU but no executor storage proportional to the topic.
+    # Replays cannot change the latest row per key; only the rare invalid rows are de-duplicated.
+    quarantine.write_segment(distinct_messages(quarantined(decode_messages(mtm_messages(spark, folder)))), "rebuild")
+    keyed.write_segment(keyed_rows_from_messages(all_valid(spark, folder)), "rebuild")
     return keyed.read()
 
 
@@ -146,16 +144,12 @@ def export_dated_mtms(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "export_dated_mtms")
     dated = dated_table(spark, run.namespace, run.warehouse).provision()
     skipped = quarantine_table(spark, run.namespace, run.warehouse, "dated_skipped").provision()
-    values = decode_values(distinct_messages(mtm_messages(spark, folder))).persist()
-    try:
-        bad = values.where(~F.col("value_ok")).select(*POSITION, "key", "value", F.lit(INVALID_VALUE).alias("reason"))
-        skipped.write_segment(bad, "export")
-        rows = values.where("value_ok").select(
-            F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")
-        )
-        dated.write_segment(rows, "export")
-    finally:
-        values.unpersist()
+    values = decode_values(mtm_messages(spark, folder))
+    bad = values.where(~F.col("value_ok")).select(*POSITION, "key", "value", F.lit(INVALID_VALUE).alias("reason"))
+    skipped.write_segment(distinct_messages(bad), "export")
+    good = distinct_messages(values.where("value_ok").select(*POSITION, "date", "mtms"))
+    rows = good.select(F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms"))
+    dated.write_segment(rows, "export")
     return dated.rows()
 
 

@@ -38,14 +38,12 @@ def publish_mtm_records(spark: SparkSession, folder: str, sink: TopicSink | None
     """
     run = Run(spark, "publish_mtm_records")
     sink = sink or TopicSink(folder=run.path("topics"))
-    staged = validate_records(table(spark, folder, "mtm_records").dropDuplicates(["record_id"])).persist()
-    try:
-        rejects = SegmentedTable(spark, run.namespace, "record_rejects", REJECTS_DDL, run.warehouse).provision()
-        rejects.write_segment(staged.where(F.col("reason").isNotNull()), "publish")
-        messages = encode_records(staged.where(F.col("reason").isNull()))
-        out = publish(messages.select("key", "value", "record_id"), MTM_TARGET, sink, ["record_id"])
-    finally:
-        staged.unpersist()
+    # Validation is cheap column work, so each output rescans the records instead of caching them.
+    staged = validate_records(table(spark, folder, "mtm_records").dropDuplicates(["record_id"]))
+    rejects = SegmentedTable(spark, run.namespace, "record_rejects", REJECTS_DDL, run.warehouse).provision()
+    rejects.write_segment(staged.where(F.col("reason").isNotNull()), "publish")
+    messages = encode_records(staged.where(F.col("reason").isNull()))
+    out = publish(messages.select("key", "value", "record_id"), MTM_TARGET, sink, ["record_id"])
     return out.select("key", "value", "partition", "offset")
 
 
@@ -59,18 +57,15 @@ def publish_user_event_lines(
     """
     run = Run(spark, "publish_user_event_lines")
     sink = sink or TopicSink(folder=run.path("topics"), partitions=6)
-    lines = event_lines_to_publish(table(spark, folder, "user_events"), start).persist()
-    try:
-        skipped = SegmentedTable(spark, run.namespace, "skipped_events", SKIPPED_DDL, run.warehouse).provision()
-        skipped.write_segment(
-            lines.where(F.col("line").isNull()).select("event_id", F.col("skip_reason").alias("reason")), "publish"
-        )
-        messages = lines.where(F.col("line").isNotNull()).select(
-            F.lit(None).cast("binary").alias("key"), F.col("line").alias("value"), "event_id"
-        )
-        out = publish(messages, LINE_TARGET, sink, ["event_id"], partition_by="event_id")
-    finally:
-        lines.unpersist()
+    lines = event_lines_to_publish(table(spark, folder, "user_events"), start)
+    skipped = SegmentedTable(spark, run.namespace, "skipped_events", SKIPPED_DDL, run.warehouse).provision()
+    skipped.write_segment(
+        lines.where(F.col("line").isNull()).select("event_id", F.col("skip_reason").alias("reason")), "publish"
+    )
+    messages = lines.where(F.col("line").isNotNull()).select(
+        F.lit(None).cast("binary").alias("key"), F.col("line").alias("value"), "event_id"
+    )
+    out = publish(messages, LINE_TARGET, sink, ["event_id"], partition_by="event_id")
     return out.select("key", F.col("value").cast("string").alias("value"))
 
 
