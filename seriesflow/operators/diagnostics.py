@@ -162,9 +162,9 @@ def shared_scenario_jobs(records: DataFrame) -> DataFrame:
     return per_sc.where(F.col("jobs") >= 2)
 
 
-def vector_length_profile(values: DataFrame) -> DataFrame:
-    """Messages per (topic, vector length); ``values`` are decoded valid values."""
-    return values.groupBy("topic", F.size("mtms").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+def vector_length_profile(lengths: DataFrame) -> DataFrame:
+    """Messages per (topic, vector length); ``lengths`` has one row per message with ``topic, length``."""
+    return lengths.groupBy("topic", "length").agg(F.count(F.lit(1)).alias("n"))
 
 
 def nonfinite_values(records: DataFrame) -> DataFrame:

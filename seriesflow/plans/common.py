@@ -41,13 +41,17 @@ def line_messages(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_valid(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """Valid decoded MTM messages with ``columns`` and their position, one row per message.
 
-    Messages are decoded first and replays removed afterwards, so the shuffle
-    that removes them carries only the columns the caller needs.
+    Without vectors, messages are decoded where they are read and replays are
+    removed on the narrow decoded rows.  Vectors of doubles cannot be compared
+    bit for bit by grouping, so with ``mtms`` replays are removed on the raw
+    bytes first and the distinct messages are decoded after that shuffle.
     """
-    decoded = decode_messages(mtm_messages(spark, folder))
-    valid = decoded.where(F.col("error").isNull())
     wanted = [*POSITION, *[c for c in columns if c not in POSITION]]
-    return distinct_messages(valid.select(*wanted))
+    if "mtms" in columns:
+        decoded = decode_messages(distinct_messages(mtm_messages(spark, folder)))
+        return decoded.where(F.col("error").isNull()).select(*wanted)
+    decoded = decode_messages(mtm_messages(spark, folder))
+    return distinct_messages(decoded.where(F.col("error").isNull()).select(*wanted))
 
 
 def all_valid(spark: SparkSession, folder: str) -> DataFrame:

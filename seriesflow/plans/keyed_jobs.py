@@ -147,8 +147,11 @@ def export_dated_mtms(spark: SparkSession, folder: str) -> DataFrame:
     values = decode_values(mtm_messages(spark, folder))
     bad = values.where(~F.col("value_ok")).select(*POSITION, "key", "value", F.lit(INVALID_VALUE).alias("reason"))
     skipped.write_segment(distinct_messages(bad), "export")
-    good = distinct_messages(values.where("value_ok").select(*POSITION, "date", "mtms"))
-    rows = good.select(F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms"))
+    # Replays are removed on (position, text) rows: the rendered text keeps -0.0 and NaN apart.
+    text = values.where("value_ok").select(
+        *POSITION, F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")
+    )
+    rows = distinct_messages(text).select("date", "mtms")
     dated.write_segment(rows, "export")
     return dated.rows()
 

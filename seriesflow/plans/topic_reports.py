@@ -69,13 +69,16 @@ def flatten_valid_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nonfinite_values(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.nonfinite_values(distinct_valid(spark, folder, ["sc", "date", "mtms"]))
+    """Counts are taken on every delivered row; replays are removed from the few rows found."""
+    return distinct_messages(diagnostics.nonfinite_values(all_valid(spark, folder)))
 
 
 def vector_length_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per topic and vector length; only the value is decoded."""
-    values = decode_values(distinct_messages(mtm_messages(spark, folder).select(*POSITION, "value")))
-    return diagnostics.vector_length_profile(values.where("value_ok"))
+    """Messages per topic and vector length; only the value is decoded, and replays are removed
+    from (position, length) pairs, so no vector crosses the shuffle."""
+    values = decode_values(mtm_messages(spark, folder).select(*POSITION, "value")).where("value_ok")
+    lengths = distinct_messages(values.select(*POSITION, F.size("mtms").alias("length")))
+    return diagnostics.vector_length_profile(lengths)
 
 
 # ---------------------------------------------------------------- series by scenario key

@@ -14,9 +14,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -56,7 +61,9 @@ class TopicSource:
     topics: tuple[str, ...] | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
-    max_offsets_per_trigger: int | None = None
+    # Caps a Kafka micro-batch so a stream started on a large backlog works through it in
+    # bounded batches rather than one batch holding everything.
+    max_offsets_per_trigger: int | None = 50_000_000
 
     @property
     def is_kafka(self) -> bool:
@@ -105,13 +112,30 @@ def subscribe(messages: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return messages.where(F.col("topic").isin(list(topics)))
 
 
+def _has_floats(data_type: DataType) -> bool:
+    if isinstance(data_type, (FloatType, DoubleType)):
+        return True
+    if isinstance(data_type, StructType):
+        return any(_has_floats(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, ArrayType):
+        return _has_floats(data_type.elementType)
+    if isinstance(data_type, MapType):
+        return _has_floats(data_type.keyType) or _has_floats(data_type.valueType)
+    return False
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: replayed deliveries share a position and are identical.
+    """One row per message: replayed deliveries share a position and are identical rows.
 
-    Planned as an aggregate on the position, so copies are merged map-side
-    before the shuffle and a heavily replayed message cannot skew a task.
+    Because copies are identical, a plain ``distinct`` removes them: it plans
+    as a hash aggregate on all columns, merging copies map-side before the
+    shuffle, so a heavily replayed message cannot skew a task.  Rows holding
+    floating-point values are instead reduced by position, since grouping on
+    doubles would normalise -0.0 and NaN payloads.
     """
-    return messages.dropDuplicates(POSITION)
+    if any(_has_floats(f.dataType) for f in messages.schema.fields):
+        return messages.dropDuplicates(POSITION)
+    return messages.distinct()
 
 
 # Largest commit table broadcast to a topic scan; beyond it the join is left to the planner.
