@@ -60,9 +60,9 @@ class TopicSource:
     glob: str | None = None
     topics: tuple[str, ...] | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
-    max_files_per_trigger: int | None = None
-    # Caps a Kafka micro-batch so a stream started on a large backlog works through it in
-    # bounded batches rather than one batch holding everything.
+    # Cap a micro-batch (files of a dump, or offsets of a Kafka topic) so a stream started on
+    # a large backlog works through it in bounded batches rather than one batch holding everything.
+    max_files_per_trigger: int | None = 1_000
     max_offsets_per_trigger: int | None = 50_000_000
 
     @property
