@@ -10,9 +10,10 @@ tables is persisted so its messages are read and decoded once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,6 +39,8 @@ ENVELOPE_DDL = (
 )
 PER_BATCH_DDL = "batch_id BIGINT, sc BIGINT, mtms ARRAY<STRING>, n INT"
 
+log = logging.getLogger("seriesflow.streaming")
+
 
 def _start(
     stream: DataFrame,
@@ -88,8 +91,12 @@ def start_keyed_table_stream(
         decoded = decode_messages(batch).persist()
         try:
             quarantine.write_segment(distinct_messages(quarantined(decoded)), segment)
-            valid = decoded.where(F.col("error").isNull())
-            keyed.write_segment(keyed_rows_from_messages(valid), segment)
+            vectors = Observation(f"{name}-{batch_id}-vectors")
+            keys = Observation(f"{name}-{batch_id}-keys")
+            valid = decoded.where(F.col("error").isNull()).observe(vectors, F.count(F.lit(1)).alias("n"))
+            rows = keyed_rows_from_messages(valid).observe(keys, F.count(F.lit(1)).alias("n"))
+            keyed.write_segment(rows, segment)
+            log.info("%s batch %d: %d vectors for %d keys", name, batch_id, vectors.get["n"], keys.get["n"])
         finally:
             decoded.unpersist()
 

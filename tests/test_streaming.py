@@ -128,3 +128,18 @@ def test_keyed_stream_resumes_in_a_new_application(spark, tmp_path, small, stage
     second = json.loads((tmp_path / "second.json").read_text())
     assert first != expected
     assert second == expected
+
+
+def test_row_writer_error_fails_the_batch_and_leaves_no_file(spark, tmp_path, staged):
+    from seriesflow.sinks.foreach import JsonLinesRowWriter
+
+    folder, paths = staged
+    _publish(paths[:1])
+    store = tmp_path / "store"
+    # A column the rows do not have makes every process() call fail.
+    writer = JsonLinesRowWriter(str(store), ["topic", "no_such_column"])
+    query = P.start_foreach_delivery(spark, _source(folder), writer, str(tmp_path / "checkpoint"))
+    with pytest.raises(Exception):
+        P.drain(query)
+    assert not list(store.glob("epoch=*/*.jsonl"))
+    assert not list(store.glob("_incoming/*"))
