@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +56,13 @@ def _start(
     return writer.start()
 
 
+def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
+    try:
+        return spark.read.text(f"{checkpoint}/commits").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def drain(query: StreamingQuery) -> None:
     """Processes everything available now, then stops the query (for batch-style runs)."""
     try:
@@ -73,16 +81,25 @@ def start_keyed_table_stream(
     checkpoint: str,
     name: str = "mtm-keyed-writer",
     trigger: dict | None = None,
+    on_invalid: str = "quarantine",
+    reset: bool = False,
 ) -> StreamingQuery:
     """Decodes the MTM topics and upserts the latest vector per scenario key.
 
     Each batch is reduced to one row per key before it is written, so a
     whole series in one batch costs one row, not one per message.  Invalid
-    messages go to ``quarantine`` with their bytes and reason.  Runs until
-    stopped.
+    messages go to ``quarantine`` with their bytes and reason; with
+    ``on_invalid="fail"`` a batch holding any of them fails instead, before the
+    keyed table is touched.  ``reset`` empties the keyed table first and is
+    only accepted with a new checkpoint, since batch numbers restart with one.
+    Runs until stopped.
     """
-    keyed.provision()
-    quarantine.provision()
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
+    if reset and _has_commits(spark, checkpoint):
+        raise ValueError("a reset needs a new checkpoint: this one has committed batches")
+    keyed.provision(reset=reset)
+    quarantine.provision(reset=reset)
     owner = owner_of(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +107,12 @@ def start_keyed_table_stream(
         # Replays cannot change the latest row per key; only quarantined rows are de-duplicated.
         decoded = decode_messages(batch).persist()
         try:
-            quarantine.write_segment(distinct_messages(quarantined(decoded)), segment)
+            invalid = Observation(f"{name}-{batch_id}-invalid")
+            quarantine.write_segment(
+                distinct_messages(quarantined(decoded)).observe(invalid, F.count(F.lit(1)).alias("n")), segment
+            )
+            if on_invalid == "fail" and invalid.get["n"] > 0:
+                raise ValueError(f"{name} batch {batch_id}: {invalid.get['n']} messages cannot be decoded")
             vectors = Observation(f"{name}-{batch_id}-vectors")
             keys = Observation(f"{name}-{batch_id}-keys")
             valid = decoded.where(F.col("error").isNull()).observe(vectors, F.count(F.lit(1)).alias("n"))

@@ -143,3 +143,22 @@ def test_row_writer_error_fails_the_batch_and_leaves_no_file(spark, tmp_path, st
         P.drain(query)
     assert not list(store.glob("epoch=*/*.jsonl"))
     assert not list(store.glob("_incoming/*"))
+
+
+def test_keyed_stream_can_fail_on_invalid_messages_and_refuses_reset_on_old_checkpoint(spark, tmp_path, small, staged):
+    folder, paths = staged
+    _publish(paths)
+    warehouse = str(tmp_path / "warehouse")
+    keyed = KeyedTable(spark, "fail_test", warehouse)
+    quarantine = quarantine_table(spark, "fail_test", warehouse)
+    strict_query = P.start_keyed_table_stream(
+        spark, _source(folder), keyed, quarantine, str(tmp_path / "strict"), on_invalid="fail"
+    )
+    with pytest.raises(Exception):
+        P.drain(strict_query)
+    checkpoint = str(tmp_path / "checkpoint")
+    P.drain(P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, checkpoint))
+    with pytest.raises(ValueError):
+        P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, checkpoint, reset=True)
+    P.drain(P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, str(tmp_path / "fresh"), reset=True))
+    assert _table(keyed.read()) == _table(keyed_jobs.rebuild_keyed_table(spark, small))
