@@ -1,0 +1 @@
+"""Column functions: the Avro codec, vector and key text, timestamp reading."""

@@ -1,0 +1 @@
+"""DataFrame operators shared by batch and streaming jobs."""

@@ -1,0 +1 @@
+"""Topics read as tables or streams."""

@@ -1,0 +1 @@
+"""Named Structured Streaming queries."""
