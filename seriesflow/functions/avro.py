@@ -64,6 +64,8 @@ def _read_varint(data, pos, end, live, max_bytes):
 
     Returns the raw unsigned value, the position after it and whether the read
     succeeded (it fails when the bytes run out or the varint is too long).
+    Each pass reads one byte of every row still inside a varint, so short
+    varints cost one or two passes.
     """
     n = pos.shape[0]
     acc = np.zeros(n, _U64)
@@ -119,14 +121,22 @@ def _write_varint(out, at, u, size, mask):
 
 
 def _gather(data, starts, lengths):
-    """Concatenates ``data[starts[i]:starts[i]+lengths[i]]`` for every i."""
+    """Concatenates ``data[starts[i]:starts[i]+lengths[i]]`` for every i.
+
+    The ranges must be disjoint and in increasing order, as the fields of
+    consecutive datums are.  They are selected with a mask built from the
+    running sum of +1 at each start and -1 at each end.
+    """
     lengths = lengths.astype(np.int64)
-    total = int(lengths.sum())
-    if total == 0:
+    keep = lengths > 0
+    if not keep.any():
         return np.zeros(0, np.uint8)
-    out_off = np.cumsum(lengths) - lengths
-    idx = np.arange(total, dtype=np.int64) - np.repeat(out_off - starts, lengths)
-    return data[idx]
+    starts, ends = starts[keep], starts[keep] + lengths[keep]
+    lo, hi = int(starts[0]), int(ends[-1])
+    edges = np.zeros(hi - lo + 1, np.int8)
+    edges[starts - lo] = 1
+    edges[ends - lo] -= 1
+    return data[lo:hi][np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
 
 
 def _scatter(out, dest_starts, src, src_starts, lengths):
