@@ -120,34 +120,42 @@ def _write_varint(out, at, u, size, mask):
         out[at[m] + k] = byte[m].astype(np.uint8)
 
 
+def _range_mask(size, starts, lengths):
+    """Boolean mask over ``size`` bytes selecting disjoint ranges given in increasing order.
+
+    Built from the running sum of +1 at each range start and -1 at each end.
+    """
+    keep = lengths > 0
+    edges = np.zeros(size + 1, np.int8)
+    edges[starts[keep]] = 1
+    edges[starts[keep] + lengths[keep]] -= 1
+    return np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+
+
 def _gather(data, starts, lengths):
     """Concatenates ``data[starts[i]:starts[i]+lengths[i]]`` for every i.
 
     The ranges must be disjoint and in increasing order, as the fields of
-    consecutive datums are.  They are selected with a mask built from the
-    running sum of +1 at each start and -1 at each end.
+    consecutive datums are.
     """
     lengths = lengths.astype(np.int64)
     keep = lengths > 0
     if not keep.any():
         return np.zeros(0, np.uint8)
-    starts, ends = starts[keep], starts[keep] + lengths[keep]
-    lo, hi = int(starts[0]), int(ends[-1])
-    edges = np.zeros(hi - lo + 1, np.int8)
-    edges[starts - lo] = 1
-    edges[ends - lo] -= 1
-    return data[lo:hi][np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    lo = int(starts[keep][0])
+    hi = int((starts + lengths)[keep][-1])
+    return data[lo:hi][_range_mask(hi - lo, starts - lo, lengths)]
 
 
 def _scatter(out, dest_starts, src, src_starts, lengths):
-    """Copies ``src[src_starts[i]:+lengths[i]]`` to ``out[dest_starts[i]:]`` for every i."""
+    """Copies ``src[src_starts[i]:+lengths[i]]`` to ``out[dest_starts[i]:]`` for every i.
+
+    Source and destination ranges must each be disjoint and in increasing order.
+    """
     lengths = lengths.astype(np.int64)
-    total = int(lengths.sum())
-    if total == 0:
+    if not (lengths > 0).any():
         return
-    run_off = np.cumsum(lengths) - lengths
-    within = np.arange(total, dtype=np.int64) - np.repeat(run_off, lengths)
-    out[np.repeat(dest_starts, lengths) + within] = src[np.repeat(src_starts, lengths) + within]
+    out[_range_mask(len(out), dest_starts, lengths)] = src[_range_mask(len(src), src_starts, lengths)]
 
 
 def _bitmap(valid):
