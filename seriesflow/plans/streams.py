@@ -28,6 +28,20 @@ def stream_keyed_mtm_table(spark: SparkSession, folder: str, source: TopicSource
     return keyed.read()
 
 
+def compact_streamed_keyed_table(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the topic into the keyed table in micro-batches, then compacts it into a new table.
+
+    The stream leaves one segment per batch; the compacted table holds the
+    same rows in one segment.  Returns the compacted table's contents.
+    """
+    run = Run(spark, "compact_streamed_keyed_table")
+    keyed = KeyedTable(spark, run.namespace, run.warehouse)
+    quarantine = quarantine_table(spark, run.namespace, run.warehouse)
+    P.drain(P.start_keyed_table_stream(spark, source or mtm_source(folder), keyed, quarantine, run.path("checkpoint")))
+    compacted = keyed.compact_into(KeyedTable(spark, run.namespace, run.warehouse, "keyed_mtms_compacted"))
+    return compacted.read()
+
+
 def stream_decoded_records(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
     run = Run(spark, "stream_decoded_records")
     records = SegmentedTable(spark, run.namespace, "mtm_records_decoded", P.DECODED_DDL, run.warehouse)

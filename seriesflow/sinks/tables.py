@@ -148,9 +148,27 @@ class KeyedTable(SegmentedTable):
 
     def read(self) -> DataFrame:
         """One row per key: the stored row with the greatest arrival order."""
+        return self.latest_rows().select("sc", "mtms")
+
+    def latest_rows(self) -> DataFrame:
+        """The greatest stored row per key, with its order columns."""
         order = F.struct(*ORDER_FIELDS)
-        latest = self.stored().groupBy("sc").agg(F.max_by("mtms", order).alias("mtms"))
-        return latest.select("sc", "mtms")
+        latest = self.stored().groupBy("sc").agg(F.max_by(F.struct("mtms", *ORDER_FIELDS), order).alias("_v"))
+        return latest.select("sc", "_v.*")
+
+    def compact_into(self, target: KeyedTable, segment: str = "compacted") -> KeyedTable:
+        """Writes this table's current contents, order columns included, as one segment of ``target``.
+
+        A long-running writer leaves one segment per batch and every read
+        scans them all; readers switched to the compacted table scan one
+        segment per key instead.  Nothing is deleted: the source table stays
+        as it is until its owner drops it.  ``target`` should be a new table;
+        writers that continue into it keep their ordering guarantees, since
+        the order columns are carried over.
+        """
+        target.provision()
+        target.write_segment(self.latest_rows(), segment)
+        return target
 
     def import_rows(self, table: DataFrame, segment: str = "imported") -> None:
         """Loads existing ``sc, mtms`` rows; any message for a key later replaces them."""

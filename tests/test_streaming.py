@@ -162,3 +162,17 @@ def test_keyed_stream_can_fail_on_invalid_messages_and_refuses_reset_on_old_chec
         P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, checkpoint, reset=True)
     P.drain(P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, str(tmp_path / "fresh"), reset=True))
     assert _table(keyed.read()) == _table(keyed_jobs.rebuild_keyed_table(spark, small))
+
+
+def test_compacting_a_streamed_table_keeps_its_contents(spark, tmp_path, small, staged):
+    folder, paths = staged
+    _publish(paths)
+    warehouse = str(tmp_path / "warehouse")
+    keyed = KeyedTable(spark, "compact_test", warehouse)
+    quarantine = quarantine_table(spark, "compact_test", warehouse)
+    P.drain(P.start_keyed_table_stream(spark, _source(folder), keyed, quarantine, str(tmp_path / "checkpoint")))
+    assert keyed.stored().select("segment").distinct().count() == PARTS
+    compacted = keyed.compact_into(KeyedTable(spark, "compact_test", warehouse, "keyed_compacted"))
+    assert compacted.stored().select("segment").distinct().count() == 1
+    assert _table(compacted.read()) == _table(keyed.read())
+    assert compacted.stored().count() == compacted.read().count()

@@ -338,3 +338,10 @@ def test_ingested_lines_are_the_accepted_ones(spark, case):
     rejected = topic_reports.event_line_rejects(spark, case["folder"]).collect()
     assert len(ingested) + len(rejected) == len(lines)
     assert not {(r.topic, r.partition, r.offset) for r in ingested} & {(r.topic, r.partition, r.offset) for r in rejected}
+
+
+def test_compacted_table_equals_rebuilt_table(spark, case):
+    from seriesflow.plans import streams as S
+
+    compacted = _text_table(S.compact_streamed_keyed_table(spark, case["folder"]).collect())
+    _check_keyed(compacted, brute.latest_per_sc(case["valid"]))
