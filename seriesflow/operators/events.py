@@ -30,7 +30,9 @@ BAD_TIMESTAMP = "bad timestamp"
 def event_time(seq: Column, start: dt.datetime = DEFAULT_START) -> Column:
     """``start`` plus ``seq + 10`` minutes, zone-free."""
     minutes = F.make_dt_interval(F.lit(0), F.lit(0), (seq + MINUTES_AFTER_SEQ).cast("int"))
-    return F.lit(start).cast("timestamp_ntz") + minutes
+    # Built from text, so the start does not depend on any time zone.
+    start_ntz = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return start_ntz + minutes
 
 
 def format_line(user_id: Column, ts: Column, event: Column) -> Column:

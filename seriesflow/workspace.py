@@ -47,8 +47,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Session settings the jobs rely on: UTC wall clock and adaptive execution."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Session settings the jobs rely on: adaptive execution with skew handling.
+
+    No job depends on the session time zone: zone-free values are built from
+    text and times from topics are compared as instants.
+    """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
