@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable, quarantine_table
-from seriesflow.sources.topics import ENVELOPE, POSITION, TopicSource
+from seriesflow.sources.topics import ENVELOPE, TopicSource, distinct_messages
 from seriesflow.plans.common import Run, line_source, mtm_source
 from seriesflow.streaming import pipelines as P
 
@@ -49,7 +49,7 @@ def stream_decoded_records(spark: SparkSession, folder: str, source: TopicSource
     P.drain(
         P.start_decoded_records_stream(spark, source or mtm_source(folder), records, quarantine, run.path("checkpoint"))
     )
-    return records.rows().dropDuplicates(POSITION)
+    return distinct_messages(records.rows())
 
 
 def ingest_event_lines(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
@@ -57,14 +57,14 @@ def ingest_event_lines(spark: SparkSession, folder: str, source: TopicSource | N
     events = SegmentedTable(spark, run.namespace, "user_events_ingested", P.EVENTS_DDL, run.warehouse)
     rejects = quarantine_table(spark, run.namespace, run.warehouse, "line_rejects")
     P.drain(P.start_line_ingest_stream(spark, source or line_source(folder), events, rejects, run.path("checkpoint")))
-    return events.rows().dropDuplicates(POSITION)
+    return distinct_messages(events.rows())
 
 
 def topic_scan(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
     run = Run(spark, "topic_scan")
     store = SegmentedTable(spark, run.namespace, "mtm_topic_copy", P.ENVELOPE_DDL, run.warehouse)
     P.drain(P.start_topic_copy_stream(spark, source or mtm_source(folder), store, run.path("checkpoint")))
-    return store.rows().dropDuplicates(POSITION).select(*ENVELOPE)
+    return distinct_messages(store.rows()).select(*ENVELOPE)
 
 
 def collect_series_per_batch(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def foreach_sink_delivery(spark: SparkSession, folder: str, source: TopicSource
     writer = JsonLinesRowWriter(store, FOREACH_COLUMNS)
     P.drain(P.start_foreach_delivery(spark, source or mtm_source(folder), writer, run.path("checkpoint")))
     stored = spark.read.schema(FOREACH_SCHEMA).json(f"{store}/epoch=*/*.jsonl")
-    return stored.dropDuplicates(POSITION).select(*[F.col(c) for c in FOREACH_COLUMNS])
+    return distinct_messages(stored).select(*[F.col(c) for c in FOREACH_COLUMNS])
 
 
 # ---------------------------------------------------------------- reference SQL
