@@ -8,10 +8,11 @@ operator downstream works on either.  Replayed deliveries of one message share
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -151,21 +152,63 @@ def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_COMMITS) -> DataF
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+# Commits turned into a scan predicate at most; beyond it the commits are joined instead.
+MAX_PUSHED_COMMITS = 1_000
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """OR of ``conditions`` as a balanced tree, so a long list stays shallow."""
+    while len(conditions) > 1:
+        pairs = [conditions[i] | conditions[i + 1] for i in range(0, len(conditions) - 1, 2)]
+        conditions = pairs + ([conditions[-1]] if len(conditions) % 2 else [])
+    return conditions[0]
+
+
 def from_committed_offsets(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's committed offset of their partition.
 
     Partitions the group never committed start at the latest position, so
-    none of their messages are kept.  The group's commits (one per partition)
-    are broadcast to the scan after a size check.
+    none of their messages are kept.  A group commits at most once per
+    partition, so its commits are usually few: they become one predicate per
+    partition, pushed to the scan, where Parquet skips row groups whose offsets
+    all lie before the commit.  A group with very many partitions is joined
+    instead, with the commits broadcast after a size check.
     """
     commits = (
         offsets.where(F.col("group_id") == group_id)
         .groupBy("topic", "partition")
         .agg(F.max("committed_offset").alias("_committed"))
     )
+    pushed = commits.limit(MAX_PUSHED_COMMITS + 1).collect()
+    if len(pushed) <= MAX_PUSHED_COMMITS:
+        if not pushed:
+            return messages.where(F.lit(False))
+        return messages.where(
+            _any_of(
+                [
+                    (F.col("topic") == c["topic"]) & (F.col("partition") == c["partition"])
+                    & (F.col("offset") >= c["_committed"])
+                    for c in pushed
+                ]
+            )
+        )
     kept = messages.join(small_side(commits), ["topic", "partition"], "inner")
     return kept.where(F.col("offset") >= F.col("_committed")).select(*messages.columns)
 
 
+def kafka_starting_offsets(offsets: DataFrame, group_id: str) -> str:
+    """The group's commits as a Kafka ``startingOffsets`` value (JSON of topic, partition and offset).
+
+    Partitions missing from it are left to the source's default position.
+    """
+    commits = offsets.where(F.col("group_id") == group_id).groupBy("topic", "partition").agg(
+        F.max("committed_offset").alias("c")
+    )
+    positions: dict[str, dict[str, int]] = {}
+    for row in commits.limit(MAX_PUSHED_COMMITS + 1).collect():
+        positions.setdefault(row["topic"], {})[str(row["partition"])] = row["c"]
+    return json.dumps(positions)
+
+
 def read_offsets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(OFFSETS_SCHEMA).parquet(path)

@@ -32,3 +32,10 @@ def test_vectors_cross_no_replay_shuffle_for_lengths(spark, small):
     assert "SortAggregate" not in plan
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert exchanges and all("mtms" not in line for line in exchanges)
+
+
+def test_committed_offsets_are_pushed_to_the_scan(spark, small):
+    plan = _plan(topic_reports.topic_scan_from_offsets(spark, small))
+    pushed = plan.split("PushedFilters: ")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(offset" in pushed
+    assert "BroadcastHashJoin" not in plan
