@@ -60,7 +60,9 @@ def publish(
     value = F.col("value").cast("binary")
     if sink.kafka:
         out = rows.select(F.col("key").cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
-        out.write.format("kafka").options(**sink.kafka).option("kafka.acks", "all").save()
+        # Every replica acknowledges, a send is retried three times, and one that still fails fails the job.
+        producer = {"kafka.acks": "all", "kafka.retries": "3", "kafka.request.timeout.ms": "30000", **sink.kafka}
+        out.write.format("kafka").options(**producer).save()
         return out
     keyed = rows.withColumn("partition", F.pmod(F.xxhash64(F.col(partition_by)), F.lit(sink.partitions)).cast("int"))
     placed = positions_within_groups(keyed, ["partition"], list(order), "_pos")
