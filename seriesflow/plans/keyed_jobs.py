@@ -168,18 +168,22 @@ def compact_topic_replays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_staged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The first violated required-field rule of each staged record (null when valid)."""
     return validate_records(table(spark, folder, "mtm_records")).select("record_id", "reason")
 
 
 def encode_staged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Avro key and value bytes of each staged record."""
     return encode_records(table(spark, folder, "mtm_records")).select("record_id", "key", "value")
 
 
 def render_staged_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged vector as text, doubles as the JVM prints them, separated by single spaces."""
     return render_vectors(table(spark, folder, "mtm_records"))
 
 
 def render_staged_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged scenario key as signed decimal text."""
     return render_keys(table(spark, folder, "mtm_records"))
 
 

@@ -23,10 +23,12 @@ SKIPPED_DDL = "event_id BIGINT, reason STRING"
 
 
 def event_times(spark: SparkSession, folder: str, start: dt.datetime = DEFAULT_START) -> DataFrame:
+    """Each user event's time derived from its sequence number: start plus (seq + 10) minutes."""
     return assign_event_times(table(spark, folder, "user_events"), start)
 
 
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user event as a ``user_id:<id>;<time>;<event>`` text line."""
     return format_event_lines(table(spark, folder, "user_events"))
 
 

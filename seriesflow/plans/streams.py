@@ -21,6 +21,7 @@ FOREACH_SCHEMA = "topic STRING, `partition` INT, `offset` BIGINT, sc BIGINT, dat
 
 
 def stream_keyed_mtm_table(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the MTM topics into the keyed table of latest vectors per scenario key."""
     run = Run(spark, "stream_keyed_mtm_table")
     keyed = KeyedTable(spark, run.namespace, run.warehouse)
     quarantine = quarantine_table(spark, run.namespace, run.warehouse)
@@ -43,6 +44,7 @@ def compact_streamed_keyed_table(spark: SparkSession, folder: str, source: Topic
 
 
 def stream_decoded_records(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams decoded, flattened records into a table every 10 seconds of processing time."""
     run = Run(spark, "stream_decoded_records")
     records = SegmentedTable(spark, run.namespace, "mtm_records_decoded", P.DECODED_DDL, run.warehouse)
     quarantine = quarantine_table(spark, run.namespace, run.warehouse)
@@ -53,6 +55,7 @@ def stream_decoded_records(spark: SparkSession, folder: str, source: TopicSource
 
 
 def ingest_event_lines(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the text event topic into a typed event table, with rejected lines quarantined."""
     run = Run(spark, "ingest_event_lines")
     events = SegmentedTable(spark, run.namespace, "user_events_ingested", P.EVENTS_DDL, run.warehouse)
     rejects = quarantine_table(spark, run.namespace, run.warehouse, "line_rejects")
@@ -61,6 +64,7 @@ def ingest_event_lines(spark: SparkSession, folder: str, source: TopicSource | N
 
 
 def topic_scan(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the MTM topic from the earliest offset and delivers every message once."""
     run = Run(spark, "topic_scan")
     store = SegmentedTable(spark, run.namespace, "mtm_topic_copy", P.ENVELOPE_DDL, run.warehouse)
     P.drain(P.start_topic_copy_stream(spark, source or mtm_source(folder), store, run.path("checkpoint")))
@@ -68,6 +72,7 @@ def topic_scan(spark: SparkSession, folder: str, source: TopicSource | None = No
 
 
 def collect_series_per_batch(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the topic and lists each scenario key's vectors within every micro-batch."""
     run = Run(spark, "collect_series_per_batch")
     out = SegmentedTable(spark, run.namespace, "series_per_batch", P.PER_BATCH_DDL, run.warehouse)
     P.drain(P.start_per_batch_series(spark, source or mtm_source(folder), out, run.path("checkpoint")))
@@ -75,6 +80,7 @@ def collect_series_per_batch(spark: SparkSession, folder: str, source: TopicSour
 
 
 def foreach_sink_delivery(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams decoded messages to a per-partition row writer and reads its store back."""
     run = Run(spark, "foreach_sink_delivery")
     store = run.path("row_store")
     writer = JsonLinesRowWriter(store, FOREACH_COLUMNS)

@@ -69,13 +69,19 @@ def flatten_valid_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nonfinite_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts are taken on every delivered row; replays are removed from the few rows found."""
+    """Valid messages whose vector holds NaN or an infinity, with the count of each.
+
+    Counts are taken on every delivered row; replays are removed from the few rows found.
+    """
     return distinct_messages(diagnostics.nonfinite_values(all_valid(spark, folder)))
 
 
 def vector_length_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per topic and vector length; only the value is decoded, and replays are removed
-    from (position, length) pairs, so no vector crosses the shuffle."""
+    """Messages per topic and vector length, to spot empty, short and unusually long vectors.
+
+    Only the value is decoded, and replays are removed from (position, length)
+    pairs, so no vector crosses the shuffle.
+    """
     values = decode_values(mtm_messages(spark, folder).select(*POSITION, "value")).where("value_ok")
     lengths = distinct_messages(values.select(*POSITION, F.size("mtms").alias("length")))
     return diagnostics.vector_length_profile(lengths)
@@ -85,38 +91,47 @@ def vector_length_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rendered vector of each scenario key in arrival order, equal vectors kept."""
     return series.collect_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]))
 
 
 def count_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages (vectors written) per scenario key."""
     return series.count_written(distinct_valid(spark, folder, ["sc"]))
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Date and vector of the latest valid message of each scenario key."""
     return series.latest_per_key(all_valid(spark, folder))
 
 
 def explode_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per valid message with its 0-based place in its scenario key's arrival order."""
     return series.explode_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]))
 
 
 def latest_per_series_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest rendered vector per (scenario key, date), for a table that keeps whole series."""
     return series.latest_per_series_date(all_valid(spark, folder))
 
 
 def hot_scenario_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k scenario keys with the most messages and their share, to expose skew."""
     return diagnostics.hot_scenario_keys(distinct_valid(spark, folder, ["sc"]), k)
 
 
 def shared_scenario_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario keys sent by several jobs, whose series therefore merge in the keyed table."""
     return diagnostics.shared_scenario_jobs(distinct_valid(spark, folder, ["sc", "job_id"]))
 
 
 def approx_distinct_scenarios_per_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct scenario keys and jobs per topic, from mergeable sketches."""
     return diagnostics.approx_distinct_per_topic(all_valid(spark, folder))
 
 
 def approx_mtm_quantiles_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 1%, 50% and 99% quantiles of the first finite MTM value per date."""
     return diagnostics.approx_first_value_quantiles(distinct_valid(spark, folder, ["date", "mtms"]))
 
 
@@ -124,27 +139,33 @@ def approx_mtm_quantiles_per_date(spark: SparkSession, folder: str) -> DataFrame
 
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, messages, replays, offset range and missing offsets of every topic partition."""
     return diagnostics.partition_offset_summary([mtm_messages(spark, folder), line_messages(spark, folder)])
 
 
 def series_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each job's series per scenario holds every date 1..76 exactly once."""
     report = diagnostics.series_completeness(distinct_valid(spark, folder, SERIES_COLUMNS))
     return report.drop("first_ts", "last_ts")
 
 
 def job_progress_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios, messages, time span and complete series of each producing job."""
     return diagnostics.job_progress_summary(distinct_valid(spark, folder, SERIES_COLUMNS))
 
 
 def out_of_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose date is below a date sent earlier under the same key in their partition."""
     return diagnostics.out_of_order_dates(distinct_valid(spark, folder, ["key", "job_id", "sc", "date"]))
 
 
 def late_create_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages created before a lower offset of their partition, with the lag in microseconds."""
     return diagnostics.late_create_times(distinct_messages(mtm_messages(spark, folder).select(*POSITION, "timestamp")))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """End offset and unread messages for every committed consumer-group position."""
     positions = mtm_messages(spark, folder).select(*POSITION).unionByName(
         line_messages(spark, folder).select(*POSITION)
     )
