@@ -42,6 +42,11 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _SEGMENT_NAME = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
+def _quoted(path: str) -> str:
+    """A path as a Spark SQL string literal."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -96,7 +101,7 @@ class SegmentedTable:
         A reset drops only a table known to the catalog; it never deletes a
         folder left by an earlier application.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}")
         known = self.spark.catalog.tableExists(self.name)
         if reset and known:
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -107,7 +112,7 @@ class SegmentedTable:
         if self._has_files():
             if reset:
                 raise RuntimeError(f"{self.path} holds a table from an earlier application; reset it under a new location")
-            self.spark.sql(f"CREATE TABLE {self.name} {columns} LOCATION '{self.path}'")
+            self.spark.sql(f"CREATE TABLE {self.name} {columns} LOCATION {_quoted(self.path)}")
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         else:
             self.spark.sql(f"CREATE TABLE {self.name} {columns}")
