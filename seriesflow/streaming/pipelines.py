@@ -83,6 +83,7 @@ def start_keyed_table_stream(
     trigger: dict | None = None,
     on_invalid: str = "quarantine",
     reset: bool = False,
+    starting: str = "earliest",
 ) -> StreamingQuery:
     """Decodes the MTM topics and upserts the latest vector per scenario key.
 
@@ -92,6 +93,9 @@ def start_keyed_table_stream(
     ``on_invalid="fail"`` a batch holding any of them fails instead, before the
     keyed table is touched.  ``reset`` empties the keyed table first and is
     only accepted with a new checkpoint, since batch numbers restart with one.
+    ``starting`` is where a new checkpoint begins reading a Kafka topic:
+    ``earliest``, ``latest`` or per-partition offsets such as a consumer
+    group's commits (:func:`seriesflow.sources.topics.kafka_starting_offsets`).
     Runs until stopped.
     """
     if on_invalid not in ("quarantine", "fail"):
@@ -122,7 +126,7 @@ def start_keyed_table_stream(
         finally:
             decoded.unpersist()
 
-    return _start(stream_topic(spark, source), name, checkpoint, handle, trigger)
+    return _start(stream_topic(spark, source, starting), name, checkpoint, handle, trigger)
 
 
 def start_decoded_records_stream(
