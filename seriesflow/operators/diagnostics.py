@@ -103,6 +103,7 @@ def out_of_order_dates(records: DataFrame) -> DataFrame:
         ["offset"],
         "date",
         "prior_max_date",
+        integer_tail=True,
     )
     return scanned.where(F.col("date") < F.col("prior_max_date")).select(
         "topic", "partition", "offset", "job_id", "sc", "date", "prior_max_date"
@@ -112,7 +113,8 @@ def out_of_order_dates(records: DataFrame) -> DataFrame:
 def late_create_times(messages: DataFrame) -> DataFrame:
     """Messages created before some lower offset of their partition, with the lag in microseconds."""
     scanned = max_before_within_groups(
-        messages.select(*POSITION, "timestamp"), ["topic", "partition"], ["offset"], "timestamp", "_prior"
+        messages.select(*POSITION, "timestamp"), ["topic", "partition"], ["offset"], "timestamp", "_prior",
+        integer_tail=True,
     )
     late = scanned.where(F.col("timestamp") < F.col("_prior"))
     return late.select(

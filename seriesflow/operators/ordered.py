@@ -11,6 +11,12 @@ safe to broadcast.
 
 The chunked rows are checkpointed to the session's shared checkpoint folder so
 that chunk numbers stay fixed if a stage is recomputed after an executor loss.
+
+When the last order column is an integer unique within its group (an offset,
+a record id), chunks can instead be cut arithmetically: ``tail div span``
+bounds every chunk to ``span`` rows without sampling.  Chunk numbers are then
+a pure function of the row, nothing needs checkpointing, and the rows cross
+one shuffle (by group and chunk) instead of two.
 """
 
 from __future__ import annotations
@@ -35,33 +41,55 @@ def _chunked(df: DataFrame, keys: Sequence[str], num_chunks: int | None) -> Data
     return ranged.checkpoint(eager=True)
 
 
-def _with_carry(chunked: DataFrame, group: Sequence[str], per_chunk: Column, carry: Column, name: str) -> DataFrame:
+def _with_carry(
+    chunked: DataFrame, group: Sequence[str], per_chunk: Column, carry: Column, name: str, bounded: bool
+) -> DataFrame:
     """Joins the contribution of earlier chunks of the same group, as column ``name``."""
     summary = chunked.groupBy(CHUNK, *group).agg(per_chunk.alias("_part"))
     earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn(name, carry.over(earlier)).where(F.col(name).isNotNull())
+    carried = summary.withColumn(name, carry.over(earlier)).where(F.col(name).isNotNull()).drop("_part")
+    if not bounded:
+        # Arithmetic chunks: the carried table is not bounded by a chunk count, so it is joined,
+        # not broadcast.  Joining on (chunk, group) leaves the rows partitioned as the scan needs.
+        return chunked.join(carried, [CHUNK, *group], "left")
     aliases = [f"_g{i}" for i in range(len(group))]
     carried = carried.select(F.col(CHUNK).alias("_c"), *[F.col(c).alias(a) for c, a in zip(group, aliases)], name)
     cond = (chunked[CHUNK] == carried["_c"]) & reduce(
         lambda a, b: a & b, [chunked[c].eqNullSafe(carried[a]) for c, a in zip(group, aliases)]
     )
-    # At most one carried group per chunk, so the broadcast is bounded by the chunk count.
+    # At most one carried group per range chunk, so the broadcast is bounded by the chunk count.
     return chunked.join(F.broadcast(carried), cond, "left").drop("_c", *aliases)
 
 
+# Rows per arithmetic chunk: large enough that few groups span chunks, small enough for one task.
+DEFAULT_SPAN = 4_000_000
+
+
+def _spanned(df: DataFrame, order: Sequence[str], span: int) -> DataFrame:
+    """Adds the chunk of each row: the leading order columns and the integer tail divided by ``span``."""
+    *lead, tail = order
+    tail_chunk = F.expr(f"`{tail}` div {int(span)}")
+    return df.withColumn(CHUNK, F.struct(*[F.col(c) for c in lead], tail_chunk.alias("_t")))
+
+
 def positions_within_groups(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     pos_col: str = "pos",
     num_chunks: int | None = None,
+    integer_tail: bool = False,
+    span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """Adds the 0-based place of each row within its group, in ``order``.
 
     ``order`` must be unique within a group for the numbering to be stable.
+    With ``integer_tail`` the last order column must be an integer unique
+    within the group and the leading ones, and the group columns non-null;
+    chunks are then cut by ``span``.
     """
-    chunked = _chunked(df, [*group, *order], num_chunks)
-    with_carry = _with_carry(chunked, group, F.count(F.lit(1)), F.sum("_part"), "_carry")
+    chunked = _spanned(df, order, span) if integer_tail else _chunked(df, [*group, *order], num_chunks)
+    with_carry = _with_carry(chunked, group, F.count(F.lit(1)), F.sum("_part"), "_carry", not integer_tail)
     local = Window.partitionBy(CHUNK, *group).orderBy(*order)
     pos = F.row_number().over(local) - 1 + F.coalesce(F.col("_carry"), F.lit(0))
     return with_carry.withColumn(pos_col, pos.cast("int")).drop(CHUNK, "_carry")
@@ -74,10 +102,15 @@ def max_before_within_groups(
     value: str,
     out_col: str,
     num_chunks: int | None = None,
+    integer_tail: bool = False,
+    span: int = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Adds the greatest ``value`` among earlier rows of the same group (null for the first)."""
-    chunked = _chunked(df, [*group, *order], num_chunks)
-    with_carry = _with_carry(chunked, group, F.max(value), F.max("_part"), "_carry")
+    """Adds the greatest ``value`` among earlier rows of the same group (null for the first).
+
+    ``integer_tail`` and ``span`` are as for :func:`positions_within_groups`.
+    """
+    chunked = _spanned(df, order, span) if integer_tail else _chunked(df, [*group, *order], num_chunks)
+    with_carry = _with_carry(chunked, group, F.max(value), F.max("_part"), "_carry", not integer_tail)
     local = Window.partitionBy(CHUNK, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.greatest(F.max(value).over(local), F.col("_carry"))
     return with_carry.withColumn(out_col, before).drop(CHUNK, "_carry")

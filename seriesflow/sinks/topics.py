@@ -52,7 +52,8 @@ def publish(
 ) -> DataFrame:
     """Publishes ``key`` (binary or null) and ``value`` columns of ``rows`` to ``topic``.
 
-    ``order`` gives the send order.  Rows are spread over partitions by a hash
+    ``order`` gives the send order; its last column must be an integer unique
+    within the leading ones (a record id, an offset).  Rows are spread over partitions by a hash
     of ``partition_by`` (the key by default), so equal keys share a partition.
     Returns the messages as written, with their envelope columns.
     """
@@ -65,7 +66,8 @@ def publish(
         out.write.format("kafka").options(**producer).save()
         return out
     keyed = rows.withColumn("partition", F.pmod(F.xxhash64(F.col(partition_by)), F.lit(sink.partitions)).cast("int"))
-    placed = positions_within_groups(keyed, ["partition"], list(order), "_pos")
+    # The last order column is an integer unique in send order, so chunks are cut arithmetically.
+    placed = positions_within_groups(keyed, ["partition"], list(order), "_pos", integer_tail=True)
     path = sink.path(topic)
     starts = _end_offsets(spark, path)
     offset = F.col("_pos").cast("bigint")

@@ -37,3 +37,19 @@ def test_running_max_before_each_row(spark):
             want[(g, o)] = best
             best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_arithmetic_chunks_give_the_same_positions_and_maxima(spark):
+    rows = [(g if g is not None else "none", o, v) for g, o, v in _rows(seed=5)]
+    df = spark.createDataFrame(rows, "g string, o bigint, v int")
+    # A small span puts the hot group in many chunks.
+    pos = {(r.g, r.o): r.pos for r in positions_within_groups(df, ["g"], ["o"], "pos", integer_tail=True, span=10**8).collect()}
+    top = {(r.g, r.o): r.m for r in max_before_within_groups(df, ["g"], ["o"], "v", "m", integer_tail=True, span=10**8).collect()}
+    for g in {r[0] for r in rows}:
+        best = None
+        for i, (_, o, v) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: r[1])):
+            assert pos[(g, o)] == i
+            assert top[(g, o)] == best
+            best = v if best is None else max(best, v)
+    chunks = df.selectExpr("o div 100000000 as c").distinct().count()
+    assert chunks > 20
