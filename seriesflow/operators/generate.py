@@ -4,7 +4,9 @@ Each key (job_id, sc) expands to one record per date 1..76, each with a vector
 of uniform doubles in [0, 1).  Values come from ``md5`` of the seed and the
 record's position, not from a random generator, so a rerun gives the same
 table whatever the partitioning.  A double is the first 13 hex digits of
-``md5("<seed>:<job_id>:<sc>:<date>:<index>")`` divided by 2^52.
+``md5("<seed>:<key>:<date>:<index>")`` divided by 2^52, where ``<key>`` is
+``<job_id>:<sc>`` or a key index; seed 42, key 0, date 1, index 0 gives
+0.9851114812961723.
 """
 
 from __future__ import annotations
@@ -27,18 +29,27 @@ def _signed_long(hex16: Column) -> Column:
     return F.shiftleft(high, 32).bitwiseOR(low)
 
 
-def generate_series(keys: DataFrame, seed: int = 42, dates: int = DATES, width: int = WIDTH) -> DataFrame:
-    """``job_id, sc, date, mtms`` for every key in ``keys`` and every date 1..``dates``."""
-    expanded = keys.select("job_id", "sc", F.explode(F.sequence(F.lit(1), F.lit(dates))).alias("date"))
-    prefix = F.concat_ws(":", F.lit(str(seed)), F.col("job_id"), F.col("sc").cast("string"), F.col("date").cast("string"))
+def generate_series(
+    keys: DataFrame, seed: int = 42, dates: int = DATES, width: int = WIDTH, key_col: str | None = None
+) -> DataFrame:
+    """``job_id, sc, date, mtms`` for every key in ``keys`` and every date 1..``dates``.
+
+    The hashed text names the key by ``key_col`` when given (such as the key's
+    index from :func:`generate_keys`), otherwise by ``<job_id>:<sc>``.
+    """
+    key_text = F.col(key_col).cast("string") if key_col else F.concat_ws(":", F.col("job_id"), F.col("sc").cast("string"))
+    expanded = keys.select(
+        "job_id", "sc", key_text.alias("_key"), F.explode(F.sequence(F.lit(1), F.lit(dates))).alias("date")
+    )
+    prefix = F.concat_ws(":", F.lit(str(seed)), F.col("_key"), F.col("date").cast("string"))
     mtms = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)), lambda i: _unit_double(F.concat_ws(":", prefix, i.cast("string")))
     )
-    return expanded.withColumn("mtms", mtms)
+    return expanded.withColumn("mtms", mtms).drop("_key")
 
 
 def generate_keys(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """``n`` keys with UUID-shaped job ids and signed 64-bit scenario keys, both from ``md5``."""
+    """``n`` keys (``key`` 0..n-1) with UUID-shaped job ids and signed 64-bit scenario keys from ``md5``."""
     ids = spark.range(n)
     job_hash = F.md5(F.concat_ws(":", F.lit("job"), F.lit(str(seed)), F.col("id").cast("string")))
     job_id = F.concat_ws(
@@ -50,4 +61,4 @@ def generate_keys(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
         F.substring(job_hash, 21, 12),
     )
     sc_hash = F.md5(F.concat_ws(":", F.lit("sc"), F.lit(str(seed)), F.col("id").cast("string")))
-    return ids.select(job_id.alias("job_id"), _signed_long(sc_hash).alias("sc"))
+    return ids.select(F.col("id").alias("key"), job_id.alias("job_id"), _signed_long(sc_hash).alias("sc"))

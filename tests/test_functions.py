@@ -135,3 +135,12 @@ def test_generated_series_follow_the_seeded_formula(spark):
     sc_hashes = {hashlib.md5(f"sc:7:{i}".encode()).hexdigest()[:16] for i in range(5)}
     signed = {int(h, 16) - (1 << 64) if int(h, 16) >= 1 << 63 else int(h, 16) for h in sc_hashes}
     assert {r.sc for r in keys.collect()} == signed
+
+
+def test_generated_series_by_key_index(spark):
+    from seriesflow.operators.generate import generate_keys, generate_series
+
+    rows = generate_series(generate_keys(spark, 3), seed=42, key_col="key").collect()
+    first = [r for r in rows if r.date == 1 and r.job_id == generate_keys(spark, 1).first().job_id][0]
+    assert first.mtms[0] == 0.9851114812961723
+    assert len(rows) == 3 * 76 and all(len(r.mtms) == 2 and all(0 <= x < 1 for x in r.mtms) for r in rows)
