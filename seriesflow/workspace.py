@@ -28,8 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        # A local session without the setting gets a folder of its own; the setting itself is a
+        # start-up option, so the folder is registered with the context instead.
         root = tempfile.mkdtemp(prefix="seriesflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -21,11 +21,9 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run locally, where no shared checkpoint folder is configured.
+    # Tests run locally; without a configured checkpoint folder they use one of their own.
     if not session.sparkContext.getCheckpointDir():
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
