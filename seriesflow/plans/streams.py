@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable, quarantine_table
 from seriesflow.sources.topics import ENVELOPE, TopicSource, distinct_messages
+from seriesflow.plans import topic_reports
 from seriesflow.plans.common import Run, line_source, mtm_source
 from seriesflow.streaming import pipelines as P
 
@@ -96,3 +97,15 @@ def foreach_sink_delivery(spark: SparkSession, folder: str, source: TopicSource
 TOPIC_SCAN_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM mtm_topic
 """
+
+# Accepted event lines, parsed: three ';' fields trimmed of spaces, tabs, CR and LF.
+INGEST_EVENT_LINES_SQL = topic_reports.LINES_CTE_SQL + f"""
+SELECT topic, "partition", "offset", TRY_CAST(substr(u, 9) AS BIGINT) AS user_id, ts, event FROM (
+  SELECT topic, "partition", "offset", u, ({topic_reports.LENIENT_TS_SQL}) AS ts,
+         trim(parts[3], ' ' || chr(9) || chr(13) || chr(10)) AS event
+  FROM (SELECT *, trim(parts[1], ' ' || chr(9) || chr(13) || chr(10)) AS u,
+               {topic_reports.LENIENT_FIELDS_SQL.format(t="trim(parts[2], ' ' || chr(9) || chr(13) || chr(10))")}
+        FROM fields
+        WHERE line IS NOT NULL AND len(parts) = 3))
+WHERE regexp_full_match(u, 'user_id:-?[0-9]+') AND TRY_CAST(substr(u, 9) AS BIGINT) IS NOT NULL AND ts IS NOT NULL
+"""

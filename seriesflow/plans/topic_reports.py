@@ -252,7 +252,7 @@ FROM consumer_offsets c
 """
 
 # Lines of the event topic, once per message, with the value as text when it is UTF-8.
-_LINES_CTE = """
+LINES_CTE_SQL = """
 WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM line_topic),
 lines AS (
   SELECT topic, "partition", "offset",
@@ -262,7 +262,7 @@ fields AS (SELECT *, string_split(line, ';') AS parts FROM lines)
 """
 
 
-NORMALIZE_TIMESTAMPS_STRICT_SQL = _LINES_CTE + """
+NORMALIZE_TIMESTAMPS_STRICT_SQL = LINES_CTE_SQL + """
 SELECT topic, "partition", "offset", ts_text,
        CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
             THEN try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
@@ -270,7 +270,7 @@ FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fiel
 """
 
 # The lenient reading of column ``t``: digits of each field (at most nine), added to 1 January.
-_LENIENT_TS = """
+LENIENT_TS_SQL = """
 CASE WHEN p.y <> '' AND greatest(len(p.y), len(p.mo), len(p.d), len(p.h), len(p.mi), len(p.s)) <= 9 THEN
   TRY(CAST(make_timestamp(TRY_CAST(p.y AS BIGINT), 1, 1, 0, 0, 0)
            + to_months(TRY_CAST(p.mo AS INTEGER) - 1)
@@ -278,25 +278,25 @@ CASE WHEN p.y <> '' AND greatest(len(p.y), len(p.mo), len(p.d), len(p.h), len(p.
                         + TRY_CAST(p.mi AS BIGINT) * 60 + TRY_CAST(p.s AS BIGINT)) AS TIMESTAMP))
 END
 """
-_LENIENT_FIELDS = """regexp_extract({t}, '^([0-9]+)-([0-9]+)-([0-9]+)[ T]([0-9]+):([0-9]+):([0-9]+)',
+LENIENT_FIELDS_SQL = """regexp_extract({t}, '^([0-9]+)-([0-9]+)-([0-9]+)[ T]([0-9]+):([0-9]+):([0-9]+)',
                           ['y', 'mo', 'd', 'h', 'mi', 's']) AS p"""
 
-NORMALIZE_TIMESTAMPS_SQL = _LINES_CTE + f"""
-SELECT topic, "partition", "offset", ts_text, {_LENIENT_TS} AS ts
-FROM (SELECT *, {_LENIENT_FIELDS.format(t="trim(ts_text, ' ')")}
+NORMALIZE_TIMESTAMPS_SQL = LINES_CTE_SQL + f"""
+SELECT topic, "partition", "offset", ts_text, {LENIENT_TS_SQL} AS ts
+FROM (SELECT *, {LENIENT_FIELDS_SQL.format(t="trim(ts_text, ' ')")}
       FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fields))
 """
 
-EVENT_LINE_REJECTS_SQL = _LINES_CTE + f"""
+EVENT_LINE_REJECTS_SQL = LINES_CTE_SQL + f"""
 SELECT topic, "partition", "offset", reason FROM (
   SELECT topic, "partition", "offset",
          CASE WHEN line IS NULL THEN 'not utf-8'
               WHEN len(parts) <> 3 THEN 'field count'
               WHEN NOT regexp_full_match(u, 'user_id:-?[0-9]+') OR TRY_CAST(substr(u, 9) AS BIGINT) IS NULL
                 THEN 'bad user'
-              WHEN ({_LENIENT_TS}) IS NULL THEN 'bad timestamp' END AS reason
+              WHEN ({LENIENT_TS_SQL}) IS NULL THEN 'bad timestamp' END AS reason
   FROM (SELECT *, trim(parts[1], ' ' || chr(9) || chr(13) || chr(10)) AS u,
-               {_LENIENT_FIELDS.format(t="trim(parts[2], ' ' || chr(9) || chr(13) || chr(10))")}
+               {LENIENT_FIELDS_SQL.format(t="trim(parts[2], ' ' || chr(9) || chr(13) || chr(10))")}
         FROM fields))
 WHERE reason IS NOT NULL
 """

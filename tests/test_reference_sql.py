@@ -31,6 +31,7 @@ CASES = {
     "assign_event_times": (publishing.event_times, publishing.ASSIGN_EVENT_TIMES_SQL),
     "format_event_lines": (publishing.event_lines, publishing.FORMAT_EVENT_LINES_SQL),
     "topic_scan": (streams.topic_scan, streams.TOPIC_SCAN_SQL),
+    "ingest_event_lines": (streams.ingest_event_lines, streams.INGEST_EVENT_LINES_SQL),
     "generate_series": (publishing.generate_load_series, publishing.GENERATE_SERIES_SQL),
 }
 
