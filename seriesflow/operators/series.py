@@ -22,11 +22,6 @@ def arrival(order: Sequence[str] = ARRIVAL) -> Column:
     return F.struct(*order)
 
 
-def with_text(records: DataFrame) -> DataFrame:
-    """Adds ``mtms_text``, the rendered vector."""
-    return records.withColumn("mtms_text", render_vector(F.col("mtms")))
-
-
 def collect_series(records: DataFrame, key: str = "sc", order: Sequence[str] = ARRIVAL) -> DataFrame:
     """One row per key listing every rendered vector in arrival order, equal vectors kept.
 
@@ -59,12 +54,6 @@ def latest_per_key(
     return records.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def latest_text_per_key(records: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Keyed-table rows: ``sc`` as decimal text and the rendered vector of its latest record."""
-    latest = latest_per_key(records, ["sc"], ["mtms"], order)
-    return latest.select(render_key(F.col("sc")).alias("sc"), render_vector(F.col("mtms")).alias("mtms"))
-
-
 def latest_per_series_date(records: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Latest rendered vector per (sc, date), so a table keyed this way keeps whole series."""
     latest = latest_per_key(records, ["sc", "date"], ["mtms"], order)

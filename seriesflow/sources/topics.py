@@ -208,7 +208,3 @@ def kafka_starting_offsets(offsets: DataFrame, group_id: str) -> str:
     for row in commits.limit(MAX_PUSHED_COMMITS + 1).collect():
         positions.setdefault(row["topic"], {})[str(row["partition"])] = row["c"]
     return json.dumps(positions)
-
-
-def read_offsets(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(OFFSETS_SCHEMA).parquet(path)
