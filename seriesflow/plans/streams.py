@@ -30,6 +30,23 @@ def stream_keyed_mtm_table(spark: SparkSession, folder: str, source: TopicSource
     return keyed.read()
 
 
+def stream_series_date_table(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the MTM topics into a table keyed by (scenario key, date) that keeps whole series.
+
+    The same stream as the keyed writer, keeping the latest vector of every
+    date instead of one per scenario key.
+    """
+    run = Run(spark, "stream_series_date_table")
+    series = KeyedTable(spark, run.namespace, run.warehouse, "series_mtms", by_date=True)
+    quarantine = quarantine_table(spark, run.namespace, run.warehouse)
+    P.drain(
+        P.start_keyed_table_stream(
+            spark, source or mtm_source(folder), series, quarantine, run.path("checkpoint"), name="mtm-series-writer"
+        )
+    )
+    return series.read()
+
+
 def compact_streamed_keyed_table(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
     """Streams the topic into the keyed table in micro-batches, then compacts it into a new table.
 

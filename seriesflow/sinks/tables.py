@@ -32,6 +32,9 @@ ORDER_FIELDS = ["o_rank", "o_ts", "o_topic", "o_partition", "o_offset"]
 KEYED_DDL = (
     "sc STRING, mtms STRING, o_rank INT, o_ts TIMESTAMP, o_topic STRING, o_partition INT, o_offset BIGINT"
 )
+SERIES_DDL = (
+    "sc STRING, date INT, mtms STRING, o_rank INT, o_ts TIMESTAMP, o_topic STRING, o_partition INT, o_offset BIGINT"
+)
 DATED_DDL = "date STRING, mtms STRING"
 QUARANTINE_DDL = "topic STRING, `partition` INT, `offset` BIGINT, key BINARY, value BINARY, reason STRING"
 # Order rank of rows imported from an existing table: below anything read from a topic.
@@ -146,20 +149,31 @@ class SegmentedTable:
 
 
 class KeyedTable(SegmentedTable):
-    """The keyed MTM table: ``sc STRING`` (primary key) and ``mtms STRING``."""
+    """The keyed MTM table: ``sc STRING`` (primary key) and ``mtms STRING``.
+
+    With ``by_date`` the key is ``(sc, date)``, so the table keeps the latest
+    vector of every date of a series rather than one vector per scenario.
+    """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, table: str = "keyed_mtms"):
-        super().__init__(spark, namespace, table, KEYED_DDL, location)
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str, table: str = "keyed_mtms", by_date: bool = False
+    ):
+        super().__init__(spark, namespace, table, SERIES_DDL if by_date else KEYED_DDL, location)
+        self.keys = ["sc", "date"] if by_date else ["sc"]
 
     def read(self) -> DataFrame:
         """One row per key: the stored row with the greatest arrival order."""
-        return self.latest_rows().select("sc", "mtms")
+        return self.latest_rows().select(*self.keys, "mtms")
 
     def latest_rows(self) -> DataFrame:
         """The greatest stored row per key, with its order columns."""
         order = F.struct(*ORDER_FIELDS)
-        latest = self.stored().groupBy("sc").agg(F.max_by(F.struct("mtms", *ORDER_FIELDS), order).alias("_v"))
-        return latest.select("sc", "_v.*")
+        latest = self.stored().groupBy(*self.keys).agg(F.max_by(F.struct("mtms", *ORDER_FIELDS), order).alias("_v"))
+        return latest.select(*self.keys, "_v.*")
+
+    def rows_from_messages(self, records: DataFrame) -> DataFrame:
+        """This table's rows for decoded valid messages: the latest vector per key and its order."""
+        return keyed_rows_from_messages(records, self.keys)
 
     def compact_into(self, target: KeyedTable, segment: str = "compacted") -> KeyedTable:
         """Writes this table's current contents, order columns included, as one segment of ``target``.
@@ -195,17 +209,19 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*order)
 
 
-def keyed_rows_from_messages(records: DataFrame) -> DataFrame:
-    """One keyed-table row per sc from decoded valid messages: its latest vector and that order.
+def keyed_rows_from_messages(records: DataFrame, keys: Sequence[str] = ("sc",)) -> DataFrame:
+    """One keyed-table row per key from decoded valid messages: its latest vector and that order.
 
-    ``max_by`` is combined map-side, so a hot key costs one row per partition
-    in the shuffle; replayed copies cannot change the maximum.
+    ``keys`` is ``sc`` or ``sc, date``.  ``max_by`` is combined map-side, so a
+    hot key costs one row per partition in the shuffle; replayed copies cannot
+    change the maximum.
     """
-    latest = records.groupBy("sc").agg(
+    latest = records.groupBy(*keys).agg(
         F.max_by(F.struct("mtms", *ARRIVAL), _order_struct(ARRIVAL)).alias("_v")
     )
     return latest.select(
         render_key(F.col("sc")).alias("sc"),
+        *[F.col(k) for k in keys if k != "sc"],
         render_vector(F.col("_v.mtms")).alias("mtms"),
         F.lit(MESSAGE_RANK).alias("o_rank"),
         F.col("_v.timestamp").alias("o_ts"),

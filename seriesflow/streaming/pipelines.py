@@ -25,7 +25,6 @@ from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import (
     KeyedTable,
     SegmentedTable,
-    keyed_rows_from_messages,
     owner_of,
     segment_name,
 )
@@ -120,7 +119,7 @@ def start_keyed_table_stream(
             vectors = Observation(f"{name}-{batch_id}-vectors")
             keys = Observation(f"{name}-{batch_id}-keys")
             valid = decoded.where(F.col("error").isNull()).observe(vectors, F.count(F.lit(1)).alias("n"))
-            rows = keyed_rows_from_messages(valid).observe(keys, F.count(F.lit(1)).alias("n"))
+            rows = keyed.rows_from_messages(valid).observe(keys, F.count(F.lit(1)).alias("n"))
             keyed.write_segment(rows, segment)
             log.info("%s batch %d: %d vectors for %d keys", name, batch_id, vectors.get["n"], keys.get["n"])
         finally:

@@ -345,3 +345,11 @@ def test_compacted_table_equals_rebuilt_table(spark, case):
 
     compacted = _text_table(S.compact_streamed_keyed_table(spark, case["folder"]).collect())
     _check_keyed(compacted, brute.latest_per_sc(case["valid"]))
+
+
+def test_streamed_series_date_table_equals_batch_latest_per_date(spark, case):
+    from seriesflow.plans import streams as S
+
+    streamed = {(r.sc, r.date): r.mtms for r in S.stream_series_date_table(spark, case["folder"]).collect()}
+    batch = {(r.sc, r.date): r.mtms for r in topic_reports.latest_per_series_date(spark, case["folder"]).collect()}
+    assert streamed == batch
