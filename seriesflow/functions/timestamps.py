@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 LENIENT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)[ T]([0-9]+):([0-9]+):([0-9]+)"
 STRICT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
-# Digit runs longer than this overflow the calendar arithmetic; such text is rejected.
-_MAX_FIELD_DIGITS = 9
+# Field values above this overflow the calendar arithmetic; such text is rejected.
+_MAX_FIELD_VALUE = 999_999_999
 # Day, hour, minute and second fields may roll over by at most this many seconds (10,000 years).
 _MAX_SHIFT_SECONDS = 10_000 * 366 * 86_400
 
 
 def _field(text: Column, pattern: str, i: int) -> Column:
-    digits = F.regexp_extract(text, pattern, i)
-    return F.when(F.length(digits) <= _MAX_FIELD_DIGITS, digits.cast("bigint"))
+    """The i-th digit field as a number; leading zeros are allowed, values past the bound are null."""
+    value = F.regexp_extract(text, pattern, i).try_cast("bigint")
+    return F.when(value <= _MAX_FIELD_VALUE, value)
 
 
 def lenient_timestamp(text: Column, trim_chars: str = " ") -> Column:

@@ -269,9 +269,12 @@ SELECT topic, "partition", "offset", ts_text,
 FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fields)
 """
 
-# The lenient reading of column ``t``: digits of each field (at most nine), added to 1 January.
+# The lenient reading of column ``t``: each field's value (at most 999,999,999), added to 1 January.
 LENIENT_TS_SQL = """
-CASE WHEN p.y <> '' AND greatest(len(p.y), len(p.mo), len(p.d), len(p.h), len(p.mi), len(p.s)) <= 9 THEN
+CASE WHEN p.y <> '' AND greatest(TRY_CAST(p.y AS BIGINT), TRY_CAST(p.mo AS BIGINT), TRY_CAST(p.d AS BIGINT),
+                                 TRY_CAST(p.h AS BIGINT), TRY_CAST(p.mi AS BIGINT), TRY_CAST(p.s AS BIGINT)) <= 999999999
+  AND TRY_CAST(p.y AS BIGINT) IS NOT NULL AND TRY_CAST(p.mo AS BIGINT) IS NOT NULL AND TRY_CAST(p.d AS BIGINT) IS NOT NULL
+  AND TRY_CAST(p.h AS BIGINT) IS NOT NULL AND TRY_CAST(p.mi AS BIGINT) IS NOT NULL AND TRY_CAST(p.s AS BIGINT) IS NOT NULL THEN
   TRY(CAST(make_timestamp(TRY_CAST(p.y AS BIGINT), 1, 1, 0, 0, 0)
            + to_months(TRY_CAST(p.mo AS INTEGER) - 1)
            + to_seconds((TRY_CAST(p.d AS BIGINT) - 1) * 86400 + TRY_CAST(p.h AS BIGINT) * 3600

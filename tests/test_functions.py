@@ -58,6 +58,7 @@ LENIENT = [
     ("", None),
     (None, None),
     ("2015-05-01 00:11:9999999999", None),
+    ("2015-05-01 00:11:0000000000007", dt.datetime(2015, 5, 1, 0, 11, 7)),
 ]
 STRICT = {
     "2015-05-01 00:11:00": dt.datetime(2015, 5, 1, 0, 11),
