@@ -35,7 +35,9 @@ CHUNK = "_chunk"
 def _chunked(df: DataFrame, keys: Sequence[str], num_chunks: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least four chunks per core, so chunks stay task-sized on a large cluster even when the
+    # shuffle partition count is left at its default; callers can size them explicitly.
+    n = num_chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     # An explicit partition count keeps adaptive execution from merging chunks.
     ranged = df.repartitionByRange(n, *keys).withColumn(CHUNK, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
