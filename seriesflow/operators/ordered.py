@@ -83,7 +83,7 @@ def positions_within_groups(
     integer_tail: bool = False,
     span: int = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Adds the 0-based place of each row within its group, in ``order``.
+    """Adds the 0-based place (bigint) of each row within its group, in ``order``.
 
     ``order`` must be unique within a group for the numbering to be stable.
     With ``integer_tail`` the last order column must be an integer unique
@@ -93,8 +93,8 @@ def positions_within_groups(
     chunked = _spanned(df, order, span) if integer_tail else _chunked(df, [*group, *order], num_chunks)
     with_carry = _with_carry(chunked, group, F.count(F.lit(1)), F.sum("_part"), "_carry", not integer_tail)
     local = Window.partitionBy(CHUNK, *group).orderBy(*order)
-    pos = F.row_number().over(local) - 1 + F.coalesce(F.col("_carry"), F.lit(0))
-    return with_carry.withColumn(pos_col, pos.cast("int")).drop(CHUNK, "_carry")
+    pos = F.row_number().over(local).cast("bigint") - 1 + F.coalesce(F.col("_carry"), F.lit(0))
+    return with_carry.withColumn(pos_col, pos).drop(CHUNK, "_carry")
 
 
 def max_before_within_groups(

@@ -70,7 +70,7 @@ def explode_series(records: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFr
     """
     narrow = records.select("sc", *order, render_vector(F.col("mtms")).alias("mtms"))
     placed = positions_within_groups(narrow, ["sc"], list(order), "pos")
-    return placed.select("sc", "pos", "mtms")
+    return placed.select("sc", F.col("pos").cast("int").alias("pos"), "mtms")
 
 
 def collect_series_per_batch(records: DataFrame, batch_col: str = "batch_id", order: Sequence[str] = ARRIVAL) -> DataFrame:
