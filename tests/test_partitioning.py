@@ -43,3 +43,28 @@ def test_kafka_sources_are_wired_to_the_kafka_connector(spark):
         read_topic(spark, source).schema
     with pytest.raises(Exception, match="(?i)kafka"):
         stream_topic(spark, source).schema
+
+
+def test_commits_become_kafka_starting_offsets(spark):
+    import json
+
+    from seriesflow.sources.topics import kafka_starting_offsets
+
+    commits = spark.createDataFrame(
+        [("g", "t1", 0, 5), ("g", "t1", 0, 7), ("g", "t1", 1, 3), ("g", "t2", 0, 9), ("other", "t1", 2, 1)],
+        "group_id string, topic string, partition int, committed_offset bigint",
+    )
+    assert json.loads(kafka_starting_offsets(commits, "g")) == {"t1": {"0": 7, "1": 3}, "t2": {"0": 9}}
+
+
+def test_large_commit_tables_are_joined_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from seriesflow.sources.topics import small_side
+
+    table = spark.range(10).withColumn("k", F.col("id") % 3)
+    big = spark.range(100).withColumn("k", F.col("id") % 3)
+    broadcast_plan = big.join(small_side(table, max_rows=100), "k")._jdf.queryExecution().optimizedPlan().toString()
+    joined_plan = big.join(small_side(table, max_rows=5), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in broadcast_plan.lower()
+    assert "broadcast" not in joined_plan.lower()
