@@ -40,5 +40,8 @@ def small(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return str(data_root / "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when it is provided."""
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables beside the scale folders")
+    return str(folder)
