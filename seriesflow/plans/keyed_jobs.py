@@ -63,8 +63,9 @@ def merge_topic_into_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
 def resume_keyed_writer(spark: SparkSession, folder: str, group_id: str = KEYED_WRITER_GROUP) -> DataFrame:
     """Merges only the messages the group has not read yet, then commits its new offsets.
 
-    The new offsets are appended to the run's offset store only after the
-    table write succeeded, so a failure re-reads rather than skips messages.
+    The group's new position (every partition it had committed, moved past
+    what was read) is appended to the run's offset store only after the table
+    write succeeded, so a failure re-reads rather than skips messages.
     """
     run = Run(spark, "resume_keyed_writer")
     offsets = table(spark, folder, "consumer_offsets")
@@ -73,8 +74,11 @@ def resume_keyed_writer(spark: SparkSession, folder: str, group_id: str = KEYED_
     keyed = _keyed(run).provision()
     keyed.import_rows(table(spark, folder, "mtm_latest"))
     keyed.write_segment(keyed_rows_from_messages(decoded.where(F.col("error").isNull())), f"resume-{group_id}")
-    commits = unread.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    commits.select(
+    # The group's new position: one past the last message read, and the old commit where nothing was read.
+    read_to = unread.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    before = offsets.where(F.col("group_id") == group_id).select("topic", "partition", "committed_offset")
+    position = before.unionByName(read_to).groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
+    position.select(
         F.lit(group_id).alias("group_id"),
         "topic",
         "partition",
