@@ -68,3 +68,15 @@ def test_large_commit_tables_are_joined_not_broadcast(spark):
     joined_plan = big.join(small_side(table, max_rows=5), "k")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in broadcast_plan.lower()
     assert "broadcast" not in joined_plan.lower()
+
+
+def test_kafka_sink_is_wired_to_the_kafka_connector(spark):
+    from pyspark.sql import functions as F
+
+    from seriesflow.sinks.topics import TopicSink, publish
+
+    # Made-up broker address; the write stops at the missing connector.
+    sink = TopicSink(kafka={"kafka.bootstrap.servers": "broker.invalid:9092"})
+    rows = spark.range(3).select(F.col("id").cast("string").cast("binary").alias("key"), F.col("id").alias("n"))
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish(rows.withColumn("value", F.col("key")), "t", sink, ["n"])
