@@ -205,10 +205,6 @@ def imported_rows(table: DataFrame) -> DataFrame:
     return table.select("sc", "mtms", *[c.alias(n) for n, c in nulls.items()])
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*order)
-
-
 def keyed_rows_from_messages(records: DataFrame, keys: Sequence[str] = ("sc",)) -> DataFrame:
     """One keyed-table row per key from decoded valid messages: its latest vector and that order.
 
@@ -217,7 +213,7 @@ def keyed_rows_from_messages(records: DataFrame, keys: Sequence[str] = ("sc",))
     change the maximum.
     """
     latest = records.groupBy(*keys).agg(
-        F.max_by(F.struct("mtms", *ARRIVAL), _order_struct(ARRIVAL)).alias("_v")
+        F.max_by(F.struct("mtms", *ARRIVAL), F.struct(*ARRIVAL)).alias("_v")
     )
     return latest.select(
         render_key(F.col("sc")).alias("sc"),
