@@ -143,3 +143,42 @@ def test_spark_columns_decode_in_one_pass(spark):
 @pytest.mark.parametrize("hexes", [["02", "0204"], ["0203", "020300"]])
 def test_truncated_blocks_are_invalid(hexes):
     assert decode_value_array(_bin(hexes)).to_pylist() == [None, None]
+
+
+def _zigzag_varint(n: int) -> bytes:
+    u = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while True:
+        b = u & 0x7F
+        u >>= 7
+        if u:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def test_long_vectors_in_many_blocks_decode():
+    import random
+
+    rng = random.Random(3)
+    blobs, vectors = [], []
+    for row in range(20):
+        vec = [rng.uniform(-1e9, 1e9) for _ in range(rng.randrange(300, 800))]
+        out = bytearray(_zigzag_varint(row))
+        i = 0
+        while i < len(vec):
+            n = rng.randrange(1, 120)
+            block = vec[i: i + n]
+            payload = struct.pack(f"<{len(block)}d", *block)
+            if rng.random() < 0.5:
+                out += _zigzag_varint(len(block)) + payload
+            else:
+                out += _zigzag_varint(-len(block)) + _zigzag_varint(len(payload)) + payload
+            i += n
+        out += b"\x00"
+        blobs.append(bytes(out))
+        vectors.append(vec)
+    got = decode_value_array(pa.array(blobs, pa.binary())).to_pylist()
+    for row, (g, vec) in enumerate(zip(got, vectors)):
+        assert g["date"] == row and brute.same_doubles(g["mtms"], vec)
