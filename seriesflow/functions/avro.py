@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -185,9 +186,8 @@ def _utf8_array(n, valid, offsets, chars):
 # ---------------------------------------------------------------- decoding
 
 
-def decode_key_array(arr: pa.Array) -> pa.Array:
-    """Decodes an Arrow binary array of key datums to struct(job_id, sc); null where invalid."""
-    n = len(arr)
+def _scan_key(arr: pa.Array):
+    """Field positions of key datums and whether each decodes."""
     data, start, end, ok = _binary_parts(arr)
     raw_len, pos, good = _read_varint(data, start, end, ok, _MAX_LONG_BYTES)
     ok &= good
@@ -195,22 +195,30 @@ def decode_key_array(arr: pa.Array) -> pa.Array:
     ok &= (length >= 0) & (length <= end - pos)
     length = np.where(ok, length, 0)
     str_start = pos
-    pos = pos + length
-    raw_sc, pos, good = _read_varint(data, pos, end, ok, _MAX_LONG_BYTES)
+    raw_sc, _, good = _read_varint(data, pos + length, end, ok, _MAX_LONG_BYTES)
     ok &= good
-    length = np.where(ok, length, 0)
+    return data, str_start, np.where(ok, length, 0), raw_sc, ok
+
+
+def decode_key_array(arr: pa.Array) -> pa.Array:
+    """Decodes an Arrow binary array of key datums to struct(job_id, sc); null where invalid."""
+    data, str_start, length, raw_sc, ok = _scan_key(arr)
     chars = _gather(data, str_start, length)
-    job_id = _utf8_array(n, ok, _offsets_of(length), chars)
+    job_id = _utf8_array(len(arr), ok, _offsets_of(length), chars)
     sc = pa.array(_unzigzag_long(raw_sc), pa.int64())
     return pa.StructArray.from_arrays([job_id, sc], names=["job_id", "sc"], mask=pa.array(~ok))
 
 
-def decode_value_array(arr: pa.Array) -> pa.Array:
-    """Decodes an Arrow binary array of value datums to struct(date, mtms); null where invalid.
+def key_valid_array(arr: pa.Array) -> pa.Array:
+    """True where a key datum decodes; nothing is materialised."""
+    return pa.array(_scan_key(arr)[-1])
+
+
+def _scan_value(arr: pa.Array, collect: bool):
+    """Date, validity and (with ``collect``) the double segments of value datums.
 
     Arrays may be split into several blocks, and a negative block count is
-    followed by the block's byte size; both are valid Avro.  Doubles are taken
-    bit for bit, so NaN payloads and -0.0 survive.
+    followed by the block's byte size; both are valid Avro.
     """
     n = len(arr)
     data, start, end, ok = _binary_parts(arr)
@@ -241,11 +249,21 @@ def decode_value_array(arr: pa.Array) -> pa.Array:
         room = np.maximum(end - pos, 0) // 8
         fits = body & (count > 0) & (count <= room)
         ok &= ~(body & ~fits)
-        if fits.any():
+        if collect and fits.any():
             seg_rows.append(rows_idx[fits])
             seg_starts.append(pos[fits])
             seg_counts.append(count[fits])
         pos = np.where(fits, pos + 8 * np.where(fits, count, 0), pos)
+    return data, date, ok, seg_rows, seg_starts, seg_counts
+
+
+def decode_value_array(arr: pa.Array) -> pa.Array:
+    """Decodes an Arrow binary array of value datums to struct(date, mtms); null where invalid.
+
+    Doubles are taken bit for bit, so NaN payloads and -0.0 survive.
+    """
+    n = len(arr)
+    data, date, ok, seg_rows, seg_starts, seg_counts = _scan_value(arr, collect=True)
     if seg_rows:
         rows = np.concatenate(seg_rows)
         starts = np.concatenate(seg_starts)
@@ -265,6 +283,11 @@ def decode_value_array(arr: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([date_arr, mtms], names=["date", "mtms"], mask=pa.array(~ok))
 
 
+def value_valid_array(arr: pa.Array) -> pa.Array:
+    """True where a value datum decodes; no doubles are copied."""
+    return pa.array(_scan_value(arr, collect=False)[2])
+
+
 # ---------------------------------------------------------------- encoding
 
 
@@ -343,6 +366,8 @@ _decode_key = arrow_udf(decode_key_array, KEY_TYPE).asNondeterministic()
 _decode_value = arrow_udf(decode_value_array, VALUE_TYPE).asNondeterministic()
 _encode_key = arrow_udf(encode_key_array, BinaryType()).asNondeterministic()
 _encode_value = arrow_udf(encode_value_array, BinaryType()).asNondeterministic()
+_key_valid = arrow_udf(key_valid_array, BooleanType()).asNondeterministic()
+_value_valid = arrow_udf(value_valid_array, BooleanType()).asNondeterministic()
 
 
 def decode_key(key: Column) -> Column:
@@ -363,3 +388,13 @@ def encode_key(job_id: Column, sc: Column) -> Column:
 def encode_value(date: Column, mtms: Column) -> Column:
     """Value datum bytes of (date, mtms); null when a field or an element is null."""
     return _encode_value(date, mtms)
+
+
+def key_is_valid(key: Column) -> Column:
+    """Whether a key datum decodes (false for null), without building its fields."""
+    return _key_valid(key)
+
+
+def value_is_valid(value: Column) -> Column:
+    """Whether a value datum decodes (false for null), without building its fields."""
+    return _value_valid(value)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.avro import decode_key, decode_value
+from seriesflow.functions.avro import decode_key, decode_value, key_is_valid, value_is_valid
 
 INVALID_KEY = "invalid key"
 INVALID_VALUE = "invalid value"
@@ -73,6 +73,25 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     )
 
 
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """Undecodable messages with their position, stored bytes and reason.
+
+    Only validity is checked, so no fields are built: cheaper than
+    :func:`decode_messages` when the valid messages are not needed.
+    """
+    checked = messages.withColumns({"_k": key_is_valid(F.col("key")), "_v": value_is_valid(F.col("value"))})
+    return checked.where(~(F.col("_k") & F.col("_v"))).select(
+        "topic", "partition", "offset", "key", "value", _reason(F.col("_k"), F.col("_v")).alias("reason")
+    )
+
+
+def invalid_values(messages: DataFrame) -> DataFrame:
+    """Messages whose value does not decode (the key is not looked at), with their bytes."""
+    return messages.where(~value_is_valid(F.col("value"))).select(
+        "topic", "partition", "offset", "key", "value", F.lit(INVALID_VALUE).alias("reason")
+    )
+
+
 def flatten_records(valid: DataFrame) -> DataFrame:
     """Scenario key, date and vector of each valid message; ``job_id`` is dropped."""
     return valid.select("sc", "date", "mtms")

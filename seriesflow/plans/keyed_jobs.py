@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.vectors import parse_vector, render_vector
-from seriesflow.operators.messages import INVALID_VALUE, decode_messages, decode_values, quarantined
+from seriesflow.operators.messages import decode_messages, decode_values, invalid_messages, invalid_values
 from seriesflow.operators.records import encode_records, render_keys, render_vectors, validate_records, valid_staged
 from seriesflow.plans.common import Run, all_valid, mtm_messages, table
 from seriesflow.plans.topic_reports import KEYED_WRITER_GROUP
@@ -39,10 +39,11 @@ def rebuild_keyed_table(spark: SparkSession, folder: str, run: Run | None = None
     run = run or Run(spark, "rebuild_keyed_mtm_table")
     keyed = _keyed(run).provision(reset=True)
     quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision(reset=True)
-    # The whole history is not cached to feed both tables: each write decodes the
-    # scan itself, which costs CPU but no executor storage proportional to the topic.
+    # The whole history is not cached to feed both tables: each write reads the scan
+    # itself (the quarantine pass only checks validity), which costs CPU but no
+    # executor storage proportional to the topic.
     # Replays cannot change the latest row per key; only the rare invalid rows are de-duplicated.
-    quarantine.write_segment(distinct_messages(quarantined(decode_messages(mtm_messages(spark, folder)))), "rebuild")
+    quarantine.write_segment(distinct_messages(invalid_messages(mtm_messages(spark, folder))), "rebuild")
     keyed.write_segment(keyed_rows_from_messages(all_valid(spark, folder)), "rebuild")
     return keyed.read()
 
@@ -135,8 +136,7 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Writes undecodable messages with their bytes and reason to the quarantine table."""
     run = Run(spark, "quarantine_bad_payloads")
     quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision()
-    decoded = decode_messages(mtm_messages(spark, folder))
-    quarantine.write_segment(distinct_messages(quarantined(decoded)), "scan")
+    quarantine.write_segment(distinct_messages(invalid_messages(mtm_messages(spark, folder))), "scan")
     return quarantine.rows()
 
 
@@ -148,9 +148,8 @@ def export_dated_mtms(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "export_dated_mtms")
     dated = dated_table(spark, run.namespace, run.warehouse).provision()
     skipped = quarantine_table(spark, run.namespace, run.warehouse, "dated_skipped").provision()
+    skipped.write_segment(distinct_messages(invalid_values(mtm_messages(spark, folder))), "export")
     values = decode_values(mtm_messages(spark, folder))
-    bad = values.where(~F.col("value_ok")).select(*POSITION, "key", "value", F.lit(INVALID_VALUE).alias("reason"))
-    skipped.write_segment(distinct_messages(bad), "export")
     # Replays are removed on (position, text) rows: the rendered text keeps -0.0 and NaN apart.
     text = values.where("value_ok").select(
         *POSITION, F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")

@@ -182,3 +182,13 @@ def test_long_vectors_in_many_blocks_decode():
     got = decode_value_array(pa.array(blobs, pa.binary())).to_pylist()
     for row, (g, vec) in enumerate(zip(got, vectors)):
         assert g["date"] == row and brute.same_doubles(g["mtms"], vec)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=40)), min_size=1, max_size=40))
+def test_validity_checks_agree_with_decoding(blobs):
+    from seriesflow.functions.avro import key_valid_array, value_valid_array
+
+    arr = pa.array(blobs, pa.binary())
+    assert key_valid_array(arr).to_pylist() == [x is not None for x in decode_key_array(arr).to_pylist()]
+    assert value_valid_array(arr).to_pylist() == [x is not None for x in decode_value_array(arr).to_pylist()]
