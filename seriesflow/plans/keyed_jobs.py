@@ -149,12 +149,11 @@ def export_dated_mtms(spark: SparkSession, folder: str) -> DataFrame:
     dated = dated_table(spark, run.namespace, run.warehouse).provision()
     skipped = quarantine_table(spark, run.namespace, run.warehouse, "dated_skipped").provision()
     skipped.write_segment(distinct_messages(invalid_values(mtm_messages(spark, folder))), "export")
-    values = decode_values(mtm_messages(spark, folder))
-    # Replays are removed on (position, text) rows: the rendered text keeps -0.0 and NaN apart.
-    text = values.where("value_ok").select(
-        *POSITION, F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")
+    # Replays are removed on the compact raw value bytes; the distinct messages are decoded after that shuffle.
+    values = decode_values(distinct_messages(mtm_messages(spark, folder).select(*POSITION, "value")))
+    rows = values.where("value_ok").select(
+        F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")
     )
-    rows = distinct_messages(text).select("date", "mtms")
     dated.write_segment(rows, "export")
     return dated.rows()
 
