@@ -1,0 +1,69 @@
+"""Removes lines that repeat within and across documents."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seriesflow.llm.texts import Tables, map_batches, words
+
+#: Shorter lines stay: they recur by chance.
+MIN_WORDS = 5
+SPANS = "array<struct<start:long,end:long>>"
+
+
+def line_spans(text: str | None, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """First and last character of each line that is long enough, and a digest of its words in lower case."""
+    start = 0
+    for line in (text or "").split("\n"):
+        found = words(line.encode("utf-8", "surrogatepass"))
+        if len(found) >= min_words:
+            yield start, start + len(line), hashlib.blake2b(b" ".join(found), digest_size=16).digest()
+        start += len(line) + 1
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the lines at ``spans`` and their line ends."""
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at:start])
+        at = end + 1
+    kept.append(text[at:])
+    out = "".join(kept)
+    return out[:-1] if at > len(text) and out.endswith("\n") else out
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Keeps the first occurrence of each line of ``min_words`` words or more, by ``doc_id`` and place, and removes the others.
+
+    Lines are equal if their words are, apart from the case of A-Z.  Returns for each row ``doc_id``, ``text`` without the
+    repeats and ``removed``, the character offsets of the removed lines in the original text.  Null texts stay null.
+    Rows without an id rank last.  Rows that repeat an id with the same text are treated alike.  Other columns are ignored.
+    """
+    tables = Tables(docs.sparkSession, "repeated-lines")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
+
+    def units(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
+        spans = [[*line_spans(t, min_words)] for t in batch.column("text").to_pylist()]
+        flat = [x for found in spans for x in found]
+        return np.repeat(np.arange(len(spans)), [len(x) for x in spans]), list(zip(*flat, strict=True)) if flat else [[]] * 3
+
+    def cleaned(batch: pa.RecordBatch) -> tuple[None, list]:
+        spans = [sorted((s["start"], s["end"]) for s in found) for found in batch.column("removed").to_pylist()]
+        texts = [without(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), spans, strict=True)]
+        return None, [texts, [[{"start": a, "end": b} for a, b in s] for s in spans]]
+
+    lines = tables.keep(map_batches(docs, ["text"], "start long, end long, digest binary", units))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("mark"), F.col("start"))
+    firsts = tables.keep(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    later = lines.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
+    removed = later.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    a, b = docs.alias("a"), removed.alias("b")
+    same = (F.col("a.mark") == F.col("b.mark")) & F.col("a.doc_id").eqNullSafe(F.col("b.doc_id"))
+    found = a.join(b, same, "left").select("a.doc_id", "a.text", F.coalesce("removed", F.array().cast(SPANS)).alias("removed"))
+    return map_batches(found, ["text", "removed"], f"text string, removed {SPANS}", cleaned)
