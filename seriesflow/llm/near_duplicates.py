@@ -21,23 +21,31 @@ MANTISSA = 10
 COLLISION = 0.72 / 4 / 2**MANTISSA
 #: Pairs are compared in full from this many percent below the wanted similarity: over four standard deviations of the estimate.
 MARGIN = 14
-#: Shingles hashed at once, so that the products stay in the processor's cache.
-AT_ONCE = 256
+#: Bits of the finer sketch of documents that share bands across components, and how many may differ: a pair with a similarity
+#: of 0.85 differs in 77 on average, with a standard deviation of 8.4.
+FINE, DIFFERENT = 1_024, 112
+#: Hashes multiplied at once, so that the products stay in the processor's cache.
+AT_ONCE = 32_768
 
 
 #: The permutations ``factor * hash + shift`` modulo 2**32.
 _RANDOM = np.random.default_rng(5)
-FACTOR = _RANDOM.integers(0, 2**31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
-SHIFT = _RANDOM.integers(0, 2**32, REGISTERS, np.uint32)
+FACTOR = _RANDOM.integers(0, 2**31, FINE, np.uint32) * np.uint32(2) + np.uint32(1)
+SHIFT = _RANDOM.integers(0, 2**32, FINE, np.uint32)
+
+
+def minima(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The least value that each of the first ``n`` permutations gives to the hashes."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(n, 2**32 - 1, np.uint32)
+    for i in range(0, len(short), AT_ONCE // n):
+        np.minimum(least, (short[i : i + AT_ONCE // n, None] * FACTOR[:n] + SHIFT[:n]).min(axis=0), out=least)
+    return least
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """Registers of a set of 64-bit hashes: for each permutation the leading zeros of its minimum and the bits after the leading one."""
-    short = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = np.full(REGISTERS, 2**32 - 1, np.uint32)
-    for i in range(0, len(short), AT_ONCE):
-        np.minimum(least, (short[i : i + AT_ONCE, None] * FACTOR + SHIFT).min(axis=0), out=least)
-    fraction, exponent = np.frexp(least.astype(np.float64))
+    fraction, exponent = np.frexp(minima(hashes, REGISTERS).astype(np.float64))
     return ((32 - exponent) << MANTISSA | ((fraction * 2 - 1) * 2**MANTISSA).clip(0).astype(np.int64)).astype(np.int16)
 
 
@@ -51,6 +59,13 @@ def _signed(batch: pa.RecordBatch) -> tuple[None, list]:
     return None, [sizes, digests, registers]
 
 
+def _fine(batch: pa.RecordBatch) -> tuple[None, list]:
+    """One bit of the minimum of each of ``FINE`` permutations; minima that differ agree in half of the cases."""
+    bits = [(minima(shingles(x), FINE) * np.uint32(0x9E3779B1)) >> np.uint32(31) for x in batch.column("text").to_pylist()]
+    packed = np.packbits(np.array(bits, np.uint8).reshape(-1, FINE), axis=1).view(np.int64)
+    return None, [pa.array(np.ascontiguousarray(column)) for column in packed.T]
+
+
 def _sets(batch: pa.RecordBatch) -> tuple[None, list]:
     return None, [[shingles(x).view(np.int64) for x in batch.column("text").to_pylist()]]
 
@@ -78,9 +93,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Texts with the same set are one class, and only its smallest id is compared further.  Classes that
     share a band of registers are candidates.  Each is first compared with the smallest id of its band, which
-    joins most of a large group at the cost of one pair for each member.  Then all pairs
-    of a band that are still in different components are compared.  The signatures estimate each pair's similarity,
-    corrected for registers that agree by chance, and the full sets decide.
+    joins most of a large group at the cost of one pair for each member.  Then the pairs
+    of a band that are still in different components are compared, if finer sketches of these documents call them close.
+    The signatures estimate each pair's similarity, corrected for registers that agree by chance, and the full sets decide.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
     Texts that are null or have no words have no shingles and no links.  Rows without an id are left as they are, with
@@ -95,7 +110,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     chosen = tables.keep(chosen.dropDuplicates(["doc_id"]))
 
     starts = F.array(*[F.lit(i) for i in range(1, REGISTERS + 1, ROWS)])
-    bands = chosen.select(F.col("doc_id").alias("id"), F.explode(F.transform(starts, lambda i: F.xxhash64(i, F.slice("registers", i, ROWS)))).alias("band"))
+    keys = chosen.select(F.col("doc_id").alias("id"), F.transform(starts, lambda i: F.xxhash64(i, F.slice("registers", i, ROWS))).alias("keys"))
+    bands = keys.select("id", F.explode("keys").alias("band"))
     heads = bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     bands = tables.keep(bands.join(tables.keep(heads), "band"))
     first = _links(tables, docs, chosen, bands.where("id != head").select(F.col("head").alias("u"), F.col("id").alias("v")).distinct(), percent)
@@ -104,9 +120,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = bands.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     placed = tables.keep(placed.join(tables.keep(mixed), "band", "left_semi"))
+    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    fine = map_batches(texts, ["text"], ", ".join(f"fine{i} long" for i in range(FINE // 64)), _fine).withColumnRenamed("doc_id", "id")
+    placed = tables.keep(placed.join(tables.keep(fine.join(keys, "id")), "id"))
     a, b = placed.alias("a"), placed.alias("b")
-    apart = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")))
-    apart = apart.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct()
+    differ = sum((F.bit_count(F.col(f"a.fine{i}").bitwiseXOR(F.col(f"b.fine{i}"))) for i in range(FINE // 64)), F.lit(0))
+    # Each pair is taken in the least of the bands that it shares.
+    once = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.band")
+    apart = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differ <= DIFFERENT) & once)
+    apart = apart.select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
     second = _links(tables, docs, chosen, apart.join(first, ["u", "v"], "left_anti"), percent)
     joined = components(tables, joined.select(F.col("id").alias("u"), F.col("component").alias("v")).union(second))
 
