@@ -108,8 +108,10 @@ class Passages:
         width = self.edits[item] + 1
         # Diagonals start at 0 for a passage that would end where the data begin.
         half = (np.repeat(at, times) - self.offset[each] + self.lengths[item]) // width
-        size = len(data) + int(self.lengths.max()) + 2
-        keys, n = np.unique(item * size + half, return_counts=True)
+        size, longest = len(data) + int(self.lengths.max()) + 2, int(self.lengths.max())
+        # A q-gram of the passage counts once in a half, however often the text repeats it there.
+        hits = np.sort((item * size + half) * longest + self.offset[each])
+        keys, n = np.unique(hits[np.diff(hits, prepend=-1) != 0] // longest, return_counts=True)
         if not len(keys):
             return np.zeros((0, 2), np.int64)
         # A band whose first half has no q-gram is covered by the one that begins with its second half.
