@@ -25,8 +25,8 @@ MARGINS = ("source", "language", "topic")
 def topic(text: Column) -> Column:
     """A coarse topic from what a text holds: tables, contact details, legal notices or prose."""
     return (
-        F.when(text.contains(" | "), "tables").when(text.rlike(r"[A-Za-z0-9]@[A-Za-z0-9]"), "contacts")
-        .when(text.rlike("(?i)licensed? |rights reserved|copyright"), "legal").otherwise("prose")
+        F.when(text.contains(" | "), "tables").when(text.contains("@"), "contacts")
+        .when(text.contains("icensed under") | text.contains("ights reserved") | text.contains("opyright"), "legal").otherwise("prose")
     )
 
 
@@ -63,7 +63,7 @@ def inclusion(tokens: np.ndarray, weights: np.ndarray, share: float) -> np.ndarr
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, share: float = SHARE, seed: int = SEED) -> DataFrame:
     """Draws documents so that the sampled tokens have the target shares of sources, languages and topics.
 
-    Adds to ``docs``: ``tokens`` (words), ``mix_source``, ``mix_language`` and ``mix_topic`` (the groups), ``weight``,
+    Adds to ``docs``: ``tokens`` (estimated as one for each four bytes), ``mix_source``, ``mix_language`` and ``mix_topic`` (the groups), ``weight``,
     ``probability`` and ``selected``.  ``targets`` maps ``source``, ``language`` or ``topic`` to shares by value; missing values share
     nothing, and missing margins aim for their own shares to the power ``EVENNESS``.  Null values form a group.  A document is
     drawn by a hash of its id and ``seed``, so a repeated run draws the same.  Empty and null texts have no tokens but are drawn too.
@@ -71,8 +71,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     """
     tables = Tables(docs.sparkSession, "mixing")
     text = F.coalesce("text", F.lit(""))
-    plain = F.trim(F.translate(text, "\t\n\u000b\f\r", "     "))
-    size = F.when(plain == "", 0).otherwise(F.size(F.split(plain, " +"))).cast("long")
+    size = F.ceil(F.octet_length(text) / 4).cast("long")
     named = {"tokens": size, "mix_source": F.coalesce("source", F.lit(NONE)), "mix_language": F.coalesce("lang", F.lit(NONE)), "mix_topic": topic(text)}
     docs = docs.drop("weight", "probability", "selected").withColumns(named)
     columns = [f"mix_{m}" for m in MARGINS]
