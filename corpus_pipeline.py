@@ -23,7 +23,7 @@ def _chosen(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps texts written in a language that can be told, learned from the labelled documents themselves."""
-    found = identify_languages(docs, fit_languages(docs.select("text", "lang")))
+    found = identify_languages(docs, fit_languages(docs.select("doc_id", "text", "lang")))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 

@@ -26,7 +26,7 @@ def _block_names(tables: Tables, blocks: DataFrame) -> DataFrame:
     """
     names = tables.keep(_numbered(blocks.select("mark", "block").distinct(), ["mark", "block"]).select("mark", "name"))
     marks = tables.keep(names.groupBy("mark").agg(F.min("name").alias("name"), F.count("*").alias("n")))
-    shared = marks.where("n > 1").select("mark")
+    shared = tables.keep(marks.where("n > 1").select("mark"))
     alone = blocks.drop("block").join(marks.where("n = 1").drop("n"), "mark").drop("mark")
     twins = blocks.join(shared, "mark", "left_semi")
     told = _numbered(twins.select("mark", "block").distinct(), ["mark", "block"]).withColumn("name", -1 - F.col("name"))

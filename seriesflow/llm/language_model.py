@@ -20,8 +20,9 @@ END = b" "
 #: Words that the network predicts one by one, and classes that stand for all others, told by their first letters.
 OWN, CLASSES, LETTERS = 768, 256, 3
 SYMBOLS = OWN + CLASSES
-#: Words whose counts every task holds; the counts of rarer ones are joined.
-FREQUENT = 65_536
+#: Every task holds the counts of words that make up at least one in so many tokens, which can't be more words than that.
+#: The counts of rarer ones are joined.
+FREQUENT = 1_000_000
 #: Size of the word vectors, training steps, noise samples for each token, and the weights of the two context places.
 SIZE, STEPS, NOISE, PLACES = 24, 200, 8, (0.6, 0.4)
 #: Distinct words that a task counts before it hands them on, and tokens whose transitions it counts at once.
@@ -121,14 +122,14 @@ def fit_language_model(tables: Tables, texts: DataFrame) -> LanguageModel:
     sums by class, and the counts of transitions between symbols.
     """
     counts = tables.keep(texts.mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = counts.where(F.col("n") * FREQUENT >= tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
     vocabulary = Vocabulary([bytes(w) for w in top["word"]], top["n"].to_numpy())
     own = counts.sparkSession.createDataFrame([(w,) for w in list(vocabulary)[:OWN]], "word binary")
     kind = F.crc32(F.substring("word", 1, LETTERS)) % CLASSES
     rest = counts.join(F.broadcast(own), "word", "left_anti").groupBy(kind.cast("int").alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     sizes = np.ones(CLASSES)
     sizes[rest["kind"]] += rest["n"] + rest["v"]
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = int(vocabulary.symbols[vocabulary[END]])
 
     def transitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.texts import map_batches
+from seriesflow.llm.texts import drawn, map_batches
 
 #: Bytes in a window, widths of the filters and filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
@@ -99,15 +99,16 @@ def train(texts: list[bytes], labels: list[str]) -> ByteNetwork:
 
 
 def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
-    """Trains on one window from each of at most ``SAMPLE`` rows of ``labelled`` (``text``, ``lang``), taken in the order of a hash.
+    """Trains on one window from each of about ``SAMPLE`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if there are fewer.
 
-    The window starts at a hashed place of the whole text.  Rows without a language or a letter don't count.
-    Returns None if no row is left.
+    A hash of id and text draws the rows and the place where the window starts in the whole text.  Rows without a
+    language or a letter don't count.  Returns None if no row is left.
     """
     body = F.col("text").cast("binary")
-    rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", body.alias("body"), F.xxhash64("text").alias("h"))
+    rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", body.alias("body"), F.xxhash64("doc_id", "text").alias("h"))
     start = F.expr(f"cast(pmod(h, greatest(length(body) - {WINDOW}, 0) + 1) as int) + 1")
-    taken = rows.select("h", "lang", F.substring("body", start, F.lit(WINDOW)).alias("part")).orderBy("h", "lang").limit(SAMPLE).toPandas()
+    taken = rows.select("h", "lang", F.substring("body", start, F.lit(WINDOW)).alias("part"))
+    taken = taken.where(drawn(F.col("h"), SAMPLE, rows.count())).toPandas().sort_values(["h", "lang"])
     return train([bytes(x) for x in taken["part"]], list(taken["lang"])) if len(taken) else None
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.texts import map_batches
+from seriesflow.llm.texts import drawn, map_batches
 
 #: Bytes in a passage, and sizes of its encoding and of the attention's inner layer.
 PASSAGE, HIDDEN, INNER = 512, 32, 16
@@ -102,13 +102,13 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> PassageAttention | None:
-    """Trains on at most ``SAMPLE`` labelled documents, taken in the order of a hash, and ``BAG`` passages spread over each.
+    """Trains on about ``SAMPLE`` labelled documents, drawn by a hash of their ids, and ``BAG`` passages spread over each.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).  Null labels don't count; of labels repeated for an id the largest counts.
     Returns None without labelled documents.
     """
     chosen = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    chosen = chosen.where(drawn(F.xxhash64("doc_id"), SAMPLE, chosen.count()))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("body")).join(F.broadcast(chosen), "doc_id").select("label", F.xxhash64("body").alias("h"), "body")
     taken = texts.mapInPandas(_bags, "label int, h long, bag array<binary>").toPandas().sort_values(["h", "label"], ignore_index=True)
     if not len(taken):

@@ -36,7 +36,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside the held-out fold."""
     docs = read_table(spark, folder, "documents")
     held_out = remainder(F.col("doc_id"), FOLDS) == 0
-    network = fit_languages(docs.where(~held_out).select("text", "lang"))
+    network = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
 
 
