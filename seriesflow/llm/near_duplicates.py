@@ -59,31 +59,25 @@ def _signed(batch: pa.RecordBatch) -> tuple[None, list]:
     return None, [sizes, digests, registers]
 
 
-def _fine(batch: pa.RecordBatch) -> tuple[None, list]:
-    """One bit of the minimum of each of ``FINE`` permutations; minima that differ agree in half of the cases."""
-    bits = [(minima(shingles(x), FINE) * np.uint32(0x9E3779B1)) >> np.uint32(31) for x in batch.column("text").to_pylist()]
-    packed = np.packbits(np.array(bits, np.uint8).reshape(-1, FINE), axis=1).view(np.int64)
-    return None, [pa.array(np.ascontiguousarray(column)) for column in packed.T]
-
-
 def _sets(batch: pa.RecordBatch) -> tuple[None, list]:
-    return None, [[shingles(x).view(np.int64) for x in batch.column("text").to_pylist()]]
+    """Full shingle sets, and one bit of the minimum of each of ``FINE`` permutations; minima that differ agree in half of the cases."""
+    found = [shingles(x) for x in batch.column("text").to_pylist()]
+    bits = [(minima(x, FINE) * np.uint32(0x9E3779B1)) >> np.uint32(31) for x in found]
+    packed = np.packbits(np.array(bits, np.uint8).reshape(-1, FINE), axis=1).view(np.int64)
+    return None, [[x.view(np.int64) for x in found], *(pa.array(np.ascontiguousarray(column)) for column in packed.T)]
 
 
-def _links(tables: Tables, docs: DataFrame, signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(tables: Tables, sets: DataFrame, signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u``, ``v`` whose full shingle sets reach the similarity; the signatures' estimate goes first."""
     left = signed.select(F.col("doc_id").alias("u"), F.col("registers").alias("a"), F.col("n_shingles").alias("na"))
     right = signed.select(F.col("doc_id").alias("v"), F.col("registers").alias("b"), F.col("n_shingles").alias("nb"))
     equal = F.aggregate(F.zip_with("a", "b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
     estimate = (equal / REGISTERS - COLLISION) / (1 - COLLISION)
     sizes = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    close = tables.keep(pairs.join(left, "u").join(right, "v").where(sizes & (estimate * 100 >= percent - MARGIN)).select("u", "v"))
-    wanted = close.select(F.col("u").alias("doc_id")).union(close.select(F.col("v").alias("doc_id"))).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = tables.keep(map_batches(texts, ["text"], "shingles array<long>", _sets))
-    both = close.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u").join(
-        sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v"
-    )
+    close = tables.keep(pairs.join(left.hint("merge"), "u").join(right.hint("merge"), "v").where(sizes & (estimate * 100 >= percent - MARGIN)).select("u", "v"))
+    left = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")).hint("merge")
+    right = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")).hint("merge")
+    both = close.join(left, "u").join(right, "v")
     common = F.size(F.array_intersect("a", "b"))
     return tables.keep(both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v"))
 
@@ -114,22 +108,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     bands = keys.select("id", F.explode("keys").alias("band"))
     heads = bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     bands = tables.keep(bands.join(tables.keep(heads), "band"))
-    first = _links(tables, docs, chosen, bands.where("id != head").select(F.col("head").alias("u"), F.col("id").alias("v")).distinct(), percent)
+    # Ids and pairs grow with the corpus, so these joins never broadcast them.
+    shared = bands.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    texts = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    schema = "shingles array<long>, " + ", ".join(f"fine{i} long" for i in range(FINE // 64))
+    sets = tables.keep(map_batches(texts, ["text"], schema, _sets).withColumnRenamed("doc_id", "id"))
+    first = _links(tables, sets, chosen, bands.where("id != head").select(F.col("head").alias("u"), F.col("id").alias("v")).distinct(), percent)
     joined = components(tables, first)
 
     placed = bands.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     placed = tables.keep(placed.join(tables.keep(mixed), "band", "left_semi"))
-    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    fine = map_batches(texts, ["text"], ", ".join(f"fine{i} long" for i in range(FINE // 64)), _fine).withColumnRenamed("doc_id", "id")
-    placed = tables.keep(placed.join(tables.keep(fine.join(keys, "id")), "id"))
+    placed = tables.keep(placed.join(sets.drop("shingles").hint("merge"), "id").join(keys.hint("merge"), "id"))
     a, b = placed.alias("a"), placed.alias("b")
     differ = sum((F.bit_count(F.col(f"a.fine{i}").bitwiseXOR(F.col(f"b.fine{i}"))) for i in range(FINE // 64)), F.lit(0))
     # Each pair is taken in the least of the bands that it shares.
     once = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.band")
     apart = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differ <= DIFFERENT) & once)
     apart = apart.select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
-    second = _links(tables, docs, chosen, apart.join(first, ["u", "v"], "left_anti"), percent)
+    second = _links(tables, sets, chosen, apart.join(first, ["u", "v"], "left_anti"), percent)
     joined = components(tables, joined.select(F.col("id").alias("u"), F.col("component").alias("v")).union(second))
 
     classes = classes.join(joined, classes["first"] == joined.id, "left").select("digest", F.coalesce("component", "first").alias("component"))
