@@ -6,8 +6,8 @@ Lines carry ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss``.  Two readers:
   one or more digits, anything after the seconds (fraction, zone) is ignored
   and the wall time kept, and out-of-range fields roll over into the next
   unit (Feb 30 is Mar 2, month 13 is January of the next year, hour 25 is
-  1 am the next day).  The rollover is computed by adding the fields as
-  months, days and seconds to 1 January of the year.
+  1 am the next day).  The rollover is computed by adding days and
+  seconds to the first of the month; only results outside Spark's range are null.
 * strict: exactly the two layouts with two-digit fields and a real date.
 
 Both return TIMESTAMP_NTZ at whole-second precision and null for text that
@@ -20,16 +20,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LENIENT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)[ T]([0-9]+):([0-9]+):([0-9]+)"
-STRICT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+STRICT_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
-# Field values above this overflow the calendar arithmetic; such text is rejected.
-_MAX_FIELD_VALUE = 999_999_999
-# Day, hour, minute and second fields may roll over by at most this many seconds (10,000 years).
-_MAX_SHIFT_SECONDS = 10_000 * 366 * 86_400
+# No field above this value can give a timestamp in Spark's range, even in seconds.
+_MAX_FIELD_VALUE = 10**13
+# Likewise for the year after rollover, and for the days added to it.
+_MAX_YEAR, _MAX_DAYS = 300_000, 200_000_000
 
 
 def _field(text: Column, pattern: str, i: int) -> Column:
-    """The i-th digit field as a number; leading zeros are allowed, values past the bound are null."""
+    """The i-th digit field as a number; leading zeros are allowed, values that no timestamp can have are null."""
     value = F.regexp_extract(text, pattern, i).try_cast("bigint")
     return F.when(value <= _MAX_FIELD_VALUE, value)
 
@@ -38,16 +38,18 @@ def lenient_timestamp(text: Column, trim_chars: str = " ") -> Column:
     """Lenient reading of timestamp text after trimming ``trim_chars`` from both ends."""
     t = F.btrim(text, F.lit(trim_chars))
     year, month, day, hour, minute, second = (_field(t, LENIENT_PATTERN, i) for i in range(1, 7))
-    jan_first = F.try_make_timestamp_ntz(
-        year.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    months = year * 12 + month - 1
+    whole_year = F.floor(months / 12)
+    first = F.try_make_timestamp_ntz(
+        F.when(whole_year <= _MAX_YEAR, whole_year).cast("int"), (F.pmod(months, F.lit(12)) + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    months = F.make_ym_interval(F.lit(0), (month - 1).cast("int"))
     seconds = (day - 1) * 86400 + hour * 3600 + minute * 60 + second
-    seconds = F.when(F.abs(seconds) <= _MAX_SHIFT_SECONDS, seconds)
-    shifted = F.try_add(
-        F.try_add(jan_first, months),
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")),
-    )
+    rest = F.pmod(seconds, F.lit(86400))
+    days = F.floor((seconds - rest) / 86400)
+    days = F.when(days <= _MAX_DAYS, days).cast("int")
+    # One interval can't hold as many days as the range of timestamps, so they are added in two halves.
+    half = F.floor(days / 2).cast("int")
+    shifted = F.try_add(F.try_add(first, F.make_dt_interval(half)), F.make_dt_interval(days - half, F.lit(0), F.lit(0), rest.cast("decimal(18,6)")))
     matched = t.rlike(LENIENT_PATTERN)
     return F.when(matched, shifted).cast("timestamp_ntz")
 

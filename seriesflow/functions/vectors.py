@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A token the parser accepts: a signed decimal with an optional exponent, or a
 # non-finite value as the JVM prints it.
-NUMBER_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?Infinity$|^NaN$"
+NUMBER_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?Infinity\z|^NaN\z"
 
 
 def render_vector(mtms: Column) -> Column:

@@ -182,11 +182,12 @@ def approx_distinct_per_topic(records: DataFrame, lg_k: int = 14) -> DataFrame:
 
     With ``lg_k = 14`` the relative standard error is under 1%, and small
     counts are kept exactly in the sketch's list mode.  Replays do not change
-    a distinct count, so no de-duplication is needed.
+    a distinct count, so no de-duplication is needed.  Job ids are sketched by their hash, as
+    sketches leave out empty strings; a null id is no job.
     """
     return records.groupBy("topic").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("sc", lg_k)).alias("n_sc"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).alias("n_jobs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("job_id").isNotNull(), F.xxhash64("job_id")), lg_k)).alias("n_jobs"),
     )
 
 

@@ -16,10 +16,9 @@ from seriesflow.functions.timestamps import lenient_timestamp
 DEFAULT_START = dt.datetime(2015, 5, 1, 0, 0, 0)
 # Event time = start + (seq + 10) minutes.
 MINUTES_AFTER_SEQ = 10
-LINE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Characters trimmed from both ends of each field of an ingested line.
 FIELD_TRIM = " \t\r\n"
-USER_PATTERN = r"^user_id:-?[0-9]+$"
+USER_PATTERN = r"^user_id:-?[0-9]+\z"
 
 NOT_UTF8 = "not utf-8"
 FIELD_COUNT = "field count"
@@ -29,17 +28,20 @@ BAD_TIMESTAMP = "bad timestamp"
 
 def event_time(seq: Column, start: dt.datetime = DEFAULT_START) -> Column:
     """``start`` plus ``seq + 10`` minutes, zone-free."""
-    minutes = F.make_dt_interval(F.lit(0), F.lit(0), (seq + MINUTES_AFTER_SEQ).cast("int"))
+    seconds = (seq.cast("bigint") + MINUTES_AFTER_SEQ) * 60
+    minutes = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
     # Built from text, so the start does not depend on any time zone.
     start_ntz = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return start_ntz + minutes
 
 
 def format_line(user_id: Column, ts: Column, event: Column) -> Column:
-    """The text line of an event; null when any part is null.  Sub-seconds are dropped."""
-    return F.concat(
-        F.lit("user_id:"), user_id.cast("string"), F.lit(";"), F.date_format(ts, LINE_TIME_FORMAT), F.lit(";"), event
-    )
+    """The text line of an event; null when any part is null.  Sub-seconds are dropped.
+
+    ``ts`` has no zone; as text it stays as it is, whatever the session's time zone.
+    """
+    time = F.substring_index(ts.cast("timestamp_ntz").cast("string"), ".", 1)
+    return F.concat(F.lit("user_id:"), user_id.cast("string"), F.lit(";"), time, F.lit(";"), event)
 
 
 def assign_event_times(events: DataFrame, start: dt.datetime = DEFAULT_START) -> DataFrame:
@@ -81,7 +83,7 @@ def parse_event_lines(messages: DataFrame) -> DataFrame:
     text = line_text(F.col("value"))
     parts = F.split(text, ";", -1)
     user_field = F.btrim(F.get(parts, 0), F.lit(FIELD_TRIM))
-    user_id = F.when(user_field.rlike(USER_PATTERN), F.substring(user_field, 9, 64).try_cast("bigint"))
+    user_id = F.when(user_field.rlike(USER_PATTERN), F.substr(user_field, F.lit(9)).try_cast("bigint"))
     ts = lenient_timestamp(F.get(parts, 1), FIELD_TRIM)
     event = F.btrim(F.get(parts, 2), F.lit(FIELD_TRIM))
     parsed = messages.withColumns({"_parts": parts, "user_id": user_id, "ts": ts, "event": event})

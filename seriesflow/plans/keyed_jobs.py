@@ -8,6 +8,10 @@ rank below any message.
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from seriesflow.plans.common import Run, all_valid, mtm_messages, table
 from seriesflow.plans.topic_reports import KEYED_WRITER_GROUP
 from seriesflow.sinks.tables import (
     KeyedTable,
+    SegmentedTable,
     dated_table,
     keyed_rows_from_messages,
     keyed_rows_from_staged,
@@ -25,6 +30,8 @@ from seriesflow.sinks.tables import (
 )
 from seriesflow.sources.topics import ENVELOPE, OFFSETS_SCHEMA, POSITION, distinct_messages, from_committed_offsets
 
+STAGED_DDL = "record_id BIGINT, job_id STRING, sc BIGINT, date INT, mtms ARRAY<DOUBLE>, staged_at TIMESTAMP_NTZ"
+
 
 def _keyed(run: Run) -> KeyedTable:
     return KeyedTable(run.spark, run.namespace, run.warehouse)
@@ -61,22 +68,32 @@ def merge_topic_into_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.read()
 
 
-def resume_keyed_writer(spark: SparkSession, folder: str, group_id: str = KEYED_WRITER_GROUP) -> DataFrame:
+def resume_keyed_writer(
+    spark: SparkSession, folder: str, group_id: str = KEYED_WRITER_GROUP, run: Run | None = None
+) -> DataFrame:
     """Merges only the messages the group has not read yet, then commits its new offsets.
 
     The group's new position (every partition it had committed, moved past
     what was read) is appended to the run's offset store only after the table
-    write succeeded, so a failure re-reads rather than skips messages.
+    write succeeded, so a failure re-reads rather than skips messages.  Called
+    again with the same ``run``, the job starts from that store and adds to the same table.
     """
-    run = Run(spark, "resume_keyed_writer")
-    offsets = table(spark, folder, "consumer_offsets")
+    run = run or Run(spark, "resume_keyed_writer")
+    store = run.path("consumer_offsets")
+    offsets = table(spark, folder, "consumer_offsets").select("group_id", "topic", "partition", "committed_offset")
+    with contextlib.suppress(AnalysisException):  # the first run finds no store
+        offsets = offsets.unionByName(committed_offsets(spark, store).select(*offsets.columns))
     unread = from_committed_offsets(mtm_messages(spark, folder), offsets, group_id)
+    # The end is fixed before the write, so messages that arrive meanwhile are left to the next run.
+    ends = run.path(f"read_to-{uuid.uuid4().hex[:8]}")
+    unread.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).write.parquet(ends)
+    read_to = spark.read.parquet(ends)
+    unread = unread.join(read_to, ["topic", "partition"]).where(F.col("offset") < F.col("committed_offset")).drop("committed_offset")
     decoded = decode_messages(unread)
     keyed = _keyed(run).provision()
     keyed.import_rows(table(spark, folder, "mtm_latest"))
-    keyed.write_segment(keyed_rows_from_messages(decoded.where(F.col("error").isNull())), f"resume-{group_id}")
+    keyed.write_segment(keyed_rows_from_messages(decoded.where(F.col("error").isNull())), f"resume-{group_id}-{uuid.uuid4().hex[:8]}")
     # The group's new position: one past the last message read, and the old commit where nothing was read.
-    read_to = unread.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     before = offsets.where(F.col("group_id") == group_id).select("topic", "partition", "committed_offset")
     position = before.unionByName(read_to).groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
     position.select(
@@ -85,7 +102,7 @@ def resume_keyed_writer(spark: SparkSession, folder: str, group_id: str = KEYED_
         "partition",
         "committed_offset",
         F.current_timestamp().alias("committed_at"),
-    ).write.mode("append").parquet(run.path("consumer_offsets"))
+    ).write.mode("append").parquet(store)
     return keyed.read()
 
 
@@ -140,21 +157,23 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.rows()
 
 
-def export_dated_mtms(spark: SparkSession, folder: str) -> DataFrame:
+def export_dated_mtms(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
     """Appends every valid value as (date text, rendered vector) to the dated table.
 
-    Only values are decoded; invalid ones are set aside with a reason.
+    Only values are decoded; invalid ones are set aside with a reason.  Called
+    again with the same ``run``, the job adds to the rows of the earlier export.
     """
-    run = Run(spark, "export_dated_mtms")
+    run = run or Run(spark, "export_dated_mtms")
+    segment = f"export-{uuid.uuid4().hex[:8]}"
     dated = dated_table(spark, run.namespace, run.warehouse).provision()
     skipped = quarantine_table(spark, run.namespace, run.warehouse, "dated_skipped").provision()
-    skipped.write_segment(distinct_messages(invalid_values(mtm_messages(spark, folder))), "export")
+    skipped.write_segment(distinct_messages(invalid_values(mtm_messages(spark, folder))), segment)
     # Replays are removed on the compact raw value bytes; the distinct messages are decoded after that shuffle.
     values = decode_values(distinct_messages(mtm_messages(spark, folder).select(*POSITION, "value")))
     rows = values.where("value_ok").select(
         F.col("date").cast("string").alias("date"), render_vector(F.col("mtms")).alias("mtms")
     )
-    dated.write_segment(rows, "export")
+    dated.write_segment(rows, segment)
     return dated.rows()
 
 
@@ -169,9 +188,18 @@ def compact_topic_replays(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- staged records
 
 
-def validate_staged_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The first violated required-field rule of each staged record (null when valid)."""
-    return validate_records(table(spark, folder, "mtm_records")).select("record_id", "reason")
+def validate_staged_records(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
+    """The first violated required-field rule of each staged record (null when valid).
+
+    Valid records and rejects, these with their reason, are written to tables of their own.
+    """
+    run = run or Run(spark, "validate_records")
+    checked = validate_records(table(spark, folder, "mtm_records"))
+    valid = SegmentedTable(spark, run.namespace, "valid_records", STAGED_DDL, run.warehouse).provision()
+    valid.write_segment(checked.where(F.col("reason").isNull()), "validate")
+    rejects = SegmentedTable(spark, run.namespace, "record_rejects", f"{STAGED_DDL}, reason string", run.warehouse).provision()
+    rejects.write_segment(checked.where(F.col("reason").isNotNull()), "validate")
+    return checked.select("record_id", "reason")
 
 
 def encode_staged_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from seriesflow.functions.timestamps import lenient_timestamp, strict_timestamp
 from seriesflow.operators import diagnostics, series
 from seriesflow.operators.events import parse_event_lines, timestamp_field
-from seriesflow.operators.messages import decode_messages, decode_values, flatten_records
+from seriesflow.operators.messages import decode_messages, decode_values, flatten_records, invalid_messages
 from seriesflow.plans.common import (
+    Run,
     all_valid,
     distinct_valid,
     line_messages,
     mtm_messages,
     table,
 )
+from seriesflow.sinks.tables import quarantine_table
 from seriesflow.sources.topics import (
     ENVELOPE,
     POSITION,
     distinct_messages,
     from_committed_offsets,
+    start_positions,
     subscribe,
 )
 
@@ -54,11 +57,23 @@ def topic_scan_from_offsets(spark: SparkSession, folder: str, group_id: str = KE
     return distinct_messages(unread).select(*ENVELOPE)
 
 
+def group_start_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's start position in every partition of the topics it reads, so a restarted stream misses none."""
+    seen = mtm_messages(spark, folder).select("topic", "partition").union(line_messages(spark, folder).select("topic", "partition"))
+    return start_positions(table(spark, folder, "consumer_offsets"), seen)
+
+
 # ---------------------------------------------------------------- decoding
 
 
-def decode_all_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered row with its decoded fields, or null fields and a reason."""
+def decode_all_messages(spark: SparkSession, folder: str, run: Run | None = None) -> DataFrame:
+    """Every delivered row with its decoded fields, or null fields and a reason.
+
+    Invalid messages are also written to a quarantine table, with their bytes and reason.
+    """
+    run = run or Run(spark, "decode_messages")
+    quarantine = quarantine_table(spark, run.namespace, run.warehouse).provision()
+    quarantine.write_segment(distinct_messages(invalid_messages(mtm_messages(spark, folder))), "decode")
     decoded = decode_messages(mtm_messages(spark, folder))
     return decoded.select(*POSITION, "job_id", "sc", "date", "mtms", "error")
 
@@ -262,6 +277,16 @@ fields AS (SELECT *, string_split(line, ';') AS parts FROM lines)
 """
 
 
+GROUP_START_POSITIONS_SQL = """
+WITH known AS (SELECT topic, "partition" FROM consumer_offsets UNION SELECT topic, "partition" FROM mtm_topic
+               UNION SELECT topic, "partition" FROM line_topic),
+reads AS (SELECT DISTINCT group_id, topic FROM consumer_offsets)
+SELECT r.group_id, r.topic, k."partition", coalesce(max(c.committed_offset), -1) AS start_offset
+FROM reads r JOIN known k ON k.topic = r.topic
+LEFT JOIN consumer_offsets c ON c.group_id = r.group_id AND c.topic = r.topic AND c."partition" = k."partition"
+GROUP BY ALL
+"""
+
 NORMALIZE_TIMESTAMPS_STRICT_SQL = LINES_CTE_SQL + """
 SELECT topic, "partition", "offset", ts_text,
        CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -269,11 +294,9 @@ SELECT topic, "partition", "offset", ts_text,
 FROM (SELECT *, CASE WHEN len(parts) >= 3 THEN parts[2] END AS ts_text FROM fields)
 """
 
-# The lenient reading of column ``t``: each field's value (at most 999,999,999), added to 1 January.
+# The lenient reading of column ``t``: each field's value, added to 1 January.
 LENIENT_TS_SQL = """
-CASE WHEN p.y <> '' AND greatest(TRY_CAST(p.y AS BIGINT), TRY_CAST(p.mo AS BIGINT), TRY_CAST(p.d AS BIGINT),
-                                 TRY_CAST(p.h AS BIGINT), TRY_CAST(p.mi AS BIGINT), TRY_CAST(p.s AS BIGINT)) <= 999999999
-  AND TRY_CAST(p.y AS BIGINT) IS NOT NULL AND TRY_CAST(p.mo AS BIGINT) IS NOT NULL AND TRY_CAST(p.d AS BIGINT) IS NOT NULL
+CASE WHEN p.y <> '' AND TRY_CAST(p.y AS BIGINT) IS NOT NULL AND TRY_CAST(p.mo AS BIGINT) IS NOT NULL AND TRY_CAST(p.d AS BIGINT) IS NOT NULL
   AND TRY_CAST(p.h AS BIGINT) IS NOT NULL AND TRY_CAST(p.mi AS BIGINT) IS NOT NULL AND TRY_CAST(p.s AS BIGINT) IS NOT NULL THEN
   TRY(CAST(make_timestamp(TRY_CAST(p.y AS BIGINT), 1, 1, 0, 0, 0)
            + to_months(TRY_CAST(p.mo AS INTEGER) - 1)

@@ -43,6 +43,12 @@ def _end_offsets(spark: SparkSession, path: str) -> DataFrame | None:
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
 
 
+def in_send_order(rows: DataFrame, topic: str, order: Sequence[str], partition_by: str = "key") -> DataFrame:
+    """``key``, ``value`` and ``topic`` of ``rows`` as a Kafka writer sends them: equal keys in one task, in send order."""
+    ordered = rows.repartition(F.col(partition_by)).sortWithinPartitions(*order)
+    return ordered.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"))
+
+
 def publish(
     rows: DataFrame,
     topic: str,
@@ -60,11 +66,13 @@ def publish(
     spark = rows.sparkSession
     value = F.col("value").cast("binary")
     if sink.kafka:
-        out = rows.select(F.col("key").cast("binary").alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
+        out = in_send_order(rows, topic, order, partition_by)
         # Every replica acknowledges, a send is retried three times, and one that still fails fails the job.
         producer = {"kafka.acks": "all", "kafka.retries": "3", "kafka.request.timeout.ms": "30000", **sink.kafka}
         out.write.format("kafka").options(**producer).save()
-        return out
+        # The broker assigns the other columns; a caller that needs them reads the topic.
+        unknown = {f.name: F.lit(None).cast(f.dataType) for f in ENVELOPE_SCHEMA.fields if f.name not in out.columns}
+        return out.withColumns(unknown).select(*ENVELOPE)
     keyed = rows.withColumn("partition", F.pmod(F.xxhash64(F.col(partition_by)), F.lit(sink.partitions)).cast("int"))
     # The last order column is an integer unique in send order, so chunks are cut arithmetically.
     placed = positions_within_groups(keyed, ["partition"], list(order), "_pos", integer_tail=True)

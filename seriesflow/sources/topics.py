@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -52,7 +52,7 @@ OFFSETS_SCHEMA = "group_id string, topic string, partition int, committed_offset
 class TopicSource:
     """Where a topic's messages come from.
 
-    ``path`` is a folder holding a Parquet dump (``glob`` picks its files);
+    ``path`` is a folder holding a Parquet dump (``glob`` picks its files or the folder of its part files);
     ``kafka`` holds ``kafka.*`` options for a broker.  ``topics`` narrows the
     subscription; ``None`` keeps every topic of the dump.
     """
@@ -63,7 +63,8 @@ class TopicSource:
     kafka: Mapping[str, str] = field(default_factory=dict)
     # Cap a micro-batch (files of a dump, or offsets of a Kafka topic) so a stream started on
     # a large backlog works through it in bounded batches rather than one batch holding everything.
-    max_files_per_trigger: int | None = 1_000
+    max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = 16 << 30
     max_offsets_per_trigger: int | None = 50_000_000
 
     @property
@@ -72,7 +73,7 @@ class TopicSource:
 
 
 def dump_source(folder: str, name: str, topics: Iterable[str] | None = None, **kw) -> TopicSource:
-    """Source for the Parquet dump ``<folder>/<name>.parquet``."""
+    """Source for the Parquet dump ``<folder>/<name>.parquet``, a file or a folder of part files."""
     return TopicSource(path=folder, glob=f"{name}.parquet", topics=tuple(topics) if topics else None, **kw)
 
 
@@ -83,10 +84,17 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("subscribe", ",".join(source.topics or ()))
         reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
         return reader.load().select(*ENVELOPE)
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
-    return subscribe(reader.parquet(source.path), source.topics)
+    path = f"{source.path.rstrip('/')}/{source.glob}" if source.glob else source.path
+    return subscribe(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), source.topics)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which may hold wildcards, names folders rather than files; an error if it names nothing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    if not found:
+        raise FileNotFoundError(path)
+    return found[0].isDirectory()
 
 
 def stream_topic(spark: SparkSession, source: TopicSource, starting: str = "earliest") -> DataFrame:
@@ -98,12 +106,16 @@ def stream_topic(spark: SparkSession, source: TopicSource, starting: str = "earl
         if source.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", source.max_offsets_per_trigger)
         return reader.load().select(*ENVELOPE)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if source.glob:
+    reader, path = spark.readStream.schema(ENVELOPE_SCHEMA), source.path
+    if source.glob and _is_folder(spark, inside := f"{path.rstrip('/')}/{source.glob}"):
+        path = inside
+    elif source.glob:  # a stream can't name a single file, only filter its folder
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return subscribe(reader.parquet(source.path), source.topics)
+    elif source.max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", source.max_bytes_per_trigger)
+    return subscribe(reader.parquet(path), source.topics)
 
 
 def subscribe(messages: DataFrame, topics: Iterable[str] | None) -> DataFrame:
@@ -152,59 +164,49 @@ def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_COMMITS) -> DataF
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-# Commits turned into a scan predicate at most; beyond it the commits are joined instead.
-MAX_PUSHED_COMMITS = 1_000
-
-
-def _any_of(conditions: list[Column]) -> Column:
-    """OR of ``conditions`` as a balanced tree, so a long list stays shallow."""
-    while len(conditions) > 1:
-        pairs = [conditions[i] | conditions[i + 1] for i in range(0, len(conditions) - 1, 2)]
-        conditions = pairs + ([conditions[-1]] if len(conditions) % 2 else [])
-    return conditions[0]
-
-
 def from_committed_offsets(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's committed offset of their partition.
 
     Partitions the group never committed start at the latest position, so
-    none of their messages are kept.  A group commits at most once per
-    partition, so its commits are usually few: they become one predicate per
-    partition, pushed to the scan, where Parquet skips row groups whose offsets
-    all lie before the commit.  A group with very many partitions is joined
-    instead, with the commits broadcast after a size check.
+    none of their messages are kept.  The group's smallest commit goes to the scan,
+    where Parquet skips row groups that end before it; a join with the commits does the rest.
     """
     commits = (
         offsets.where(F.col("group_id") == group_id)
         .groupBy("topic", "partition")
         .agg(F.max("committed_offset").alias("_committed"))
     )
-    pushed = commits.limit(MAX_PUSHED_COMMITS + 1).collect()
-    if len(pushed) <= MAX_PUSHED_COMMITS:
-        if not pushed:
-            return messages.where(F.lit(False))
-        return messages.where(
-            _any_of(
-                [
-                    (F.col("topic") == c["topic"]) & (F.col("partition") == c["partition"])
-                    & (F.col("offset") >= c["_committed"])
-                    for c in pushed
-                ]
-            )
-        )
-    kept = messages.join(small_side(commits), ["topic", "partition"], "inner")
+    least = commits.agg(F.min("_committed")).first()[0]
+    if least is None:
+        return messages.where(F.lit(False))
+    kept = messages.where(F.col("offset") >= least).join(commits, ["topic", "partition"], "inner")
     return kept.where(F.col("offset") >= F.col("_committed")).select(*messages.columns)
 
 
-def kafka_starting_offsets(offsets: DataFrame, group_id: str) -> str:
-    """The group's commits as a Kafka ``startingOffsets`` value (JSON of topic, partition and offset).
+# Kafka's mark for a partition's latest position.
+LATEST = -1
 
-    Partitions missing from it are left to the source's default position.
+
+def start_positions(offsets: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Where each group starts in every partition of the topics it has commits for.
+
+    That is its commit or, without one, the latest position (-1).  Partitions are
+    those of any group's commits and of ``seen`` (``topic``, ``partition``).
+    """
+    known = offsets.select("topic", "partition")
+    known = (known.unionByName(seen.select("topic", "partition").distinct()) if seen is not None else known).distinct()
+    commits = offsets.groupBy("group_id", "topic", "partition").agg(F.max("committed_offset").alias("start_offset"))
+    every = offsets.select("group_id", "topic").distinct().join(known, "topic")
+    found = every.join(commits, ["group_id", "topic", "partition"], "left")
+    return found.select("group_id", "topic", "partition", F.coalesce("start_offset", F.lit(LATEST).cast("bigint")).alias("start_offset"))
+
+
+def kafka_starting_offsets(offsets: DataFrame, group_id: str, seen: DataFrame | None = None) -> str:
+    """The group's start positions as a Kafka ``startingOffsets`` value (JSON of topic, partition and offset).
+
+    Kafka sources want every subscribed partition listed; ``seen`` names those that no group has committed.
     """
-    commits = offsets.where(F.col("group_id") == group_id).groupBy("topic", "partition").agg(
-        F.max("committed_offset").alias("c")
-    )
     positions: dict[str, dict[str, int]] = {}
-    for row in commits.limit(MAX_PUSHED_COMMITS + 1).collect():
-        positions.setdefault(row["topic"], {})[str(row["partition"])] = row["c"]
+    for row in start_positions(offsets, seen).where(F.col("group_id") == group_id).toLocalIterator():
+        positions.setdefault(row["topic"], {})[str(row["partition"])] = row["start_offset"]
     return json.dumps(positions)

@@ -57,7 +57,10 @@ LENIENT = [
     ("junk", None),
     ("", None),
     (None, None),
-    ("2015-05-01 00:11:9999999999", None),
+    ("2015-05-01 00:11:9999999999", dt.datetime(2332, 3, 20, 17, 57, 39)),
+    ("2015-05-01 00:00:1000000000", dt.datetime(2047, 1, 7, 1, 46, 40)),
+    ("2015-05-01 00:11:99999999999999999999", None),
+    ("2015-05-4294967297 00:11:00", None),
     ("2015-05-01 00:11:0000000000007", dt.datetime(2015, 5, 1, 0, 11, 7)),
 ]
 STRICT = {
@@ -68,7 +71,7 @@ STRICT = {
 
 
 def test_lenient_and_strict_timestamps(spark):
-    texts = [c[0] for c in LENIENT] + ["2016-02-29 23:59:59", "2015-02-29 00:00:00", "2015-05-01 24:00:00", "2015-05-01 00:00:60"]
+    texts = [c[0] for c in LENIENT] + ["2016-02-29 23:59:59", "2015-02-29 00:00:00", "2015-05-01 24:00:00", "2015-05-01 00:00:60", "2015-05-01 00:11:00\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(lenient_timestamp(F.col("t")).alias("l"), strict_timestamp(F.col("t")).alias("s")).collect()
     assert [r.l for r in rows[: len(LENIENT)]] == [c[1] for c in LENIENT]

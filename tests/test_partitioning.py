@@ -54,7 +54,7 @@ def test_commits_become_kafka_starting_offsets(spark):
         [("g", "t1", 0, 5), ("g", "t1", 0, 7), ("g", "t1", 1, 3), ("g", "t2", 0, 9), ("other", "t1", 2, 1)],
         "group_id string, topic string, partition int, committed_offset bigint",
     )
-    assert json.loads(kafka_starting_offsets(commits, "g")) == {"t1": {"0": 7, "1": 3}, "t2": {"0": 9}}
+    assert json.loads(kafka_starting_offsets(commits, "g")) == {"t1": {"0": 7, "1": 3, "2": -1}, "t2": {"0": 9}}
 
 
 def test_large_commit_tables_are_joined_not_broadcast(spark):
