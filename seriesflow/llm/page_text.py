@@ -28,6 +28,8 @@ ASIDE_WORDS = re.compile(
 MAIN = {"article", "main"}
 #: Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+#: Elements that show nothing where they stand, so the line goes on after them.
+UNSEEN = {"script", "style", "noscript", "template"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup, and elements that end an open element of the same group.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
@@ -74,7 +76,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         if not found[2]:
             continue
         name = found[2].lower()
-        if name not in INLINE:
+        if name not in INLINE and name not in UNSEEN:
             end_block()
         if found[1]:
             if any(x[0] == name for x in stack):
