@@ -123,11 +123,11 @@ def fit_language_model(tables: Tables, texts: DataFrame) -> LanguageModel:
     """
     counts = tables.keep(texts.mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("n") * FREQUENT >= tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     vocabulary = Vocabulary([bytes(w) for w in top["word"]], top["n"].to_numpy())
     own = counts.sparkSession.createDataFrame([(w,) for w in list(vocabulary)[:OWN]], "word binary")
     kind = F.crc32(F.substring("word", 1, LETTERS)) % CLASSES
-    rest = counts.join(F.broadcast(own), "word", "left_anti").groupBy(kind.cast("int").alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
+    rest = counts.join(F.broadcast(own), "word", "left_anti").groupBy(kind.cast("int").alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow().to_pandas()
     sizes = np.ones(CLASSES)
     sizes[rest["kind"]] += rest["n"] + rest["v"]
     end = int(vocabulary.symbols[vocabulary[END]])
@@ -154,7 +154,7 @@ def fit_language_model(tables: Tables, texts: DataFrame) -> LanguageModel:
             codes = np.flatnonzero(row)
             yield pd.DataFrame({"place": place, "code": codes, "n": row[codes]})
 
-    seen = texts.mapInPandas(transitions, "place int, code int, n long").groupBy("place", "code").agg(F.sum("n").alias("n")).toPandas()
+    seen = texts.mapInPandas(transitions, "place int, code int, n long").groupBy("place", "code").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     matrix = np.zeros((len(PLACES), SYMBOLS * SYMBOLS))
     matrix[seen["place"], seen["code"]] = seen["n"]
     after = [np.exp(train(m.reshape(SYMBOLS, SYMBOLS))).astype(np.float32) for m in matrix]

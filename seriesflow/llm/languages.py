@@ -108,7 +108,7 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", body.alias("body"), F.xxhash64("doc_id", "text").alias("h"))
     start = F.expr(f"cast(pmod(h, greatest(length(body) - {WINDOW}, 0) + 1) as int) + 1")
     taken = rows.select("h", "lang", F.substring("body", start, F.lit(WINDOW)).alias("part"))
-    taken = taken.where(drawn(F.col("h"), SAMPLE, rows.count())).toPandas().sort_values(["h", "lang"])
+    taken = taken.where(drawn(F.col("h"), SAMPLE, rows.count())).toArrow().to_pandas().sort_values(["h", "lang"])
     return train([bytes(x) for x in taken["part"]], list(taken["lang"])) if len(taken) else None
 
 

@@ -110,7 +110,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> PassageAttention | None:
     chosen = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = chosen.where(drawn(F.xxhash64("doc_id"), SAMPLE, chosen.count()))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("body")).join(F.broadcast(chosen), "doc_id").select("label", F.xxhash64("body").alias("h"), "body")
-    taken = texts.mapInPandas(_bags, "label int, h long, bag array<binary>").toPandas().sort_values(["h", "label"], ignore_index=True)
+    taken = texts.mapInPandas(_bags, "label int, h long, bag array<binary>").toArrow().to_pandas().sort_values(["h", "label"], ignore_index=True)
     if not len(taken):
         return None
     sizes = taken["bag"].map(len).to_numpy()
