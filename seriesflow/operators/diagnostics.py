@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.vectors import count_infinite, count_nan
@@ -22,16 +22,29 @@ LAST_DATE = 76
 SERIES_LENGTH = LAST_DATE - FIRST_DATE + 1
 
 
-def partition_offset_summary(topics: Sequence[DataFrame]) -> DataFrame:
-    """Per (topic, partition): delivered rows, messages, replays, offset range and gaps."""
+def offset_bitmaps(topics: Sequence[DataFrame]) -> DataFrame:
+    """Delivered rows and a bitmap of the offsets in each run of 32,768 offsets of a partition.
+
+    A replayed offset sets the same bit again, so the bits count messages, and
+    the shuffle carries one bit per message instead of one row.
+    """
     rows = reduce(DataFrame.unionByName, [t.select(*POSITION) for t in topics])
-    per_message = rows.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
-    summary = per_message.groupBy("topic", "partition").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("messages"),
+    return rows.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"),
+        F.count(F.lit(1)).alias("rows"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )
+
+
+def partition_offset_summary(topics: Sequence[DataFrame]) -> DataFrame:
+    """Per (topic, partition): delivered rows, messages, replays, offset range and gaps."""
+    summary = offset_bitmaps(topics).groupBy("topic", "partition").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.bitmap_count("bits")).alias("messages"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+    )
     return summary.select(
         "topic",
         "partition",
@@ -124,27 +137,37 @@ def late_create_times(messages: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(positions: DataFrame, offsets: DataFrame) -> DataFrame:
+def _bits_from(bits: Column, position: Column) -> Column:
+    """Set bits of a bitmap at or after ``position``: those of later bytes, and the rest of the byte that holds it."""
+    byte = (position / 8).cast("int")
+    own = F.conv(F.hex(F.substring(bits, byte + 1, F.lit(1))), 16, 10).cast("int")
+    rest = F.bit_count(F.call_function("shiftright", own, (position % 8).cast("int")))
+    return F.bitmap_count(F.substring(bits, byte + 2, F.length(bits))) + rest
+
+
+def consumer_lag(topics: Sequence[DataFrame], offsets: DataFrame) -> DataFrame:
     """Per committed position: end of its partition and messages at or after the commit.
 
-    ``positions`` holds one row per distinct message (topic, partition, offset).
+    Commits meet the bitmaps of their partition's offsets, not its messages.
     The commit table holds one row per group and partition; it is broadcast
     after a size check.
     """
     commits = offsets.select("group_id", "topic", "partition", "committed_offset")
-    ends = positions.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    start = F.greatest("committed_offset", F.lit(0))
+    own = F.bitmap_bucket_number(start)
     unread = (
-        positions.join(small_side(commits), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition", "committed_offset")
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
-    result = commits.join(unread, ["group_id", "topic", "partition", "committed_offset"], "left").join(
-        ends, ["topic", "partition"], "left"
+        F.when(F.col("bucket") > own, F.bitmap_count("bits"))
+        .when(F.col("bucket") == own, _bits_from(F.col("bits"), F.bitmap_bit_position(start)))
     )
-    return result.select(
-        "group_id", "topic", "partition", "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).alias("lag")
+    read = (
+        offset_bitmaps(topics)
+        .join(small_side(commits.distinct()), ["topic", "partition"])
+        .groupBy(*commits.columns)
+        .agg((F.max("max_offset") + 1).alias("end_offset"), F.sum(unread).alias("lag"))
     )
+    a, b = commits.alias("a"), read.alias("b")
+    same = reduce(Column.__and__, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in commits.columns])
+    return a.join(b, same, "left").select("a.*", "b.end_offset", F.coalesce("b.lag", F.lit(0)).alias("lag"))
 
 
 def hot_scenario_keys(records: DataFrame, k: int = 10) -> DataFrame:

@@ -19,6 +19,7 @@ from seriesflow.plans.common import (
     Run,
     all_valid,
     distinct_valid,
+    latest_valid,
     line_messages,
     mtm_messages,
     table,
@@ -117,7 +118,7 @@ def count_written(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Date and vector of the latest valid message of each scenario key."""
-    return series.latest_per_key(all_valid(spark, folder))
+    return latest_valid(spark, folder).select("sc", "date", "mtms")
 
 
 def explode_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,10 +182,8 @@ def late_create_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """End offset and unread messages for every committed consumer-group position."""
-    positions = mtm_messages(spark, folder).select(*POSITION).unionByName(
-        line_messages(spark, folder).select(*POSITION)
-    )
-    return diagnostics.consumer_lag(positions.distinct(), table(spark, folder, "consumer_offsets"))
+    topics = [mtm_messages(spark, folder), line_messages(spark, folder)]
+    return diagnostics.consumer_lag(topics, table(spark, folder, "consumer_offsets"))
 
 
 # ---------------------------------------------------------------- event lines
