@@ -50,6 +50,13 @@ def valid_records(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull()).drop("error", "key", "value")
 
 
+def keyed_valid_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages with ``job_id`` and ``sc``; values are checked but stay bytes."""
+    checked = messages.withColumns({"_k": decode_key(F.col("key")), "_v": value_is_valid(F.col("value"))})
+    valid = checked.where(F.col("_k").isNotNull() & F.col("_v"))
+    return valid.withColumns({"job_id": F.col("_k.job_id"), "sc": F.col("_k.sc")}).drop("_k", "_v", "key")
+
+
 def decode_values(messages: DataFrame) -> DataFrame:
     """Adds ``date, mtms`` and ``value_ok`` from the value alone; the key is not read."""
     decoded = messages.withColumn("_v", decode_value(F.col("value")))

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.operators.messages import decode_messages
-from seriesflow.sources.topics import POSITION, TopicSource, distinct_messages, dump_source, read_topic
+from seriesflow.operators.messages import decode_messages, decode_values, keyed_valid_messages
+from seriesflow.operators.series import latest_per_key
+from seriesflow.sources.topics import ARRIVAL, POSITION, TopicSource, distinct_messages, dump_source, read_topic
 from seriesflow.workspace import configure, run_folder, table_path
 
 MTM_TOPIC = "mtm_topic"
@@ -60,6 +61,15 @@ def all_valid(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.where(F.col("error").isNull()).drop("error", "key", "value")
 
 
+def latest_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid MTM message of each scenario key, decoded.
+
+    Values travel as the bytes they came in, and only those of the latest messages are decoded.
+    """
+    messages = keyed_valid_messages(mtm_messages(spark, folder))
+    return decode_values(latest_per_key(messages, values=["value", *ARRIVAL])).drop("value", "value_ok")
+
+
 class Run:
     """A folder and catalog namespace of its own for one run of a job."""
 

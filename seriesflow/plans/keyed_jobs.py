@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.vectors import parse_vector, render_vector
 from seriesflow.operators.messages import decode_messages, decode_values, invalid_messages, invalid_values
 from seriesflow.operators.records import encode_records, render_keys, render_vectors, validate_records, valid_staged
-from seriesflow.plans.common import Run, all_valid, mtm_messages, table
+from seriesflow.plans.common import Run, latest_valid, mtm_messages, table
 from seriesflow.plans.topic_reports import KEYED_WRITER_GROUP
 from seriesflow.sinks.tables import (
     KeyedTable,
@@ -51,7 +51,7 @@ def rebuild_keyed_table(spark: SparkSession, folder: str, run: Run | None = None
     # executor storage proportional to the topic.
     # Replays cannot change the latest row per key; only the rare invalid rows are de-duplicated.
     quarantine.write_segment(distinct_messages(invalid_messages(mtm_messages(spark, folder))), "rebuild")
-    keyed.write_segment(keyed_rows_from_messages(all_valid(spark, folder)), "rebuild")
+    keyed.write_segment(keyed_rows_from_messages(latest_valid(spark, folder)), "rebuild")
     return keyed.read()
 
 
@@ -64,7 +64,7 @@ def merge_topic_into_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "merge_topic_into_keyed_table")
     keyed = _keyed(run).provision()
     keyed.import_rows(table(spark, folder, "mtm_latest"))
-    keyed.write_segment(keyed_rows_from_messages(all_valid(spark, folder)), "merge")
+    keyed.write_segment(keyed_rows_from_messages(latest_valid(spark, folder)), "merge")
     return keyed.read()
 
 
@@ -116,7 +116,7 @@ def committed_offsets(spark: SparkSession, path: str) -> DataFrame:
 
 def keyed_table_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the topic would do to each key it mentions: inserted, updated or unchanged."""
-    new = keyed_rows_from_messages(all_valid(spark, folder)).select("sc", F.col("mtms").alias("new_mtms"))
+    new = keyed_rows_from_messages(latest_valid(spark, folder)).select("sc", F.col("mtms").alias("new_mtms"))
     old = table(spark, folder, "mtm_latest").select("sc", F.col("mtms").alias("old_mtms"), F.lit(True).alias("_had"))
     joined = new.join(old, "sc", "left")
     change = (

@@ -7,11 +7,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_latest_per_key_shuffles_once_and_decodes_once(spark, small):
+def test_latest_per_key_shuffles_once_and_decodes_only_the_latest_values(spark, small):
     plan = _plan(topic_reports.latest_per_key(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert plan.count("ArrowEvalPython") == 1
-    assert "partial_max_by" in plan
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "mtms" in above and "mtms" not in below
+    assert above.count("ArrowEvalPython") == below.count("ArrowEvalPython") == 1
+    assert "partial_max_by" in below
     assert "timestampType" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
