@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import components
@@ -21,9 +21,9 @@ MANTISSA = 10
 COLLISION = 0.72 / 4 / 2**MANTISSA
 #: Pairs are compared in full from this many percent below the wanted similarity: over four standard deviations of the estimate.
 MARGIN = 14
-#: Bits of the finer sketch of documents that share bands across components, and how many may differ: a pair with a similarity
-#: of 0.85 differs in 77 on average, with a standard deviation of 8.4.
-FINE, DIFFERENT = 1_024, 112
+#: Bits of the finer sketch of documents that share bands across components, and how many may differ in each pass over them: a
+#: pair with a similarity of 0.85 differs in 77 on average, with a standard deviation of 8.4.
+FINE, DIFFERENT = 1_024, (77, 112)
 #: Hashes multiplied at once, so that the products stay in the processor's cache.
 AT_ONCE = 32_768
 
@@ -67,17 +67,19 @@ def _sets(batch: pa.RecordBatch) -> tuple[None, list]:
     return None, [[x.view(np.int64) for x in found], *(pa.array(np.ascontiguousarray(column)) for column in packed.T)]
 
 
-def _links(tables: Tables, sets: DataFrame, signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``u``, ``v`` whose full shingle sets reach the similarity; the signatures' estimate goes first."""
-    left = signed.select(F.col("doc_id").alias("u"), F.col("registers").alias("a"), F.col("n_shingles").alias("na"))
-    right = signed.select(F.col("doc_id").alias("v"), F.col("registers").alias("b"), F.col("n_shingles").alias("nb"))
-    equal = F.aggregate(F.zip_with("a", "b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
+def _close(percent: int) -> Column:
+    """Whether the sizes and signatures of the rows ``a`` and ``b`` allow the similarity."""
+    equal = F.aggregate(F.zip_with("a.registers", "b.registers", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
     estimate = (equal / REGISTERS - COLLISION) / (1 - COLLISION)
-    sizes = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    close = tables.keep(pairs.join(left.hint("merge"), "u").join(right.hint("merge"), "v").where(sizes & (estimate * 100 >= percent - MARGIN)).select("u", "v"))
+    sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
+    return sizes & (estimate * 100 >= percent - MARGIN)
+
+
+def _links(tables: Tables, sets: DataFrame, close: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``u``, ``v`` of ``close`` whose full shingle sets reach the similarity."""
     left = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")).hint("merge")
     right = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")).hint("merge")
-    both = close.join(left, "u").join(right, "v")
+    both = tables.keep(close).join(left, "u").join(right, "v")
     common = F.size(F.array_intersect("a", "b"))
     return tables.keep(both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v"))
 
@@ -88,7 +90,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Texts with the same set are one class, and only its smallest id is compared further.  Classes that
     share a band of registers are candidates.  Each is first compared with the smallest id of its band, which
     joins most of a large group at the cost of one pair for each member.  Then the pairs
-    of a band that are still in different components are compared, if finer sketches of these documents call them close.
+    of a band that are still in different components are compared, if finer sketches of these documents call them close:
+    first the closest ones, which join most of what belongs together, so that few of the others are left to compare.
     The signatures estimate each pair's similarity, corrected for registers that agree by chance, and the full sets decide.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
@@ -113,21 +116,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     texts = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     schema = "shingles array<long>, " + ", ".join(f"fine{i} long" for i in range(FINE // 64))
     sets = tables.keep(map_batches(texts, ["text"], schema, _sets).withColumnRenamed("doc_id", "id"))
-    first = _links(tables, sets, chosen, bands.where("id != head").select(F.col("head").alias("u"), F.col("id").alias("v")).distinct(), percent)
-    joined = components(tables, first)
-
-    placed = bands.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = tables.keep(placed.join(tables.keep(mixed), "band", "left_semi"))
-    placed = tables.keep(placed.join(sets.drop("shingles").hint("merge"), "id").join(keys.hint("merge"), "id"))
-    a, b = placed.alias("a"), placed.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.fine{i}").bitwiseXOR(F.col(f"b.fine{i}"))) for i in range(FINE // 64)), F.lit(0))
-    # Each pair is taken in the least of the bands that it shares.
-    once = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.band")
-    apart = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differ <= DIFFERENT) & once)
-    apart = apart.select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
-    second = _links(tables, sets, chosen, apart.join(first, ["u", "v"], "left_anti"), percent)
-    joined = components(tables, joined.select(F.col("id").alias("u"), F.col("component").alias("v")).union(second))
+    signs = chosen.select(F.col("doc_id").alias("id"), "n_shingles", "registers").hint("merge")
+    pairs = bands.where("id != head").select("head", "id").distinct()
+    pairs = pairs.join(signs.alias("a"), F.col("head") == F.col("a.id")).join(signs.alias("b"), pairs["id"] == F.col("b.id"))
+    close = pairs.where(_close(percent)).select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
+    joined = components(tables, _links(tables, sets, close, percent))
+    below = -1
+    for limit in DIFFERENT:
+        placed = bands.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        placed = tables.keep(placed.join(tables.keep(mixed), "band", "left_semi"))
+        placed = tables.keep(placed.join(sets.drop("shingles").hint("merge"), "id").join(keys.hint("merge"), "id").join(signs, "id"))
+        a, b = placed.alias("a"), placed.alias("b")
+        differ = sum((F.bit_count(F.col(f"a.fine{i}").bitwiseXOR(F.col(f"b.fine{i}"))) for i in range(FINE // 64)), F.lit(0))
+        # Each pair is taken in the least of the bands that it shares.
+        once = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.band")
+        apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (differ > below) & (differ <= limit)
+        close = a.join(b, apart & _close(percent) & once).select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
+        links = _links(tables, sets, close, percent)
+        joined = components(tables, joined.select(F.col("id").alias("u"), F.col("component").alias("v")).union(links))
+        below = limit
 
     classes = classes.join(joined, classes["first"] == joined.id, "left").select("digest", F.coalesce("component", "first").alias("component"))
     out = signed.drop("registers").join(tables.keep(classes), "digest", "left")
