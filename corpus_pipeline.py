@@ -14,6 +14,8 @@ from seriesflow.llm.texts import Tables, read_table
 
 #: Texts below this share of probability for their best language are rejected.
 LEAST_SCORE = 0.4
+#: Documents whose shingles have this similarity in percent, or more, are near-duplicates.
+SIMILAR = 80
 
 
 def _chosen(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    return _chosen(docs, near_duplicates(docs).where("kept"))
+    return _chosen(docs, near_duplicates(docs, SIMILAR).where("kept"))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from seriesflow.llm.components import components
 from seriesflow.llm.texts import Tables, map_batches, shingles
 
-#: Registers of a signature, and how many of them make a band.  Sets with a similarity of 0.85 share no band in 1 of 10,000 cases.
-REGISTERS, ROWS = 120, 6
+#: Registers of a signature, and the share of pairs just similar enough that may have no band of registers in common.
+REGISTERS, MISSED = 120, 1e-4
 #: Bits kept of a register's minimum after its leading one.
 MANTISSA = 10
 #: Chance that the minima of different shingles give equal registers.  Minima follow an exponential law and cells
 #: are about 0.72 / 2**MANTISSA of the minimum wide, which makes a quarter of that width.
 COLLISION = 0.72 / 4 / 2**MANTISSA
-#: Pairs are compared in full from this many percent below the wanted similarity: over four standard deviations of the estimate.
-MARGIN = 14
-#: Bits of the finer sketch of documents that share bands across components, and how many may differ in each pass over them: a
-#: pair with a similarity of 0.85 differs in 77 on average, with a standard deviation of 8.4.
-FINE, DIFFERENT = 1_024, (77, 112)
+#: Pairs are compared in full unless their estimate is this many standard deviations below the wanted similarity.
+DEVIATIONS = 4.2
+#: Bits of the finer sketch of documents that share bands across components.
+FINE = 1_024
 #: Hashes multiplied at once, so that the products stay in the processor's cache.
 AT_ONCE = 32_768
 
@@ -67,12 +66,24 @@ def _sets(batch: pa.RecordBatch) -> tuple[None, list]:
     return None, [[x.view(np.int64) for x in found], *(pa.array(np.ascontiguousarray(column)) for column in packed.T)]
 
 
+def band_rows(percent: int) -> int:
+    """Registers in a band: the most for which pairs with the similarity share a band often enough."""
+    return max(n for n in range(1, REGISTERS + 1) if REGISTERS % n == 0 and (n == 1 or (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED))
+
+
+def different_bits(percent: int) -> tuple[int, int]:
+    """Bits of the finer sketches that may differ in each pass: as many as differ on average at the similarity, then nearly all that can."""
+    p = (1 - percent / 100) / 2
+    return round(FINE * p), round(FINE * p + DEVIATIONS * (FINE * p * (1 - p)) ** 0.5)
+
+
 def _close(percent: int) -> Column:
     """Whether the sizes and signatures of the rows ``a`` and ``b`` allow the similarity."""
     equal = F.aggregate(F.zip_with("a.registers", "b.registers", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
     estimate = (equal / REGISTERS - COLLISION) / (1 - COLLISION)
     sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    return sizes & (estimate * 100 >= percent - MARGIN)
+    margin = DEVIATIONS * (percent * (100 - percent) / REGISTERS) ** 0.5
+    return sizes & (estimate * 100 >= percent - margin)
 
 
 def _links(tables: Tables, sets: DataFrame, close: DataFrame, percent: int) -> DataFrame:
@@ -106,8 +117,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     chosen = signed.join(classes, (signed.digest == classes.digest) & (signed.doc_id == classes["first"])).select(signed["*"])
     chosen = tables.keep(chosen.dropDuplicates(["doc_id"]))
 
-    starts = F.array(*[F.lit(i) for i in range(1, REGISTERS + 1, ROWS)])
-    keys = chosen.select(F.col("doc_id").alias("id"), F.transform(starts, lambda i: F.xxhash64(i, F.slice("registers", i, ROWS))).alias("keys"))
+    rows = band_rows(percent)
+    starts = F.array(*[F.lit(i) for i in range(1, REGISTERS + 1, rows)])
+    keys = chosen.select(F.col("doc_id").alias("id"), F.transform(starts, lambda i: F.xxhash64(i, F.slice("registers", i, rows))).alias("keys"))
     bands = keys.select("id", F.explode("keys").alias("band"))
     heads = bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     bands = tables.keep(bands.join(tables.keep(heads), "band"))
@@ -122,7 +134,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     close = pairs.where(_close(percent)).select(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
     joined = components(tables, _links(tables, sets, close, percent))
     below = -1
-    for limit in DIFFERENT:
+    for limit in different_bits(percent):
         placed = bands.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
         mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
         placed = tables.keep(placed.join(tables.keep(mixed), "band", "left_semi"))

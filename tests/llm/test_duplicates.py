@@ -4,9 +4,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seriesflow.llm.components import components
 from seriesflow.llm.exact_duplicates import BLOCK, exact_duplicates, name_documents
-from seriesflow.llm.near_duplicates import near_duplicates
+from seriesflow.llm.near_duplicates import band_rows, different_bits, near_duplicates
 from seriesflow.llm.texts import Tables, read_table, shingles, words
 
 
@@ -66,7 +67,8 @@ def near_expected(rows, percent=85):
     return sorted((i, len(sets[i]), top(i), top(i) == i) for i in ids)
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(spark, percent):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(500)]
     rows, n = [(0, None), (1, ""), (2, " \n"), (3, "one two"), (4, "ONE\ttwo"), (5, "one two three")], 6
@@ -77,7 +79,19 @@ def test_near_duplicates_match_all_pairs(spark):
             base[rng.randrange(size)] = rng.choice(vocabulary)
             rows.append((n, " ".join(base)))
             n += 1
-    assert sorted(map(tuple, near_duplicates(frame(spark, rows)).collect())) == near_expected(rows)
+    assert sorted(map(tuple, near_duplicates(frame(spark, rows), percent).collect())) == near_expected(rows, percent)
+
+
+def test_the_corpus_keeps_one_of_two_texts_with_a_similarity_of_four_fifths(spark):
+    text = " ".join(map(str, range(104)))
+    # The first text's 100 shingles are all in the second one, which has 122.
+    docs = frame(spark, [(1, text), (2, text + "".join(f" more{i}" for i in range(22)))])
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [1]
+
+
+def test_sketch_limits_follow_the_similarity():
+    assert (band_rows(85), different_bits(85)) == (6, (77, 112))
+    assert (band_rows(80), different_bits(80)) == (5, (102, 143))
 
 
 def test_near_duplicates_of_odd_rows(spark):
