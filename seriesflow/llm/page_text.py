@@ -15,8 +15,8 @@ from seriesflow.llm.texts import Tables, map_batches
 
 #: Branches below this importance are removed.
 IMPORTANCE = 0.3
-#: A node's importance before any page is seen, as so many pages of evidence.
-EVIDENCE = 50
+#: A node's importance before any page is seen, and as how many pages it counts.
+PRIOR, EVIDENCE = 0.5, 50
 #: Elements and words in class, id or role that are never part of the main text.
 ASIDE = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "dialog", "menu"}
 ASIDE_WORDS = re.compile(
@@ -24,8 +24,8 @@ ASIDE_WORDS = re.compile(
     r"|header|footer|sidebar|aside|widget|related|share|sharing|social|comments?|comment-?list|replies|disqus|complementary|contentinfo|search)(?=$|[\s_-])",
     re.I,
 )
-#: Elements that hold the main text unless a site repeats them on most pages.
-MAIN = {"article", "main"}
+#: Elements that hold the main text.  What they hold stays, however often a site repeats it.
+MAIN = re.compile(r"/(?:article|main)(?=[./]|$)")
 #: Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that show nothing where they stand, so the line goes on after them.
@@ -110,18 +110,22 @@ def _digest(text: str) -> int:
 
 
 def _nodes(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-    """For each page and path: digests of the content there and of the way it is laid out (the number of blocks)."""
-    rows, paths, contents, layouts = [], [], [], []
+    """For each page and path outside the main elements: digests of the whole page's text and of the content there, and its number of blocks."""
+    rows, wholes, paths, contents, layouts = [], [], [], [], []
     for i, page in enumerate(batch.column("html").to_pylist()):
         merged: dict[str, list[str]] = {}
-        for path, text in blocks(page):
-            merged.setdefault(path, []).append(text)
+        found = blocks(page)
+        whole = _digest("\n".join(text for _, text in found))
+        for path, text in found:
+            if not MAIN.search(path):
+                merged.setdefault(path, []).append(text)
         for path, texts in merged.items():
             rows.append(i)
+            wholes.append(whole)
             paths.append(path)
             contents.append(_digest("\n".join(texts)))
             layouts.append(len(texts))
-    return np.array(rows, int), [paths, contents, layouts]
+    return np.array(rows, int), [wholes, paths, contents, layouts]
 
 
 def _entropy(nodes: DataFrame, value: str) -> DataFrame:
@@ -135,13 +139,13 @@ def _entropy(nodes: DataFrame, value: str) -> DataFrame:
 def noise_paths(tables: Tables, pages: DataFrame) -> DataFrame:
     """Each host's branches of low importance, from its pages' merged trees: ``host`` and an array ``noise`` of paths.
 
-    A node is as important as the more varied of its content and its layout.  Where few pages have been seen,
-    a prior counts: 1 within an article, a half elsewhere.
+    A node is as important as the more varied of its content and its layout.  Pages with the same text count once, as copies
+    of a page say nothing about its template.  Where few pages have been seen, a prior counts.
     """
-    nodes = tables.keep(map_batches(pages.select("host", "html"), ["html"], "path string, content long, layout long", _nodes))
+    nodes = map_batches(pages.select("host", "html"), ["html"], "whole long, path string, content long, layout long", _nodes)
+    nodes = tables.keep(nodes.distinct())
     both = _entropy(nodes, "content").join(_entropy(nodes, "layout").drop("pages"), ["host", "path"])
-    prior = F.when(F.col("path").rlike(f"/({'|'.join(sorted(MAIN))})\\b"), 1.0).otherwise(0.5)
-    importance = (prior * EVIDENCE + F.greatest("content", "layout") * F.col("pages")) / (F.col("pages") + EVIDENCE)
+    importance = (PRIOR * EVIDENCE + F.greatest("content", "layout") * F.col("pages")) / (F.col("pages") + EVIDENCE)
     return tables.keep(both.where(importance < IMPORTANCE).groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("noise")))
 
 
@@ -157,7 +161,8 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """The main text of each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are known by their elements and classes.
-    Other template text is known by the site's style tree: text that is alike on most of a host's pages goes.  White space within a
+    Other template text is known by the site's style tree: text that is alike on most of a host's
+    different pages goes, unless it stands in an article or main element.  White space within a
     block becomes one space, and one space joins blocks.  Null and empty pages give an empty text, and pages without a URL
     count as one host.  Returns ``page_id``, ``url`` and ``text``; other columns are ignored.
     """

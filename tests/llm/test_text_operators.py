@@ -120,6 +120,13 @@ def test_site_templates_are_removed_and_articles_stay(spark):
     assert found[901] == found[None] == "" and len(found) == 203
 
 
+def test_copied_pages_and_repeated_subheadings_keep_their_text(spark):
+    plain, article = "<div class=body>News {0} of the day</div>", "<article><h2>Summary</h2><p>Story {0}</p></article>"
+    rows = [(i, "http://a.example/", plain.format(i % 10)) for i in range(3_000)] + [(i, "http://b.example/", article.format(i)) for i in range(3_000, 3_300)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == "News 7 of the day" and found[3_001] == "Summary Story 3001"
+
+
 def test_language_scores_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = queries.document_languages(spark, folder).join(read_table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
