@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.texts import Tables
+from seriesflow.llm.texts import Tables, map_batches
 
 #: Values of a margin told apart, by tokens; the rest share one group.  It bounds the table of cells, not the documents weighted.
 GROUPS = 256
@@ -22,12 +24,24 @@ ROUNDS, TOLERANCE = 1_000, 1e-9
 MARGINS = ("source", "language", "topic")
 
 
-def topic(text: Column) -> Column:
-    """A coarse topic from what a text holds: tables, contact details, legal notices or prose."""
-    return (
-        F.when(text.contains(" | "), "tables").when(text.contains("@"), "contacts")
-        .when(text.contains("icensed under") | text.contains("ights reserved") | text.contains("opyright"), "legal").otherwise("prose")
-    )
+#: What tells contact details and legal notices, in lower case.
+CONTACT = re.compile(rb"[a-z0-9]@[a-z0-9]")
+LEGAL = (b"license ", b"licensed ", b"rights reserved", b"copyright")
+
+
+def topic(text: bytes) -> str:
+    """A coarse topic from what a text in lower case holds: tables, contact details, legal notices or prose."""
+    if b" | " in text:
+        return "tables"
+    if b"@" in text and CONTACT.search(text):
+        return "contacts"
+    return "legal" if any(x in text for x in LEGAL) else "prose"
+
+
+def _read(batch: pa.RecordBatch) -> tuple[None, list]:
+    """Each text's number of words and its topic."""
+    texts = [(x or b"").lower() for x in batch.column("text").cast(pa.binary()).to_pylist()]
+    return None, [[len(x.split()) for x in texts], [topic(x) for x in texts]]
 
 
 def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
@@ -63,19 +77,19 @@ def inclusion(tokens: np.ndarray, weights: np.ndarray, share: float) -> np.ndarr
 def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, share: float = SHARE, seed: int = SEED) -> DataFrame:
     """Draws documents so that the sampled tokens have the target shares of sources, languages and topics.
 
-    Adds to ``docs``: ``tokens`` (estimated as one for each four bytes), ``mix_source``, ``mix_language`` and ``mix_topic`` (the groups), ``weight``,
+    Adds to ``docs``: ``tokens`` (words), ``mix_source``, ``mix_language`` and ``mix_topic`` (the groups), ``weight``,
     ``probability`` and ``selected``.  ``targets`` maps ``source``, ``language`` or ``topic`` to shares by value; missing values share
     nothing, and missing margins aim for their own shares to the power ``EVENNESS``.  Null values form a group.  A document is
     drawn by a hash of its id and ``seed``, so a repeated run draws the same.  Empty and null texts have no tokens but are drawn too.
     Columns with the added names are replaced.
     """
     tables = Tables(docs.sparkSession, "mixing")
-    text = F.coalesce("text", F.lit(""))
-    size = F.ceil(F.octet_length(text) / 4).cast("long")
-    named = {"tokens": size, "mix_source": F.coalesce("source", F.lit(NONE)), "mix_language": F.coalesce("lang", F.lit(NONE)), "mix_topic": topic(text)}
-    docs = docs.drop("weight", "probability", "selected").withColumns(named)
-    columns = [f"mix_{m}" for m in MARGINS]
-    cells = tables.keep(docs.groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
+    named = {"mix_source": F.coalesce("source", F.lit(NONE)), "mix_language": F.coalesce("lang", F.lit(NONE))}
+    docs = docs.drop("tokens", "mix_topic", "weight", "probability", "selected").withColumns(named)
+    columns, read = [f"mix_{m}" for m in MARGINS], "tokens long, mix_topic string"
+    cells = map_batches(docs.select("text", *named), [], read, _read)
+    cells = tables.keep(cells.groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
+    docs = map_batches(docs, [], read, _read)
     for c in columns:
         top = cells.groupBy(c).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), c).limit(GROUPS).select(c, F.col(c).alias("own"))
         top = tables.keep(top)

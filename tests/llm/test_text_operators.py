@@ -1,14 +1,15 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.llm import queries
+from seriesflow.llm import mixing, queries
 from seriesflow.llm.benchmark_leaks import Passages, align, allowed_edits, find_leaks, plain
 from seriesflow.llm.language_model import fit_language_model, score_texts
 from seriesflow.llm.languages import fit_languages, identify_languages
-from seriesflow.llm.licenses import MIT, scan_licenses
+from seriesflow.llm.licenses import KNOWN, MIT, scan_licenses
 from seriesflow.llm.mixing import mix_sources, rake
 from seriesflow.llm.page_text import blocks, extract_texts
 from seriesflow.llm.quality import fit_quality, score_quality
@@ -93,6 +94,13 @@ def test_raked_weights_meet_all_margins(spark):
     assert mix_sources(frame(spark, [])).count() == 0
 
 
+def test_mixing_counts_words_and_finds_topics_in_any_case(spark):
+    # The address is made up for the test.
+    rows = [(1, "internationalisation\tof  words"), (2, "ALL RIGHTS RESERVED"), (3, "meet @ noon"), (4, "write to Me@Example.org"), (5, None)]
+    found = {r.doc_id: (r.tokens, r.mix_topic) for r in mix_sources(frame(spark, rows)).collect()}
+    assert found == {1: (3, "prose"), 2: (3, "legal"), 3: (3, "prose"), 4: (3, "contacts"), 5: (0, "prose")}
+
+
 def test_licenses_in_other_spellings(spark):
     text = "Copyright (c) 2020 Jane Doe\n\n" + MIT.replace("sublicense", "sublicence").replace("\n\n", "\n \n * ").upper()
     rows = [(10, text), (11, "My text.\n-- released under the MIT licence!\nAll rights reserved"), (12, MIT + " And more."), *ODD]
