@@ -101,6 +101,21 @@ def test_mixing_counts_words_and_finds_topics_in_any_case(spark):
     assert found == {1: (3, "prose"), 2: (3, "legal"), 3: (3, "prose"), 4: (3, "contacts"), 5: (0, "prose")}
 
 
+def test_every_source_is_a_group_of_its_own(spark, monkeypatch):
+    rows = [(i, "word " * 5, "en" if i < 600 else "fr", f"s{i % 300}") for i in range(1_200)]
+    targets = {"source": {f"s{i}": 1.0 + (i == 299) for i in range(300)}, "language": {"en": 0.7, "fr": 0.3}}
+    runs = []
+    for cells in (mixing.CELLS, 0):
+        monkeypatch.setattr(mixing, "CELLS", cells)
+        runs.append({r.doc_id: (r.mix_source, r.tokens * r.weight, r.probability) for r in mix_sources(frame(spark, rows), targets, 0.3).collect()})
+    for found in runs:
+        mass = Counter()
+        for source, tokens, _ in found.values():
+            mass[source] += tokens
+        assert len(mass) == 300 and np.isclose(mass["s299"], 2 * mass["s0"], rtol=1e-3)
+    assert all(np.allclose(runs[0][i][1:], runs[1][i][1:], rtol=1e-4) for i in runs[0])
+
+
 def test_licenses_in_other_spellings(spark):
     text = "Copyright (c) 2020 Jane Doe\n\n" + MIT.replace("sublicense", "sublicence").replace("\n\n", "\n \n * ").upper()
     rows = [(10, text), (11, "My text.\n-- released under the MIT licence!\nAll rights reserved"), (12, MIT + " And more."), *ODD]
