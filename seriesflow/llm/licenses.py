@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,11 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+#: Whole licences in common wordings; files are named by SPDX identifier, and further wordings have a number after a plus sign.
+WHOLE = [(f.name.removesuffix(".txt").split("+")[0], f.read_text("utf-8")) for f in sorted(files("seriesflow.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)]
 #: Known texts: SPDX identifier (or a plain name) and text, whole licences first, then one-line notices.
 KNOWN = [
+    *WHOLE,
     ("MIT", MIT),
     ("MIT", "The MIT License (MIT)\n\n" + MIT),
     ("MIT", "MIT License\n\n" + MIT),
@@ -49,14 +54,17 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublic
 #: Lines that name a holder: they differ from copy to copy.  "All rights reserved" after a holder belongs to them.
 HOLDER = r"(?im)^[\s/*#;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\(c\)|©|\d{4})[^\n]*$"
 
+#: The holder's name in a clause of the BSD licences, in canonical form.
+NAMED, UNNAMED = r"neither the names? of .{1,150}? nor the names", "neither the name of the copyright holder nor the names"
+
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, with each run of other characters than letters and digits as one space, in one spelling."""
+    """Lower case, without copyright lines and holders' names, with each run of other characters than letters and digits as one space, in one spelling."""
     out = F.lower(F.regexp_replace(text, HOLDER, " "))
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for old, new in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {old} "), F.lit(f" {new} "))
-    return F.trim(out)
+    return F.trim(F.regexp_replace(out, NAMED, UNNAMED))
 
 
 def digest(text: Column) -> Column:

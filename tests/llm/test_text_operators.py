@@ -135,6 +135,14 @@ def test_page_blocks():
     assert [t for _, t in blocks("a < b <i>c</i>")] == ["a < b c"]
 
 
+def test_whole_licenses_and_their_holders(spark):
+    bsd = next(t for name, t in KNOWN if name == "BSD-3-Clause").replace("the copyright holder nor", "Example Labs nor")
+    names = ["Apache-2.0", "BSD-2-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0"]
+    rows = [(i, next(t for n, t in KNOWN if n == name and len(t) > 1_000)) for i, name in enumerate(names)] + [(99, "Copyright (c) 2020, Example Labs\n\n" + bsd)]
+    found = {r.doc_id: r.license for r in scan_licenses(frame(spark, rows)).collect()}
+    assert found == dict(enumerate(names)) | {99: "BSD-3-Clause"}
+
+
 def test_site_templates_are_removed_and_articles_stay(spark):
     page = "<div class=box>Welcome to our site</div><div class=body>Text {0} of its own</div><article>Same news</article>"
     rows = [(i, f"http://a.example/{i}", page.format(i), 1) for i in range(200)] + [(900, "http://b.example/", page.format("b"), 1), (901, None, None, 1), (None, "", "", 1)]
