@@ -13,8 +13,8 @@ from seriesflow.llm.texts import drawn, map_batches
 
 #: Bytes in a window, widths of the filters and filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
-#: Labelled windows to train on at most, the number of training steps, and the label of texts without a language.
-SAMPLE, STEPS, UNKNOWN = 6_000, 1_500, "und"
+#: Labelled windows of each language to train on at most, the number of training steps, and the label of texts without a language.
+SAMPLE, STEPS, UNKNOWN = 2_000, 1_500, "und"
 #: Windows read at once, so that the filters' responses stay in the processor's cache.
 AT_ONCE = 32
 
@@ -99,7 +99,7 @@ def train(texts: list[bytes], labels: list[str]) -> ByteNetwork:
 
 
 def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
-    """Trains on one window from each of about ``SAMPLE`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), or all if there are fewer.
+    """Trains on one window from each of about ``SAMPLE`` rows of each language in ``labelled`` (``doc_id``, ``text``, ``lang``), or all if there are fewer.
 
     A hash of id and text draws the rows and the place where the window starts in the whole text.  Rows without a
     language or a letter don't count.  Returns None if no row is left.
@@ -108,7 +108,8 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", body.alias("body"), F.xxhash64("doc_id", "text").alias("h"))
     start = F.expr(f"cast(pmod(h, greatest(length(body) - {WINDOW}, 0) + 1) as int) + 1")
     taken = rows.select("h", "lang", F.substring("body", start, F.lit(WINDOW)).alias("part"))
-    taken = taken.where(drawn(F.col("h"), SAMPLE, rows.count())).toArrow().to_pandas().sort_values(["h", "lang"])
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    taken = taken.join(F.broadcast(sizes), "lang").where(drawn(F.col("h"), SAMPLE, F.col("n"))).select("h", "lang", "part").toArrow().to_pandas().sort_values(["h", "lang"])
     return train([bytes(x) for x in taken["part"]], list(taken["lang"])) if len(taken) else None
 
 

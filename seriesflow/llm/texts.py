@@ -33,9 +33,9 @@ def remainder(doc_id: Column, n: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % n
 
 
-def drawn(hashed: Column, wanted: int, total: int) -> Column:
+def drawn(hashed: Column, wanted: int, total: int | Column) -> Column:
     """True for about ``wanted`` of ``total`` rows, or for all if there are fewer, by a 64-bit hash of each."""
-    return F.pmod(F.xxhash64(hashed), F.lit(1 << 40)) < int((1 << 40) * min(1.0, wanted / max(total, 1)))
+    return F.pmod(F.xxhash64(hashed), F.lit(1 << 40)) < F.lit(float(1 << 40)) * wanted / F.greatest(F.lit(total), F.lit(1))
 
 
 class Tables:

@@ -165,6 +165,12 @@ def test_language_scores_on_held_out_documents(spark, data_root):
     assert right > 0.97 and n > 100
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("the and of").alias("text"), F.lit("en").alias("lang"))
+    rare = frame(spark, [(200_000, "der und die", "de")]).select("doc_id", "text", "lang")
+    assert fit_languages(rows.union(rare)).labels == ["de", "en"]
+
+
 def test_languages_of_odd_rows(spark):
     found = identify_languages(frame(spark, ODD), fit_languages(frame(spark, [(1, "the and of", "en"), (2, "der und die", "de"), (3, None, "en")])))
     assert {r.lang_pred for r in found.where("text is null or doc_id in (2, 3, 4)").collect()} == {"und"}
