@@ -15,7 +15,7 @@ from seriesflow.llm.texts import BASE, map_batches, mixed
 #: Words in the shortest run; a run also holds its period twice.
 LEAST = 12
 #: Words of texts searched at once, unless one text is longer, and pairs of words compared at once.
-AT_ONCE, PAIRS_AT_ONCE = 300_000, 2_000_000
+AT_ONCE, PAIRS_AT_ONCE = 100_000, 400_000
 #: Rounds of splitting at most.  Only texts made for it need more; what they leave unsplit is scanned like the rest.
 ROUNDS = 1000
 RUNS = "array<struct<start:long,length:long,period:long>>"
