@@ -4,7 +4,7 @@
     python -m seriesflow --list
 
 The job reads the tables in the given folder.  With ``--out`` the result is
-written there as Parquet; otherwise its first rows are shown.
+written there as Parquet; otherwise its first rows are shown.  Streams that run until stopped: ``python -m seriesflow.stream``.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from seriesflow.plans import keyed_jobs, publishing, streams, topic_reports
+from seriesflow.plans import keyed_jobs, publishing, series_reports, streams, topic_reports
 
-MODULES = (topic_reports, keyed_jobs, publishing, streams)
+MODULES = (topic_reports, keyed_jobs, publishing, streams, series_reports)
 
 
 def jobs() -> dict:

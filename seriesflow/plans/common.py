@@ -14,6 +14,7 @@ from seriesflow.sources.topics import ARRIVAL, POSITION, TopicSource, distinct_m
 from seriesflow.workspace import configure, run_folder, table_path
 
 MTM_TOPIC = "mtm_topic"
+LATE_TOPIC = "mtm_late_topic"
 LINE_TOPIC = "line_topic"
 
 
@@ -25,6 +26,10 @@ def mtm_source(folder: str, **kw) -> TopicSource:
     return dump_source(folder, MTM_TOPIC, **kw)
 
 
+def late_source(folder: str, **kw) -> TopicSource:
+    return dump_source(folder, LATE_TOPIC, **kw)
+
+
 def line_source(folder: str, **kw) -> TopicSource:
     return dump_source(folder, LINE_TOPIC, **kw)
 

@@ -7,6 +7,8 @@ tables hold.  In production the same queries run until stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable, quarantine_table
 from seriesflow.sources.topics import ENVELOPE, TopicSource, distinct_messages
 from seriesflow.plans import topic_reports
-from seriesflow.plans.common import Run, line_source, mtm_source
+from seriesflow.plans.common import Run, late_source, line_source, mtm_source, table
+from seriesflow.sinks.keyed_store import FileKeyedStore
 from seriesflow.streaming import pipelines as P
+from seriesflow.streaming import stateful
 
 FOREACH_COLUMNS = ["topic", "partition", "offset", "sc", "date", "mtms"]
 FOREACH_SCHEMA = "topic STRING, `partition` INT, `offset` BIGINT, sc BIGINT, date INT, mtms STRING"
@@ -107,6 +111,32 @@ def foreach_sink_delivery(spark: SparkSession, folder: str, source: TopicSource
     return distinct_messages(stored).select(*[F.col(c) for c in FOREACH_COLUMNS])
 
 
+def stream_complete_series(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the MTM topics and writes each job's series for a scenario once all 76 dates have come."""
+    run = Run(spark, "stream_complete_series")
+    series = SegmentedTable(spark, run.namespace, "complete_series", stateful.SERIES_DDL, run.warehouse)
+    P.drain(stateful.start_complete_series_stream(spark, source or mtm_source(folder), series, run.path("checkpoint")))
+    return stateful.complete_series(series)
+
+
+def stream_to_external_store(spark: SparkSession, folder: str, source: TopicSource | None = None) -> DataFrame:
+    """Streams the latest vector of each scenario key into a store outside the catalog that holds ``mtm_latest`` before."""
+    run = Run(spark, "stream_to_external_store")
+    store = FileKeyedStore(spark, run.path("store"))
+    store.upsert(table(spark, folder, "mtm_latest"))
+    P.drain(stateful.start_store_stream(spark, source or mtm_source(folder), store, run.path("checkpoint")))
+    return store.read()
+
+
+def stream_hourly_traffic(spark: SparkSession, folder: str, sources: Sequence[TopicSource] | None = None) -> DataFrame:
+    """Streams all topics and counts their messages and bytes per hour of the messages' own time."""
+    run = Run(spark, "stream_hourly_traffic")
+    traffic = SegmentedTable(spark, run.namespace, "hourly_traffic", stateful.TRAFFIC_DDL, run.warehouse)
+    sources = sources or (mtm_source(folder), late_source(folder), line_source(folder))
+    P.drain(stateful.start_traffic_stream(spark, sources, traffic, run.path("checkpoint")))
+    return stateful.hourly_traffic(traffic)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the input tables registered as views under their own
 # names.  It states what the stream above delivers and is used to test it.
@@ -115,6 +145,14 @@ TOPIC_SCAN_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM mtm_topic
 """
 
+STREAM_HOURLY_TRAFFIC_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour_start, count(*) AS messages,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM
+      (SELECT * FROM mtm_topic UNION ALL SELECT * FROM mtm_late_topic UNION ALL SELECT * FROM line_topic))
+GROUP BY ALL
+"""
+
 # Accepted event lines, parsed: three ';' fields trimmed of spaces, tabs, CR and LF.
 INGEST_EVENT_LINES_SQL = topic_reports.LINES_CTE_SQL + f"""
 SELECT topic, "partition", "offset", TRY_CAST(substr(u, 9) AS BIGINT) AS user_id, ts, event FROM (

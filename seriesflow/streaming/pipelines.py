@@ -42,14 +42,16 @@ PER_BATCH_DDL = "batch_id BIGINT, sc BIGINT, mtms ARRAY<STRING>, n INT"
 log = logging.getLogger("seriesflow.streaming")
 
 
-def _start(
+def start_batches(
     stream: DataFrame,
     name: str,
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     trigger: dict | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    """Starts a named query that hands each micro-batch and its number to ``handle``."""
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(handle)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -125,7 +127,7 @@ def start_keyed_table_stream(
         finally:
             decoded.unpersist()
 
-    return _start(stream_topic(spark, source, starting), name, checkpoint, handle, trigger)
+    return start_batches(stream_topic(spark, source, starting), name, checkpoint, handle, trigger)
 
 
 def start_decoded_records_stream(
@@ -136,8 +138,9 @@ def start_decoded_records_stream(
     checkpoint: str,
     name: str = "mtm-decoded-records",
     interval: str = "10 seconds",
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Decodes and flattens messages every ``interval`` of processing time into a records table."""
+    """Decodes and flattens messages every ``interval`` of processing time, unless ``trigger`` is given, into a records table."""
     records.provision()
     quarantine.provision()
     owner = owner_of(checkpoint)
@@ -152,7 +155,7 @@ def start_decoded_records_stream(
         finally:
             decoded.unpersist()
 
-    return _start(stream_topic(spark, source), name, checkpoint, handle, {"processingTime": interval})
+    return start_batches(stream_topic(spark, source), name, checkpoint, handle, trigger or {"processingTime": interval})
 
 
 def start_line_ingest_stream(
@@ -180,7 +183,7 @@ def start_line_ingest_stream(
         finally:
             parsed.unpersist()
 
-    return _start(stream_topic(spark, source), name, checkpoint, handle, trigger)
+    return start_batches(stream_topic(spark, source), name, checkpoint, handle, trigger)
 
 
 def start_topic_copy_stream(
@@ -198,7 +201,7 @@ def start_topic_copy_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_segment(distinct_messages(batch), segment_name(owner, batch_id))
 
-    return _start(stream_topic(spark, source), name, checkpoint, handle, trigger)
+    return start_batches(stream_topic(spark, source), name, checkpoint, handle, trigger)
 
 
 def start_per_batch_series(
@@ -218,7 +221,7 @@ def start_per_batch_series(
         valid = decoded.where(F.col("error").isNull()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         table.write_segment(collect_series_per_batch(valid), segment_name(owner, batch_id))
 
-    return _start(stream_topic(spark, source), name, checkpoint, handle, trigger)
+    return start_batches(stream_topic(spark, source), name, checkpoint, handle, trigger)
 
 
 def start_foreach_delivery(

@@ -6,9 +6,9 @@ import math
 import duckdb
 import pytest
 
-from seriesflow.plans import keyed_jobs, publishing, streams, topic_reports
+from seriesflow.plans import keyed_jobs, publishing, series_reports, streams, topic_reports
 
-TABLES = ["mtm_topic", "line_topic", "consumer_offsets", "mtm_records", "user_events", "mtm_latest"]
+TABLES = ["mtm_topic", "line_topic", "consumer_offsets", "mtm_records", "user_events", "mtm_latest", "mtm_late_topic", "keyed_segments"]
 
 CASES = {
     "project_envelope": (topic_reports.project_envelope, topic_reports.PROJECT_ENVELOPE_SQL),
@@ -32,6 +32,9 @@ CASES = {
     "format_event_lines": (publishing.event_lines, publishing.FORMAT_EVENT_LINES_SQL),
     "topic_scan": (streams.topic_scan, streams.TOPIC_SCAN_SQL),
     "ingest_event_lines": (streams.ingest_event_lines, streams.INGEST_EVENT_LINES_SQL),
+    "stream_hourly_traffic": (streams.stream_hourly_traffic, streams.STREAM_HOURLY_TRAFFIC_SQL),
+    "keyed_table_size_report": (series_reports.keyed_table_size_report, series_reports.KEYED_TABLE_SIZE_REPORT_SQL),
+    "user_sessions": (series_reports.user_sessions, series_reports.USER_SESSIONS_SQL),
     "generate_series": (publishing.generate_load_series, publishing.GENERATE_SERIES_SQL),
 }
 
