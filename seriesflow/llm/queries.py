@@ -14,7 +14,7 @@ from seriesflow.llm.mixing import mix_sources
 from seriesflow.llm.near_duplicates import near_duplicates
 from seriesflow.llm.page_text import extract_texts
 from seriesflow.llm.quality import fit_quality, score_quality
-from seriesflow.llm.repeated_lines import remove_repeated_lines
+from seriesflow.llm.repeated_passages import remove_repeated_passages
 from seriesflow.llm.texts import Tables, read_table, remainder
 
 
@@ -54,9 +54,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", "contaminated", "leaks")
 
 
-def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one holds."""
-    return remove_repeated_lines(read_table(spark, folder, "documents")).withColumn("n_removed", F.size("removed"))
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of over 50 words that an earlier one holds."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).withColumn("n_removed", F.size("removed"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

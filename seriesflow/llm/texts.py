@@ -105,6 +105,14 @@ def word_hashes(tokens: list[bytes]) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
+def stretches(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of words from ``starts`` up to ``ends``, read off running sums of the words' hashes."""
+    size = 1 << max(10, int(len(hashes)).bit_length())
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(BASE, size)[: len(hashes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, size)[starts])
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles; a shorter text is one shingle, an empty one has none."""
     hashes = word_hashes(words(text))

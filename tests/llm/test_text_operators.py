@@ -13,7 +13,6 @@ from seriesflow.llm.licenses import KNOWN, MIT, scan_licenses
 from seriesflow.llm.mixing import mix_sources, rake
 from seriesflow.llm.page_text import blocks, extract_texts
 from seriesflow.llm.quality import fit_quality, score_quality
-from seriesflow.llm.repeated_lines import remove_repeated_lines
 from seriesflow.llm.texts import Tables, read_table, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, path int"
@@ -70,16 +69,6 @@ def test_leaks_in_odd_rows(spark):
     assert plain(None) == b""
 
 
-def test_repeated_lines_keep_the_first_occurrence(spark):
-    line, other = "one two three four five", "ONE  two three\tfour five"
-    rows = [(3, f"own text\n{other}\nend"), (1, f"{line}\nmore"), (2, f"a\n{line}"), (None, line), (4, f"{line}\n{line}"), (6, "a b\na b"), *ODD]
-    found = {(r.doc_id, r.text): [(s.start, s.end) for s in r.removed] for r in remove_repeated_lines(frame(spark, rows)).collect()}
-    assert found[1, f"{line}\nmore"] == [] and found[2, "a"] == [(2, 2 + len(line))]
-    assert found[3, "own text\nend"] == [(9, 9 + len(other))] and found[None, ""] == [(0, len(line))]
-    assert len(found[4, ""]) == 2 and found[6, "a b\na b"] == [] and found[1, None] == []
-    assert remove_repeated_lines(frame(spark, [])).collect() == []
-
-
 def test_raked_weights_meet_all_margins(spark):
     tokens = np.array([10.0, 20, 30, 40])
     members, targets = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5]), np.array([0.3, 0.7])]
