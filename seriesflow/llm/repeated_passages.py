@@ -19,24 +19,43 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXT = ["mark", "sum"]
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value of each stretch of ``width`` values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[: len(values) - width + size], values[width - size :])
+
+
 def unit_bounds(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Where units begin: at the last of the words with the smallest hash in each stretch of ``length // 2`` words.
+    """Where units begin: at each word that has the least hash of some stretch of ``length // 2`` words.
 
     Only the words themselves decide, so a passage is cut alike in every text.  One of ``length`` words holds a whole unit at least.
     """
     width = length // 2
     if len(hashes) < width:
         return np.zeros(0, int)
-    smallest = np.lib.stride_tricks.sliding_window_view(hashes, width)[:, ::-1].argmin(axis=1)
-    return np.unique(np.arange(len(smallest)) + width - 1 - smallest)
+    # No stretch with a word has a least hash above the word's own.  The greatest of them is its own if the word is the least somewhere.
+    padded = np.concatenate([np.zeros(width - 1, np.uint64), least_of(hashes, width), np.zeros(width - 1, np.uint64)])
+    return np.flatnonzero(~least_of(~padded, width) == hashes)
 
 
-def window_starts(starts: np.ndarray, ends: np.ndarray, n: int, length: int) -> np.ndarray:
-    """First words of all windows of ``length`` words, in a text of ``n``, that hold one of the given units."""
-    edges = np.zeros(n + 2, int)
-    np.add.at(edges, np.maximum(ends - length, 0), 1)
-    np.add.at(edges, np.minimum(starts, n - length) + 1, -1)
-    return np.flatnonzero(np.cumsum(edges) > 0)
+def window_starts(hashes: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray:
+    """First words of the windows of ``length`` words that can occur elsewhere, as all their units do; ``repeated`` says where those begin.
+
+    Words outside a window may add a bound near its ends.  Only units whose two bounds follow from stretches inside it count.
+    """
+    bounds, width, last = unit_bounds(hashes, length), length // 2, len(hashes) - length
+    around = (bounds[:, None] + np.arange(1 - width, 1)).clip(0, len(hashes) - width)
+    decides = least_of(hashes, width)[around] == hashes[bounds][:, None]
+    places = np.arange(len(bounds))
+    earliest, latest = around[places, decides.argmax(axis=1)], around[places, width - 1 - decides[:, ::-1].argmax(axis=1)]
+    single = ~np.isin(bounds[:-1], repeated)
+    low, high = np.maximum(earliest[1:] + width - length, 0)[single], np.minimum(latest[:-1], last)[single] + 1
+    edges = np.zeros(last + 2, int)
+    np.add.at(edges, low[low < high], 1)
+    np.add.at(edges, high[low < high], -1)
+    return np.flatnonzero(np.cumsum(edges[:-1]) == 0)
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[dict[str, int]]]:
@@ -63,34 +82,33 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     stays.  A passage that repeats right after itself stays once.  Null texts stay null.  Rows without an id rank last.  Rows that
     repeat an id with the same text are treated alike.  Other columns are ignored.
 
-    Texts are cut into units of about a quarter of ``min_words`` words, whose hashes are grouped over all documents.  Only around
-    units that occur in several places are all windows of ``min_words`` words hashed and grouped, so the result is that of comparing all
-    windows.  Equal texts are searched once.
+    Texts are cut into units of about a quarter of ``min_words`` words, whose hashes are grouped over all documents.  Then all windows of
+    ``min_words`` words are hashed and grouped that hold no unit that occurs only once, so the result is that of comparing all windows.
+    Equal texts are searched once.
     """
     tables = Tables(docs.sparkSession, "repeated-passages")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"), F.xxhash64(F.lit(1), "text").alias("sum"))
 
     def units(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
-        rows, found = [np.zeros(0, int)], [(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int))]
+        rows, found = [np.zeros(0, int)], [(np.zeros(0, np.uint64), np.zeros(0, int))]
         for i, body in enumerate(batch.column("body")):
             hashes = word_hashes(words(body.as_py()))
             bounds = unit_bounds(hashes, min_words) if len(hashes) >= min_words else np.zeros(0, int)
             if len(bounds) > 1:
                 rows.append(np.full(len(bounds) - 1, i))
-                found.append((stretches(hashes, bounds[:-1], bounds[1:]), bounds[:-1], bounds[1:]))
-        digest, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
-        return np.concatenate(rows), [pa.array(digest.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))]
+                found.append((stretches(hashes, bounds[:-1], bounds[1:]), bounds[:-1]))
+        digest, start = (np.concatenate(x) for x in zip(*found, strict=True))
+        return np.concatenate(rows), [pa.array(digest.view(np.int64)), pa.array(start.astype(np.int32))]
 
     def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
         rows, found = [np.zeros(0, int)], [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, int))]
-        for i, (body, held) in enumerate(zip(batch.column("body"), batch.column("units"), strict=True)):
+        for i, (body, repeated) in enumerate(zip(batch.column("body"), batch.column("units"), strict=True)):
             hashes = word_hashes(words(body.as_py()))
-            starts, ends = (held.values.field(k).to_numpy() for k in (0, 1))
-            at = window_starts(starts, ends, len(hashes), min_words)
+            at = window_starts(hashes, repeated.values.to_numpy(), min_words)
             rows.append(np.full(len(at), i))
             found.append((stretches(hashes, at, at + min_words), stretches(hashes * MIX_2 ^ hashes >> np.uint64(32), at, at + min_words), at))
         first, second, place = (np.concatenate(x) for x in zip(*found, strict=True))
-        return np.concatenate(rows), [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(place.astype(np.int32))]
+        return np.concatenate(rows), [pa.array(first.view(np.int64)), pa.array(second.astype(np.uint32).view(np.int32)), pa.array(place.astype(np.int32))]
 
     def cleaned(batch: pa.RecordBatch) -> tuple[None, list]:
         new = []
@@ -103,26 +121,27 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     owner = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"))
     body = docs.select(*TEXT, F.col("text").cast("binary").alias("body"))
-    cut = tables.keep(map_batches(body, ["body", "sum"], "digest long, start int, end int", units))
+    cut = tables.keep(map_batches(body, ["body", "sum"], "digest long, start int", units))
     where = F.xxhash64("mark", "start")
     repeated = cut.groupBy("digest").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a != b").select("digest")
-    held = cut.join(repeated, "digest", "left_semi").groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("units"))
+    held = cut.join(repeated, "digest", "left_semi").groupBy("mark").agg(F.collect_set("start").alias("units"))
     # One row for each text that other rows share or that holds repeated units: few, next to the documents.
     texts = docs.where(F.col("text").isNotNull()).groupBy(*TEXT).agg(F.min(owner).alias("first"), F.max(owner).alias("final")).join(held, "mark", "left")
     texts = tables.keep(texts.where("first != final or units is not null"))
 
+    # From here on a text goes by its first id and one hash.
     searched = docs.join(texts.where("units is not null").select(*TEXT, "first", "units"), TEXT).where(owner == F.col("first"))
-    searched = searched.select(*TEXT, "first", F.col("text").cast("binary").alias("body"), "units")
-    hashed = tables.keep(map_batches(searched, ["body", "units"], "h1 long, h2 long, place int", windows))
-    at = F.struct("first", *TEXT, "place")
-    kept = hashed.groupBy("h1", "h2").agg(F.min(at).alias("kept"), F.max(at).alias("final")).where("kept != final").drop("final")
+    searched = searched.select("first.*", "mark", F.col("text").cast("binary").alias("body"), "units")
+    hashed = tables.keep(map_batches(searched, ["body", "units"], "h1 long, h2 int, place int", windows))
+    at = F.struct("last", "id", "mark", "place")
+    kept = hashed.groupBy("h1", "h2").agg(F.min(at).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = hashed.join(kept, ["h1", "h2"]).where(at != F.col("kept"))
-    itself = (F.col("mark") == F.col("kept.mark")) & (F.col("sum") == F.col("kept.sum"))
+    itself = (F.col("mark") == F.col("kept.mark")) & F.col("id").eqNullSafe(F.col("kept.id"))
     start = F.when(itself, F.greatest("place", F.col("kept.place") + min_words)).otherwise(F.col("place"))
-    spans = later.select(*TEXT, start.alias("start"), (F.col("place") + min_words).alias("end")).where("start < end")
-    spans = spans.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = later.select(F.struct("last", "id").alias("first"), "mark", start.alias("start"), (F.col("place") + min_words).alias("end")).where("start < end")
+    spans = spans.groupBy("first", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-    changes = tables.keep(texts.select(*TEXT, "first", (F.col("first") != F.col("final")).alias("shared")).join(spans, TEXT, "left").where("shared or spans is not null"))
+    changes = tables.keep(texts.select(*TEXT, "first", (F.col("first") != F.col("final")).alias("shared")).join(spans, ["first", "mark"], "left").where("shared or spans is not null"))
     found = docs.join(changes, TEXT, "left")
     copy = F.coalesce(F.col("shared") & (owner != F.col("first")), F.lit(False))
     found = found.select("doc_id", "text", copy.alias("copy"), F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
