@@ -123,7 +123,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     body = docs.select(*TEXT, F.col("text").cast("binary").alias("body"))
     cut = tables.keep(map_batches(body, ["body", "sum"], "digest long, start int", units))
     where = F.xxhash64("mark", "start")
-    repeated = cut.groupBy("digest").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a != b").select("digest")
+    # Kept, so that the join reads plain tables, whose hot keys adaptive execution can split.
+    repeated = tables.keep(cut.groupBy("digest").agg(F.min(where).alias("a"), F.max(where).alias("b")).where("a != b").select("digest"))
     held = cut.join(repeated, "digest", "left_semi").groupBy("mark").agg(F.collect_set("start").alias("units"))
     # One row for each text that other rows share or that holds repeated units: few, next to the documents.
     texts = docs.where(F.col("text").isNotNull()).groupBy(*TEXT).agg(F.min(owner).alias("first"), F.max(owner).alias("final")).join(held, "mark", "left")
@@ -134,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     searched = searched.select("first.*", "mark", F.col("text").cast("binary").alias("body"), "units")
     hashed = tables.keep(map_batches(searched, ["body", "units"], "h1 long, h2 int, place int", windows))
     at = F.struct("last", "id", "mark", "place")
-    kept = hashed.groupBy("h1", "h2").agg(F.min(at).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    kept = tables.keep(hashed.groupBy("h1", "h2").agg(F.min(at).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = hashed.join(kept, ["h1", "h2"]).where(at != F.col("kept"))
     itself = (F.col("mark") == F.col("kept.mark")) & F.col("id").eqNullSafe(F.col("kept.id"))
     start = F.when(itself, F.greatest("place", F.col("kept.place") + min_words)).otherwise(F.col("place"))
