@@ -148,3 +148,14 @@ def test_generated_series_by_key_index(spark):
     first = [r for r in rows if r.date == 1 and r.job_id == generate_keys(spark, 1).first().job_id][0]
     assert first.mtms[0] == 0.9851114812961723
     assert len(rows) == 3 * 76 and all(len(r.mtms) == 2 and all(0 <= x < 1 for x in r.mtms) for r in rows)
+
+
+def test_valid_lines_are_all_accepted_with_one_pattern_match(spark):
+    start = "timestamp_seconds(1430438400 + id * 4127)"
+    lines = spark.range(50_000).selectExpr("id", f"cast({start} as timestamp_ntz) as want", "if(id % 2 = 0, ' ', 'T') as mid").selectExpr(
+        "*", "encode(concat('user_id:', id, ';', date_format(want, 'yyyy-MM-dd'), mid, date_format(want, 'HH:mm:ss'), ';e'), 'UTF-8') as value"
+    )
+    parsed = parse_event_lines(lines)
+    assert parsed.where("reason is not null or ts != want or user_id != id or event != 'e'").count() == 0
+    plan = parsed.where("reason = 'bad timestamp'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") <= 6
