@@ -11,6 +11,8 @@ table whatever the partitioning.  A double is the first 13 hex digits of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +32,16 @@ def _signed_long(hex16: Column) -> Column:
 
 
 def generate_series(
-    keys: DataFrame, seed: int = 42, dates: int = DATES, width: int = WIDTH, key_col: str | None = None
+    keys: DataFrame, seed: int = 42, dates: int = DATES, width: int = WIDTH, key_col: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``job_id, sc, date, mtms`` for every key in ``keys`` and every date 1..``dates``.
 
     The hashed text names the key by ``key_col`` when given (such as the key's
-    index from :func:`generate_keys`), otherwise by ``<job_id>:<sc>``.
+    index from :func:`generate_keys`), otherwise by ``<job_id>:<sc>``.  Columns of ``keys`` in ``keep`` are kept.
     """
     key_text = F.col(key_col).cast("string") if key_col else F.concat_ws(":", F.col("job_id"), F.col("sc").cast("string"))
     expanded = keys.select(
-        "job_id", "sc", key_text.alias("_key"), F.explode(F.sequence(F.lit(1), F.lit(dates))).alias("date")
+        "job_id", "sc", *keep, key_text.alias("_key"), F.explode(F.sequence(F.lit(1), F.lit(dates))).alias("date")
     )
     prefix = F.concat_ws(":", F.lit(str(seed)), F.col("_key"), F.col("date").cast("string"))
     mtms = F.transform(

@@ -7,14 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.vectors import render_key, render_vector
 from seriesflow.operators import exposure, sessions
 from seriesflow.operators.messages import decode_messages
+from seriesflow.operators.ordered import max_before_within_groups
 from seriesflow.operators.records import encode_records, valid_staged
 from seriesflow.operators.series import latest_per_key
-from seriesflow.plans.common import Run, all_valid, mtm_source, table
+from seriesflow.plans.common import Run, all_valid, distinct_valid, mtm_source, table
+from seriesflow.sinks.tables import SegmentedTable
 from seriesflow.sinks.topics import TopicSink, publish
-from seriesflow.sources.topics import TopicSource, read_topic, small_side
+from seriesflow.sources.topics import ARRIVAL, POSITION, TopicSource, read_topic, small_side
+from seriesflow.workspace import checkpoint_root
 
+HISTORY_DDL = "sc STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, mtms STRING"
+#: A key's values of one day are scanned in one task.
+MICROS_A_DAY = 86_400_000_000
 REPAIR_TARGET = "risk.mtm.repaired"
 SERIES_DATE = ["job_id", "sc", "date"]
 
@@ -37,6 +44,45 @@ def scenario_moves_from_base(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.moves_from_base(spark.read.parquet(run.path("latest")))
 
 
+def portfolio_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole portfolio's 99 % value at risk and expected shortfall by date and place in the vector."""
+    run = Run(spark, "portfolio_value_at_risk")
+    _latest(spark, folder).write.parquet(run.path("latest"))
+    return exposure.value_at_risk(spark.read.parquet(run.path("latest")))
+
+
+def outlying_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values far outside the range usual for their date, as a broken pricing run leaves them."""
+    checkpoint_root(spark)
+    return exposure.outlying_values(_latest(spark, folder))
+
+
+def restated_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Series dates that were sent more than once, with their first and latest vector and whether these differ.
+
+    A replayed delivery doesn't count.  NaN equals NaN here, and -0.0 equals 0.0.
+    """
+    sent = distinct_valid(spark, folder, [*SERIES_DATE, "mtms", "timestamp"])
+    vector, order = F.struct("mtms"), F.struct(*ARRIVAL)
+    found = sent.groupBy(*SERIES_DATE).agg(F.count("*").alias("messages"), F.min_by(vector, order).alias("a"), F.max_by(vector, order).alias("b")).where("messages > 1")
+    found = found.select(*SERIES_DATE, "messages", F.col("a.mtms").alias("first_mtms"), F.col("b.mtms").alias("latest_mtms"))
+    differs = F.exists(F.zip_with("first_mtms", "latest_mtms", lambda x, y: ~x.eqNullSafe(y)), lambda x: x)
+    return found.withColumn("changed", (F.size("first_mtms") != F.size("latest_mtms")) | differs)
+
+
+def keyed_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the keyed table held for each scenario key and when; rows without an end are what it holds now."""
+    run = Run(spark, "keyed_table_history")
+    values = latest_per_key(all_valid(spark, folder), ["sc", "timestamp"], ["mtms"], POSITION)
+    # Counted back from the latest value, so that the one before in order is the one that follows in time.
+    back = values.select("sc", "timestamp", render_vector(F.col("mtms")).alias("mtms"), (-F.unix_micros("timestamp")).alias("back"))
+    ends = max_before_within_groups(back, ["sc"], ["back"], "back", "next", integer_tail=True, span=MICROS_A_DAY)
+    history = SegmentedTable(spark, run.namespace, "keyed_history", HISTORY_DDL, run.warehouse).provision()
+    rows = ends.select(render_key(F.col("sc")).alias("sc"), F.col("timestamp").alias("valid_from"), F.timestamp_micros(-F.col("next")).alias("valid_to"), "mtms")
+    history.write_segment(rows, "history")
+    return history.rows()
+
+
 def user_sessions(spark: SparkSession, folder: str, gap: dt.timedelta = sessions.GAP) -> DataFrame:
     """Each user's events grouped into sessions that inactivity separates."""
     return sessions.user_sessions(table(spark, folder, "user_events"), gap)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.operators.generate import DATES
+from seriesflow.operators.messages import decode_messages
 from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable, quarantine_table
 from seriesflow.sources.topics import ENVELOPE, TopicSource, distinct_messages
@@ -19,7 +21,7 @@ from seriesflow.plans import topic_reports
 from seriesflow.plans.common import Run, late_source, line_source, mtm_source, table
 from seriesflow.sinks.keyed_store import FileKeyedStore
 from seriesflow.streaming import pipelines as P
-from seriesflow.streaming import stateful
+from seriesflow.streaming import load, stateful
 
 FOREACH_COLUMNS = ["topic", "partition", "offset", "sc", "date", "mtms"]
 FOREACH_SCHEMA = "topic STRING, `partition` INT, `offset` BIGINT, sc BIGINT, date INT, mtms STRING"
@@ -137,6 +139,21 @@ def stream_hourly_traffic(spark: SparkSession, folder: str, sources: Sequence[To
     return stateful.hourly_traffic(traffic)
 
 
+LOAD_TARGET = "risk.mtm.load-test"
+
+
+def stream_load_test(spark: SparkSession, folder: str, topic: str = LOAD_TARGET, rate: int = 20_000, seed: int = 42, run: Run | None = None) -> DataFrame:
+    """Sends made-up series for every staged job and scenario to a topic, ``rate`` messages a second, and reads them back decoded.
+
+    Called again with the same ``run``, a test that was stopped goes on where it was.
+    """
+    run = run or Run(spark, "stream_load_test")
+    keys = load.numbered_keys(table(spark, folder, "mtm_records"), run.path("keys"))
+    sent = SegmentedTable(spark, run.namespace, "load_topic", P.ENVELOPE_DDL, run.warehouse)
+    load.run_until_sent(load.start_load_stream(spark, keys, topic, sent, run.path("checkpoint"), rate, seed), keys.count() * DATES)
+    return decode_messages(sent.rows()).select("job_id", "sc", "date", "mtms", "partition", "offset")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the input tables registered as views under their own
 # names.  It states what the stream above delivers and is used to test it.

@@ -126,3 +126,67 @@ def test_gaps_of_the_topic_are_repaired_once(spark, folder, tmp_path):
         spark.read.parquet(str(tmp_path / series_reports.REPAIR_TARGET)).write.mode("append").parquet(str(tmp_path / "both"))
     again = series_reports.repair_topic_gaps(spark, folder, TopicSource(path=str(tmp_path / "both")), TopicSink(folder=str(tmp_path / "again")))
     assert again.count() == 0
+
+
+def covering(values, percent):
+    return next(v for i, v in enumerate(sorted(values), 1) if 100 * i >= percent * len(values))
+
+
+def test_portfolio_value_at_risk(spark, folder):
+    values, losses = latest(folder), {}
+    for (job, sc, date), mtms in values.items():
+        for pos, (base, x) in enumerate(zip(values.get((job, 0, date), []), mtms, strict=False)):
+            if sc and math.isfinite(base) and math.isfinite(x):
+                losses.setdefault((date, pos), {}).setdefault(sc, []).append(base - x)
+    got = {(r["date"], r["pos"]): r for r in series_reports.portfolio_value_at_risk(spark, folder).collect()}
+    assert got.keys() == losses.keys() and losses
+    for key, scenarios in losses.items():
+        sums = [math.fsum(x) for x in scenarios.values()]
+        var, scale = covering(sums, 99), max(map(abs, sums)) + 1
+        assert got[key]["scenarios"] == len(sums) and math.isclose(got[key]["var99"], var, abs_tol=1e-9 * scale)
+        tail = [x for x in sums if x >= var - 1e-9 * scale]
+        assert math.isclose(got[key]["es99"], math.fsum(tail) / len(tail), abs_tol=1e-9 * scale)
+
+
+def test_outlying_values(spark, folder):
+    groups = {}
+    for (job, sc, date), mtms in latest(folder).items():
+        for pos, x in enumerate(mtms):
+            if math.isfinite(x):
+                groups.setdefault((date, pos), []).append((job, sc, x))
+    want = []
+    for (date, pos), rows in groups.items():
+        q1, q3 = (covering([r[2] for r in rows], p) for p in (25, 75))
+        low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        want += [(job, sc, date, pos, x, low, high) for job, sc, x in rows if x < low or x > high]
+    assert sorted(map(tuple, series_reports.outlying_values(spark, folder).collect())) == sorted(want) and want
+
+
+def test_restated_values(spark, folder):
+    sent = {}
+    for m in brute.valid(brute.distinct_positions(brute.rows(folder, "mtm_topic"))):
+        sent.setdefault((m["job_id"], m["sc"], m["date"]), []).append(m)
+    want = {k: sorted(v, key=brute.arrival) for k, v in sent.items() if len(v) > 1}
+    got = {(r["job_id"], r["sc"], r["date"]): r for r in series_reports.restated_values(spark, folder).collect()}
+    assert got.keys() == want.keys() and want
+    for key, messages in want.items():
+        first, last, r = messages[0]["mtms"], messages[-1]["mtms"], got[key]
+        assert r["messages"] == len(messages) and brute.same_doubles(r["first_mtms"], first) and brute.same_doubles(r["latest_mtms"], last)
+        equal = len(first) == len(last) and all(x == y or x != x and y != y for x, y in zip(first, last, strict=True))
+        assert r["changed"] == (not equal)
+
+
+def test_keyed_table_history(spark, folder):
+    held = {}
+    for m in brute.valid(brute.rows(folder, "mtm_topic")):
+        at = held.setdefault(str(m["sc"]), {})
+        if m["timestamp"] not in at or brute.arrival(m) > brute.arrival(at[m["timestamp"]]):
+            at[m["timestamp"]] = m
+    got = {(r["sc"], r["valid_from"].timestamp()): r for r in series_reports.keyed_table_history(spark, folder).collect()}
+    assert len(got) == sum(map(len, held.values()))
+    for sc, versions in held.items():
+        times = sorted(versions)
+        for time, after in zip(times, [*times[1:], None], strict=True):
+            r = got[sc, time.timestamp()]
+            assert (r["valid_to"] and r["valid_to"].timestamp()) == (after and after.timestamp())
+            assert brute.same_doubles(brute.parse_text(r["mtms"]), versions[time]["mtms"])
