@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ ASIDE_WORDS = re.compile(
     re.I,
 )
 #: Elements that hold the main text.  What they hold stays, however often a site repeats it.
-MAIN = re.compile(r"/(?:article|main)(?=[./]|$)")
+MAIN = {"article", "main"}
 #: Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that show nothing where they stand, so the line goes on after them.
@@ -38,37 +40,52 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 ENDS_P = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: Elements that close no ancestor across them.
 SCOPES = {"table", "ul", "ol", "dl", "article", "section", "div", "main", "body"}
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>", re.S)
+#: A tag that never ends takes the rest of the page.  Nothing is read in two ways, so the time is linear.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
+class Element(NamedTuple):
+    """An open element: ``path`` is a digest of the elements and classes down to it, 0 inside the main elements."""
+
+    name: str
+    path: int
+    left_out: bool
+
+
+def blocks(page: str | None) -> list[tuple[int, str]]:
     """The text blocks of a page outside menus, adverts and the like: the path of elements to each, and its text."""
     page = page or ""
-    out: list[tuple[str, str]] = []
-    #: Open elements: name, path so far, and whether their text is left out.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    out: list[tuple[int, str]] = []
+    stack = [Element("", 1, False)]
+    opened: Counter[str] = Counter()
     held: list[str] = []
 
     def end_block() -> None:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             if text:
-                out.append((next(path for name, path, _ in reversed(stack) if name not in INLINE), text))
+                out.append((stack[-1].path, text))
             held.clear()
 
+    def cut(k: int) -> None:
+        opened.subtract(x.name for x in stack[k:])
+        del stack[k:]
+
     def close(names: set[str]) -> None:
+        if not any(opened[n] for n in names):
+            return
         for k in range(len(stack) - 1, 0, -1):
-            if stack[k][0] in names:
-                del stack[k:]
+            if stack[k].name in names:
+                cut(k)
                 return
-            if stack[k][0] in SCOPES:
+            if stack[k].name in SCOPES:
                 return
 
     at = 0
     while True:
         found = MARKUP.search(page, at)
-        if not stack[-1][2]:
+        if not stack[-1].left_out:
             held.append(page[at : found.start() if found else len(page)])
         if not found:
             break
@@ -79,9 +96,8 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         if name not in INLINE and name not in UNSEEN:
             end_block()
         if found[1]:
-            if any(x[0] == name for x in stack):
-                while stack.pop()[0] != name:
-                    pass
+            if opened[name]:
+                cut(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name))
             continue
         if name in ENDS_P:
             close({"p"})
@@ -89,14 +105,19 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             close(ENDS[name])
         if name not in VOID:
             marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(found[3])} if "=" in found[3] else {}
-            left_out = stack[-1][2] or name in ASIDE or any(ASIDE_WORDS.search(v) for v in marks.values()) and name not in ("html", "body")
-            path = stack[-1][1] if name in INLINE else f"{stack[-1][1]}/{name}" + "".join(f".{c}" for c in marks.get("class", "").split())
+            left_out = stack[-1].left_out or name in ASIDE or any(ASIDE_WORDS.search(v) for v in marks.values()) and name not in ("html", "body")
+            path = stack[-1].path
+            if name in MAIN:
+                path = 0
+            elif path and name not in INLINE:
+                path = _digest(" ".join([str(path), name, *marks.get("class", "").split()]))
             if name in RAW:
                 end = re.compile(f"</{name}", re.I).search(page, at)
                 if not left_out:
                     held.append(page[at : end.start() if end else len(page)])
                 at = end.start() if end else len(page)
-            stack.append((name, path, left_out))
+            stack.append(Element(name, path, left_out))
+            opened[name] += 1
     end_block()
     return out
 
@@ -113,11 +134,11 @@ def _nodes(batch: pa.RecordBatch) -> tuple[np.ndarray, list]:
     """For each page and path outside the main elements: digests of the whole page's text and of the content there, and its number of blocks."""
     rows, wholes, paths, contents, layouts = [], [], [], [], []
     for i, page in enumerate(batch.column("html").to_pylist()):
-        merged: dict[str, list[str]] = {}
+        merged: dict[int, list[str]] = {}
         found = blocks(page)
         whole = _digest("\n".join(text for _, text in found))
         for path, text in found:
-            if not MAIN.search(path):
+            if path:
                 merged.setdefault(path, []).append(text)
         for path, texts in merged.items():
             rows.append(i)
@@ -142,7 +163,7 @@ def noise_paths(tables: Tables, pages: DataFrame) -> DataFrame:
     A node is as important as the more varied of its content and its layout.  Pages with the same text count once, as copies
     of a page say nothing about its template.  Where few pages have been seen, a prior counts.
     """
-    nodes = map_batches(pages.select("host", "html"), ["html"], "whole long, path string, content long, layout long", _nodes)
+    nodes = map_batches(pages.select("host", "html"), ["html"], "whole long, path long, content long, layout long", _nodes)
     nodes = tables.keep(nodes.distinct())
     both = _entropy(nodes, "content").join(_entropy(nodes, "layout").drop("pages"), ["host", "path"])
     importance = (PRIOR * EVIDENCE + F.greatest("content", "layout") * F.col("pages")) / (F.col("pages") + EVIDENCE)

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -199,3 +200,16 @@ def test_base_scores_match_plain_counts(spark, rows):
 def test_the_model_beats_word_counts_on_held_out_texts(spark, data_root):
     held = queries.language_model_scores(spark, str(data_root / "sf0.01")).where("held_out")
     assert held.agg(F.sum("score") - F.sum("base_score")).first()[0] > 0
+
+
+@pytest.mark.parametrize("end, text", [
+    ("<a " + " ".join(f'x{i}="v{i}"' for i in range(1_000)), "Text"),
+    ("<div>" * 100_000 + "deep", "Text deep"),
+    ("<a " * 300_000, "Text"),
+    ("<!" * 200_000, "Text"),
+    ("<b>" * 50_000 + "</i>" * 50_000 + "end", "Text end"),
+])
+def test_broken_and_deeply_nested_pages_take_linear_time(end, text):
+    started = time.monotonic()
+    assert " ".join(t for _, t in blocks("<p>Text</p>" + end)) == text
+    assert time.monotonic() - started < 10
