@@ -24,6 +24,12 @@ from pyspark import cloudpickle
 log = logging.getLogger("seriesflow.sinks.foreach")
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` with the name that Arrow has for the file system: Hadoop's names for S3 differ."""
+    scheme, found, rest = folder.partition("://")
+    return f"s3://{rest}" if found and scheme in ("s3a", "s3n") else folder
+
+
 class JsonLinesRowWriter:
     """Writes each row as a JSON object per line under ``folder``."""
 
@@ -36,7 +42,7 @@ class JsonLinesRowWriter:
         self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._fs, root = pafs.FileSystem.from_uri(self.folder)
+        self._fs, root = pafs.FileSystem.from_uri(arrow_uri(self.folder))
         self._final = f"{root}/epoch={epoch_id}/part-{partition_id:05d}.jsonl"
         self._tmp = f"{root}/_incoming/{epoch_id}-{partition_id}-{uuid.uuid4().hex}.jsonl"
         self._fs.create_dir(f"{root}/_incoming", recursive=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from seriesflow.sinks.foreach import arrow_uri
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable
 from seriesflow.sinks.topics import TopicSink, publish
 
@@ -44,3 +45,7 @@ def test_keyed_table_keeps_the_latest_order_and_imported_rows(spark, tmp_path):
     keyed.write_segment(late, "b0")
     keyed.write_segment(early, "b1")
     assert {r.sc: r.mtms for r in keyed.read().collect()} == {"1": "b", "2": "new", "3": "kept"}
+
+
+def test_stores_named_as_hadoop_does_reach_arrow():
+    assert [arrow_uri(x) for x in ("s3a://bucket/a", "s3://bucket/a", "/data/a", "file:/a")] == ["s3://bucket/a", "s3://bucket/a", "/data/a", "file:/a"]
