@@ -16,15 +16,23 @@ from seriesflow.llm.texts import Tables, map_batches
 Q, EDITS = 8, 10
 #: Bytes of passages searched for in one pass over the documents, and of texts searched at once.
 PASSAGES_AT_ONCE, AT_ONCE = 2_000_000, 4_000_000
+#: Pairs of equal q-grams counted at once.
+PAIRS_AT_ONCE = 4_000_000
 #: Bits of the table that sorts out most positions, and the multiplier that spreads q-grams over it.
 BITS, SPREAD = 20, np.uint64(0x9E3779B97F4A7C15)
-#: White space becomes a blank of the same length, so offsets stay those of the original bytes.
-PLAIN = bytes(32 if i in b"\t\n\v\f\r" else i for i in range(256))
 SPANS = "array<struct<item_id:long,start:long,end:long,edits:int>>"
 
 
 def plain(text: bytes | None) -> bytes:
-    return (text or b"").lower().translate(PLAIN)
+    """Lower case with one blank between words, so that indentation neither hides a passage nor looks like one."""
+    return b" ".join((text or b"").lower().split())
+
+
+def original_places(text: bytes) -> np.ndarray:
+    """Where each byte of ``plain(text)`` stands in ``text``."""
+    data = np.frombuffer(text, np.uint8)
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(~blank | (blank & ~np.append(True, blank[:-1])))
 
 
 def allowed_edits(length: int) -> int:
@@ -92,33 +100,50 @@ class Passages:
         self.maybe = np.zeros(1 << BITS, bool)
         self.maybe[(self.codes * SPREAD) >> np.uint64(64 - BITS)] = True
 
+    def shared(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Positions in ``data`` of q-grams that passages hold, the places of these in the index, and the position that follows.
+
+        Each step stands for a bounded number of pairs.
+        """
+        codes = grams(data)
+        for begin in range(0, len(codes), AT_ONCE):
+            part = codes[begin : begin + AT_ONCE]
+            at = np.flatnonzero(self.maybe[(part * SPREAD) >> np.uint64(64 - BITS)])
+            slot = np.searchsorted(self.codes, part[at]).clip(max=len(self.codes) - 1)
+            real = self.codes[slot] == part[at]
+            at, slot = at[real] + begin, slot[real]
+            steps = np.flatnonzero(np.diff(np.cumsum(self.times[slot]) // PAIRS_AT_ONCE)) + 1
+            for low, high in zip([0, *steps], [*steps, len(at)], strict=True):
+                yield at[low:high], slot[low:high], int(at[high]) if high < len(at) else begin + len(part)
+
     def bands(self, data: bytes) -> np.ndarray:
         """Item and first diagonal of each band of ``data`` that shares as many q-grams with the item as the lemma asks of a match.
 
         Bands overlap by half and are twice as wide as the edits allow a match to stray, so each match lies within one.
+        Counts are kept only for bands that later positions can still add to.
         """
-        codes = grams(data)
-        at = np.flatnonzero(self.maybe[(codes * SPREAD) >> np.uint64(64 - BITS)])
-        slot = np.searchsorted(self.codes, codes[at]).clip(max=len(self.codes) - 1)
-        real = self.codes[slot] == codes[at]
-        at, slot = at[real], slot[real]
-        times = self.times[slot]
-        each = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[each]
-        width = self.edits[item] + 1
-        # Diagonals start at 0 for a passage that would end where the data begin.
-        half = (np.repeat(at, times) - self.offset[each] + self.lengths[item]) // width
         size, longest = len(data) + int(self.lengths.max()) + 2, int(self.lengths.max())
-        # A q-gram of the passage counts once in a half, however often the text repeats it there.
-        hits = np.sort((item * size + half) * longest + self.offset[each])
-        keys, n = np.unique(hits[np.diff(hits, prepend=-1) != 0] // longest, return_counts=True)
-        if not len(keys):
-            return np.zeros((0, 2), np.int64)
-        # A band whose first half has no q-gram is covered by the one that begins with its second half.
-        second = np.searchsorted(keys, keys + 1).clip(max=len(keys) - 1)
-        found = keys // size
-        full = n + np.where(keys[second] == keys + 1, n[second], 0) >= self.least[found]
-        return np.stack([found, keys % size * (self.edits[found] + 1)], axis=1)[full]
+        keys, n, found = np.zeros(0, np.int64), np.zeros(0, np.int64), [np.zeros(0, np.int64)]
+        for at, slot, following in self.shared(data):
+            times = self.times[slot]
+            each = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            item = self.item[each]
+            # Diagonals start at 0 for a passage that would end where the data begin.
+            half = (np.repeat(at, times) - self.offset[each] + self.lengths[item]) // (self.edits[item] + 1)
+            # A q-gram of the passage counts once in a half, however often the text repeats it there.
+            hits = np.sort((item * size + half) * longest + self.offset[each])
+            more, counts = np.unique(hits[np.diff(hits, prepend=-1) != 0] // longest, return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n, counts]), len(keys)).astype(np.int64)
+            # A band whose first half has no q-gram is covered by the one that begins with its second half.
+            second = np.searchsorted(keys, keys + 1).clip(max=max(len(keys) - 1, 0))
+            item = keys // size
+            full = n + np.where(keys[second] == keys + 1, n[second], 0) >= self.least[item]
+            ended = (keys % size + 2) * (self.edits[item] + 1) <= following
+            found.append(keys[full & (ended | (following > len(data) - Q))])
+            keys, n = keys[~ended], n[~ended]
+        keys = np.sort(np.concatenate(found))
+        return np.stack([keys // size, keys % size * (self.edits[keys // size] + 1)], axis=1)
 
     def find(self, texts: list[bytes]) -> list[list[tuple[int, int, int, int]]]:
         """For each text the item, start, end and edits of each passage in it."""
@@ -149,8 +174,11 @@ def blocks(benchmark: DataFrame) -> Iterator[Passages]:
     rows = benchmark.where(F.length(body) >= Q).groupBy(body.alias("body")).agg(F.min("item_id").alias("item_id"))
     ids, texts, size = [], [], 0
     for row in rows.orderBy("item_id", "body").toLocalIterator():
+        text = plain(bytes(row["body"]))
+        if len(text) < Q:
+            continue
         ids.append(row["item_id"])
-        texts.append(plain(bytes(row["body"])))
+        texts.append(text)
         size += len(texts[-1])
         if size >= PASSAGES_AT_ONCE:
             yield Passages(ids, texts)
@@ -164,12 +192,16 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(passages)
 
     def search(batch: pa.RecordBatch) -> tuple[None, list]:
-        texts = [plain(t) for t in batch.column("_body").to_pylist()]
+        bodies = batch.column("_body")
+        texts = [plain(t.as_py()) for t in bodies]
         groups = np.cumsum([len(t) for t in texts]) // AT_ONCE
         found: list[list] = []
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(groups)) + 1):
             found += shared.value.find([texts[i] for i in part]) if len(part) else []
-        new = [[dict(zip(("item_id", "start", "end", "edits"), m, strict=True)) for m in matches] for matches in found]
+        new = []
+        for body, matches in zip(bodies, found, strict=True):
+            places = original_places(body.as_py()) if matches else None
+            new.append([{"item_id": i, "start": int(places[a]), "end": int(places[b - 1]) + 1, "edits": e} for i, a, b, e in matches])
         return None, [[[*old, *more] for old, more in zip(batch.column("leaks").to_pylist(), new, strict=True)]]
 
     return map_batches(docs.withColumn("_body", F.col("text").cast("binary")), ["_body", "leaks"], f"leaks {SPANS}", search)
@@ -178,7 +210,7 @@ def _search(docs: DataFrame, passages: Passages) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Adds ``contaminated`` and ``leaks`` (item, first and last byte, edits) to ``docs`` for the ``benchmark`` passages in each whole ``text``.
 
-    A passage counts as found where at most ``EDITS`` percent of its bytes differ, apart from case and kinds of white space.
+    A passage counts as found where at most ``EDITS`` percent of its bytes differ, apart from case and white space between words.
     Null and empty texts hold none.  Null passages, and those shorter than a q-gram, are not searched for.
     A benchmark of more than one block takes a pass over the documents for each.
     Columns with the added names are replaced, others stay.

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.llm import mixing, queries
-from seriesflow.llm.benchmark_leaks import Passages, align, allowed_edits, find_leaks, plain
+from seriesflow.llm import benchmark_leaks, mixing, queries
+from seriesflow.llm.benchmark_leaks import Passages, align, allowed_edits, find_leaks, original_places, plain
 from seriesflow.llm.language_model import fit_language_model, score_texts
 from seriesflow.llm.languages import fit_languages, identify_languages
 from seriesflow.llm.licenses import KNOWN, MIT, scan_licenses
@@ -57,10 +57,34 @@ def test_alignment_and_search_match_the_whole_matrix():
     assert align(b"abc", b"xx", 0) is None
 
 
+def code(rng, lines):
+    """Made-up indented code, deep enough for runs of blanks to be its commonest q-grams."""
+    name = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9)))
+    return "\n".join("    " * rng.randrange(2, 6) + f"{name()} = self.{name()}({name()})" for _ in range(lines)).encode()
+
+
+def test_indented_code_is_searched_in_bounded_steps(monkeypatch):
+    rng = random.Random(3)
+    tasks = [code(rng, 4) for _ in range(5)]
+    index = Passages(list(range(5)), [plain(t) for t in tasks])
+    texts = [plain(code(rng, 9) + b"\n" + (tasks[i].replace(b"\n", b"\n\t") if i % 2 else b"") + b"\n" + code(rng, 9)) for i in range(5)]
+    expected = [[i for i, task in enumerate(index.texts) if edit_distance(task, t) <= allowed_edits(len(task))] for t in texts]
+    whole = index.find(texts)
+    assert [[m[0] for m in found] for found in whole] == expected == [[i] if i % 2 else [] for i in range(5)]
+    monkeypatch.setattr(benchmark_leaks, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(benchmark_leaks, "AT_ONCE", 300)
+    assert index.find(texts) == whole
+
+
+def test_places_lead_back_to_the_original_text():
+    text = b"  A\tb \n\n c  "
+    assert bytes(text[i] for i in original_places(text)[:5]).lower().replace(b"\t", b" ") == plain(text) == b"a b c"
+
+
 def test_leaks_in_odd_rows(spark):
     passage = "The quick brown fox jumps over the lazy dog and then it sleeps."
     benchmark = spark.createDataFrame([(1, passage), (2, passage), (3, None), (4, "tiny")], "item_id long, text string")
-    docs = frame(spark, [*ODD, (7, f"a b\n{passage.upper()} c"), (8, f"{passage} {passage}")])
+    docs = frame(spark, [*ODD, (7, f"a b\n{passage.upper().replace(' ', '  ')} c"), (8, f"{passage} {passage}")])
     found = find_leaks(docs, benchmark)
     assert found.columns == [*docs.columns, "leaks", "contaminated"]
     rows = {r.doc_id: [(x.item_id, x.start, x.edits) for x in r.leaks] for r in found.where("contaminated").collect()}
