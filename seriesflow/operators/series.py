@@ -62,14 +62,15 @@ def latest_per_series_date(records: DataFrame, order: Sequence[str] = ARRIVAL) -
     )
 
 
-def explode_series(records: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+def explode_series(records: DataFrame, order: Sequence[str] = ARRIVAL, most_rows: int | None = None) -> DataFrame:
     """One row per record with its 0-based place within its key and the rendered vector.
 
     Equivalent to exploding the list of :func:`collect_series`, but computed
-    without building the list, with a scan that splits hot keys.
+    without building the list, with a scan that splits hot keys.  ``most_rows``,
+    an upper bound of the number of records, saves counting them.
     """
     narrow = records.select("sc", *order, render_vector(F.col("mtms")).alias("mtms"))
-    placed = positions_within_groups(narrow, ["sc"], list(order), "pos")
+    placed = positions_within_groups(narrow, ["sc"], list(order), "pos", most_rows=most_rows)
     return placed.select("sc", F.col("pos").cast("int").alias("pos"), "mtms")
 
 

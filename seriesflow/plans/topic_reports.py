@@ -123,7 +123,9 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_series(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid message with its 0-based place in its scenario key's arrival order."""
-    return series.explode_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]))
+    # Messages are counted without decoding them.
+    most_rows = mtm_messages(spark, folder).count()
+    return series.explode_series(distinct_valid(spark, folder, ["sc", "timestamp", "mtms"]), most_rows=most_rows)
 
 
 def latest_per_series_date(spark: SparkSession, folder: str) -> DataFrame:

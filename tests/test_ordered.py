@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from seriesflow.operators import ordered
 from seriesflow.operators.ordered import max_before_within_groups, positions_within_groups
 
 
@@ -39,7 +42,9 @@ def test_running_max_before_each_row(spark):
     assert got == want
 
 
-def test_arithmetic_chunks_give_the_same_positions_and_maxima(spark):
+@pytest.mark.parametrize("stretch", [ordered.STRETCH, 7])
+def test_arithmetic_chunks_give_the_same_positions_and_maxima(spark, monkeypatch, stretch):
+    monkeypatch.setattr(ordered, "STRETCH", stretch)
     rows = [(g if g is not None else "none", o, v) for g, o, v in _rows(seed=5)]
     df = spark.createDataFrame(rows, "g string, o bigint, v int")
     # A small span puts the hot group in many chunks.
@@ -53,3 +58,12 @@ def test_arithmetic_chunks_give_the_same_positions_and_maxima(spark):
             best = v if best is None else max(best, v)
     chunks = df.selectExpr("o div 100000000 as c").distinct().count()
     assert chunks > 20
+
+
+def test_chunks_are_bounded_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "DEFAULT_SPAN", 50)
+    rows = spark.range(5_000).selectExpr("'hot' as g", "id as o")
+    placed = positions_within_groups(rows, ["g"], ["o"], "pos")
+    assert placed.where("pos = o").count() == 5_000
+    largest = ordered._chunked(rows, ["g", "o"], None).groupBy(ordered.CHUNK).count().agg({"count": "max"}).first()[0]
+    assert largest < 200
