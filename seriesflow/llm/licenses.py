@@ -54,8 +54,10 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublic
 #: Lines that name a holder: they differ from copy to copy.  "All rights reserved" after a holder belongs to them.
 HOLDER = r"(?im)^[\s/*#;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:\(c\)|©|\d{4})[^\n]*$"
 
-#: The clause of the BSD licences that names a holder, in canonical form: its first words, and what follows them with any name and with none.
-CLAUSE, NAMED, UNNAMED = "neither the name", "^s? of .+? nor the names", " of the copyright holder nor the names"
+#: The clause of the BSD licences that names a holder, in canonical form.  The name ends where the clause goes on or begins again,
+#: and nothing is read twice, so names of any length take one pass.
+NAMED = r"neither the names? of (?:(?! nor the names|neither the name).)*+ nor the names"
+UNNAMED = "neither the name of the copyright holder nor the names"
 
 
 def canonical(text: Column) -> Column:
@@ -64,9 +66,7 @@ def canonical(text: Column) -> Column:
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for old, new in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {old} "), F.lit(f" {new} "))
-    # Each clause is read on its own, so a name of any length takes one pass.
-    unnamed = F.array_join(F.transform(F.split(out, CLAUSE), lambda part: F.regexp_replace(part, NAMED, UNNAMED)), CLAUSE)
-    return F.trim(F.when(F.contains(out, F.lit(CLAUSE)), unnamed).otherwise(out))
+    return F.trim(F.regexp_replace(out, NAMED, UNNAMED))
 
 
 def digest(text: Column) -> Column:

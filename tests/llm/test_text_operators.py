@@ -153,7 +153,7 @@ def test_whole_licenses_and_their_holders(spark):
     bsd = next(t for name, t in KNOWN if name == "BSD-3-Clause").replace("the copyright holder nor", "Example Labs nor")
     names = ["Apache-2.0", "BSD-2-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense", "OFL-1.1"]
     rows = [(i, next(t for n, t in KNOWN if n == name and len(t) > 1_000)) for i, name in enumerate(names)] + [(99, "Copyright (c) 2020, Example Labs\n\n" + bsd)]
-    rows += [(100, bsd.replace("Example Labs", "Example Labs and its many partners " * 20)), (101, "Neither the name of " * 50_000)]
+    rows += [(100, bsd.replace("Example Labs", "Example Labs and its many partners " * 2_000)), (101, "Neither the name of " * 50_000)]
     found = {r.doc_id: r.license for r in scan_licenses(frame(spark, rows)).collect()}
     assert found == dict(enumerate(names)) | {99: "BSD-3-Clause", 100: "BSD-3-Clause", 101: None}
 
