@@ -4,8 +4,10 @@ Every job reads a topic as a stream, processes each micro-batch with
 ``foreachBatch`` and writes one *segment* per batch to its tables (see
 :mod:`seriesflow.sinks.tables`).  The checkpoint records which batches are
 done; a batch that is replayed after a failure overwrites its own segments,
-so restarts neither lose nor repeat rows.  A micro-batch that feeds two
-tables is persisted so its messages are read and decoded once.
+so restarts neither lose nor repeat rows.  The keyed writer reads its batch
+once per table, since decoded vectors take several times the room of the
+messages.  Other micro-batches that feed two tables are persisted once replays
+are removed, so their messages are read and decoded once.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesflow.operators.events import parse_event_lines
-from seriesflow.operators.messages import decode_messages, quarantined
+from seriesflow.operators.messages import decode_messages, invalid_messages, quarantined, valid_records
 from seriesflow.operators.series import collect_series_per_batch
 from seriesflow.sinks.foreach import JsonLinesRowWriter
 from seriesflow.sinks.tables import (
@@ -110,22 +112,18 @@ def start_keyed_table_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         segment = segment_name(owner, batch_id)
         # Replays cannot change the latest row per key; only quarantined rows are de-duplicated.
-        decoded = decode_messages(batch).persist()
-        try:
-            invalid = Observation(f"{name}-{batch_id}-invalid")
-            quarantine.write_segment(
-                distinct_messages(quarantined(decoded)).observe(invalid, F.count(F.lit(1)).alias("n")), segment
-            )
-            if on_invalid == "fail" and invalid.get["n"] > 0:
-                raise ValueError(f"{name} batch {batch_id}: {invalid.get['n']} messages cannot be decoded")
-            vectors = Observation(f"{name}-{batch_id}-vectors")
-            keys = Observation(f"{name}-{batch_id}-keys")
-            valid = decoded.where(F.col("error").isNull()).observe(vectors, F.count(F.lit(1)).alias("n"))
-            rows = keyed.rows_from_messages(valid).observe(keys, F.count(F.lit(1)).alias("n"))
-            keyed.write_segment(rows, segment)
-            log.info("%s batch %d: %d vectors for %d keys", name, batch_id, vectors.get["n"], keys.get["n"])
-        finally:
-            decoded.unpersist()
+        invalid = Observation(f"{name}-{batch_id}-invalid")
+        quarantine.write_segment(
+            distinct_messages(invalid_messages(batch)).observe(invalid, F.count(F.lit(1)).alias("n")), segment
+        )
+        if on_invalid == "fail" and invalid.get["n"] > 0:
+            raise ValueError(f"{name} batch {batch_id}: {invalid.get['n']} messages cannot be decoded")
+        vectors = Observation(f"{name}-{batch_id}-vectors")
+        keys = Observation(f"{name}-{batch_id}-keys")
+        valid = valid_records(batch).observe(vectors, F.count(F.lit(1)).alias("n"))
+        rows = keyed.rows_from_messages(valid).observe(keys, F.count(F.lit(1)).alias("n"))
+        keyed.write_segment(rows, segment)
+        log.info("%s batch %d: %d vectors for %d keys", name, batch_id, vectors.get["n"], keys.get["n"])
 
     return start_batches(stream_topic(spark, source, starting), name, checkpoint, handle, trigger)
 

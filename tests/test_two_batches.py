@@ -5,6 +5,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from seriesflow.functions.avro import encode_key_array, encode_value_array
 from seriesflow.sinks.tables import KeyedTable, SegmentedTable, quarantine_table
@@ -67,3 +68,29 @@ def test_two_batches_give_the_known_lists_and_table(spark, tmp_path):
     P.drain(P.start_keyed_table_stream(spark, source, keyed, quarantine, str(tmp_path / "keyed-checkpoint")))
     assert {r.sc: r.mtms for r in keyed.read().collect()} == {"-3": "1.0E-4 1.0E7", "7": "5.0 6.0", "9": ""}
     assert quarantine.rows().count() == 0
+
+
+class WatchedTable(KeyedTable):
+    """A keyed table that notes which data the session holds in its cache when a segment is written."""
+
+    def write_segment(self, rows, segment):
+        super().write_segment(rows, segment)
+        self.held = getattr(self, "held", []) + [cached(self.spark)]
+
+
+def cached(spark):
+    return {int(i) for i in spark.sparkContext._jsc.getPersistentRDDs().keySet()}
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_decoded_vectors_of_a_batch_are_not_cached(spark, tmp_path, by_date):
+    folder, warehouse = tmp_path / "topic", str(tmp_path / "warehouse")
+    folder.mkdir()
+    _stage(str(folder))
+    source = TopicSource(path=str(folder), glob="part-*.parquet", max_files_per_trigger=1)
+    keyed = WatchedTable(spark, "uncached_batches", warehouse, f"keyed_{by_date}", by_date=by_date)
+    quarantine = quarantine_table(spark, "uncached_batches", warehouse, f"quarantine_{by_date}")
+    before = cached(spark)
+    P.drain(P.start_keyed_table_stream(spark, source, keyed, quarantine, str(tmp_path / "checkpoint")))
+    assert len(keyed.held) == 2 and not set().union(*keyed.held) - before
+    assert keyed.read().count() == (6 if by_date else 3)
