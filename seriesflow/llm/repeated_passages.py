@@ -40,6 +40,11 @@ def unit_bounds(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(~least_of(~padded, width) == hashes)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of the places 0 to ``n - 1`` lie in any stretch from ``starts`` up to ``ends``."""
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
+
+
 def window_starts(hashes: np.ndarray, repeated: np.ndarray, length: int) -> np.ndarray:
     """First words of the windows of ``length`` words that can occur elsewhere, as all their units do; ``repeated`` says where those begin.
 
@@ -50,22 +55,17 @@ def window_starts(hashes: np.ndarray, repeated: np.ndarray, length: int) -> np.n
     decides = least_of(hashes, width)[around] == hashes[bounds][:, None]
     places = np.arange(len(bounds))
     earliest, latest = around[places, decides.argmax(axis=1)], around[places, width - 1 - decides[:, ::-1].argmax(axis=1)]
-    single = ~np.isin(bounds[:-1], repeated)
+    single = np.ones(len(hashes), bool)
+    single[repeated[repeated < len(hashes)]] = False
+    single = single[bounds[:-1]]
     low, high = np.maximum(earliest[1:] + width - length, 0)[single], np.minimum(latest[:-1], last)[single] + 1
-    edges = np.zeros(last + 2, int)
-    np.add.at(edges, low[low < high], 1)
-    np.add.at(edges, high[low < high], -1)
-    return np.flatnonzero(np.cumsum(edges[:-1]) == 0)
+    return np.flatnonzero(~covered(low[low < high], high[low < high], last + 1))
 
 
-def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[dict[str, int]]]:
-    """``text`` without the words from each first to each last number, and the characters removed: up to the next word that stays."""
+def without(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, list[dict[str, int]]]:
+    """``text`` without the words from each of ``starts`` up to its end, and the characters removed: up to the next word that stays."""
     words = [m.start() for m in WORD.finditer(text)] + [len(text)]
-    gone = np.zeros(len(words) + 1, int)
-    for start, end in spans:
-        gone[start] += 1
-        gone[end] -= 1
-    cuts = np.flatnonzero(np.diff(np.cumsum(gone) > 0, prepend=False))
+    cuts = np.flatnonzero(np.diff(covered(starts, ends, len(words)), prepend=False))
     removed = [{"start": words[a], "end": words[b]} for a, b in cuts.reshape(-1, 2).tolist()]
     kept, at = [], 0
     for span in removed:
@@ -111,12 +111,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         return np.concatenate(rows), [pa.array(first.view(np.int64)), pa.array(second.astype(np.uint32).view(np.int32)), pa.array(place.astype(np.int32))]
 
     def cleaned(batch: pa.RecordBatch) -> tuple[None, list]:
-        new = []
-        for text, copy, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "copy", "spans")), strict=True):
+        new, spans = [], batch.column("spans")
+        at, (starts, ends) = spans.offsets.to_numpy(), (spans.values.field(c).to_numpy() for c in ("start", "end"))
+        for text, copy, a, b in zip(batch.column("text").to_pylist(), batch.column("copy").to_pylist(), at[:-1], at[1:], strict=True):
             if text and copy:
                 n = sum(1 for _ in WORD.finditer(text))
-                spans = [{"start": 0, "end": n}] if n >= min_words else []
-            new.append(without(text, [(s["start"], s["end"]) for s in spans]) if text and spans else (text, []))
+                new.append(without(text, np.array([0]), np.array([n])) if n >= min_words else (text, []))
+            else:
+                new.append(without(text, starts[a:b], ends[a:b]) if text and a < b else (text, []))
         return None, [list(x) for x in zip(*new, strict=True)] if new else [[], []]
 
     owner = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"))

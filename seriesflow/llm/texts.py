@@ -21,6 +21,8 @@ WORDS_AT_ONCE = 200_000
 #: An odd multiplier, its inverse modulo 2**64, and the constants of the splitmix64 finaliser.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
+#: log2 of the fewest powers computed at once.  All hashes of texts up to that many bytes share the two tables that are kept.
+FEWEST_POWERS = 16
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -96,7 +98,7 @@ def word_hashes(tokens: list[bytes]) -> np.ndarray:
     parts = []
     for i in range(0, len(tokens), WORDS_AT_ONCE):
         data = np.frombuffer(b" ".join(tokens[i : i + WORDS_AT_ONCE]), np.uint8)
-        size = 1 << max(16, int(len(data)).bit_length())
+        size = 1 << max(FEWEST_POWERS, int(len(data)).bit_length())
         gaps = np.flatnonzero(data == 32)
         starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
@@ -107,7 +109,7 @@ def word_hashes(tokens: list[bytes]) -> np.ndarray:
 
 def stretches(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of words from ``starts`` up to ``ends``, read off running sums of the words' hashes."""
-    size = 1 << max(10, int(len(hashes)).bit_length())
+    size = 1 << max(FEWEST_POWERS, int(len(hashes)).bit_length())
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _powers(BASE, size)[: len(hashes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, size)[starts])

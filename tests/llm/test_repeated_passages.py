@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from seriesflow.llm.repeated_passages import WORD, remove_repeated_passages
+from seriesflow.llm import texts
+from seriesflow.llm.repeated_passages import WORD, remove_repeated_passages, unit_bounds
 
 SCHEMA = "doc_id long, text string, mark string, start int"
 
@@ -79,3 +80,12 @@ def test_odd_texts(spark):
     twice = remove_repeated_passages(frame(spark, [(1, long), (1, long), (2, long)])).collect()
     assert sorted((r["doc_id"], r["text"]) for r in twice) == [(1, long), (1, long), (2, "")]
     assert remove_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_powers_are_computed_once_for_all_short_texts():
+    texts._powers.cache_clear()
+    for n in (60, 500, 3000):
+        hashes = texts.word_hashes([b"w%d" % i for i in range(n)])
+        bounds = unit_bounds(hashes, 51)
+        texts.stretches(hashes, bounds[:-1], bounds[1:])
+    assert texts._powers.cache_info().misses == 2
