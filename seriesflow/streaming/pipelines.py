stream_decoded_records: keep no bytes of valid messages with a cached batch

Symptom: Spark's cache held 460 MB for one batch of a topic of 0.09 GB, and the records table and the quarantine each read from it.
Evidence: The cached batch had the key and value bytes of every message beside its decoded vector, and three columns that no table stores. Only invalid messages are stored as bytes. The topic itself is read and decoded once, and the records table is read back once as the result.
Fix: Before the batch is cached, the bytes of valid messages and the unused columns are left out.
Effect: at 1 GB of input CPU 1105 -> 793 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.34 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3826 -> 3468 s, shuffle 20.27 -> 20.27 GB, spill 0.00 -> 0.00 GB, read 67.82 -> 37.62 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 853 -> 921 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.34 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -145,7 +145,10 @@ def start_decoded_records_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         segment = segment_name(owner, batch_id)
-        decoded = decode_messages(distinct_messages(batch)).persist()
+        decoded = decode_messages(distinct_messages(batch))
+        # Only the quarantine needs a message's bytes, so those of valid ones aren't kept.
+        unread = {c: F.when(F.col("error").isNotNull(), F.col(c)) for c in ("key", "value")}
+        decoded = decoded.withColumns(unread).drop("timestamp", "timestampType", "job_id").persist()
         try:
             quarantine.write_segment(quarantined(decoded), segment)
             valid = decoded.where(F.col("error").isNull()).select(*POSITION, "sc", "date", "mtms")

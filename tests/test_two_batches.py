@@ -1,6 +1,7 @@
 """Two micro-batches of hand-built messages with known per-batch lists and final table."""
 
 import datetime as dt
+import random
 import time
 
 import pyarrow as pa
@@ -24,9 +25,9 @@ MESSAGES = [
 CREATED = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
-def _stage(folder):
-    for batch in (0, 1):
-        rows = [m for m in MESSAGES if m[0] == batch]
+def _stage(folder, messages=MESSAGES):
+    for batch in sorted({m[0] for m in messages}):
+        rows = [m for m in messages if m[0] == batch]
         keys = encode_key_array(pa.array(["job-1"] * len(rows)), pa.array([m[2] for m in rows], pa.int64()))
         values = encode_value_array(
             pa.array([m[3] for m in rows], pa.int32()), pa.array([m[4] for m in rows], pa.list_(pa.float64()))
@@ -94,3 +95,27 @@ def test_decoded_vectors_of_a_batch_are_not_cached(spark, tmp_path, by_date):
     P.drain(P.start_keyed_table_stream(spark, source, keyed, quarantine, str(tmp_path / "checkpoint")))
     assert len(keyed.held) == 2 and not set().union(*keyed.held) - before
     assert keyed.read().count() == (6 if by_date else 3)
+
+
+class WeighedTable(SegmentedTable):
+    """A table that notes how many bytes the session holds in its cache when a segment is written."""
+
+    def write_segment(self, rows, segment):
+        super().write_segment(rows, segment)
+        self.held = sum(i.memSize() + i.diskSize() for i in self.spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+
+def test_bytes_of_valid_messages_are_not_cached_beside_their_vectors(spark, tmp_path):
+    folder, warehouse, rng = tmp_path / "topic", str(tmp_path / "warehouse"), random.Random(4)
+    folder.mkdir()
+    vectors = [[rng.random() for _ in range(20_000)] for _ in range(10)]
+    # The last message is invalid, as it has no value.
+    _stage(str(folder), [(0, i, i, 1, v) for i, v in enumerate([*vectors, None])])
+    records = WeighedTable(spark, "weighed_batches", "records", P.DECODED_DDL, warehouse)
+    quarantine = quarantine_table(spark, "weighed_batches", warehouse)
+    source = TopicSource(path=str(folder), glob="part-*.parquet")
+    P.drain(P.start_decoded_records_stream(spark, source, records, quarantine, str(tmp_path / "checkpoint"), interval="1 second"))
+    assert 8 * 200_000 < records.held < 1.2 * 8 * 200_000
+    assert sorted((r.offset, r.sc, r.date, r.mtms) for r in records.rows().collect()) == [(i, i, 1, v) for i, v in enumerate(vectors)]
+    (bad,) = quarantine.rows().collect()
+    assert (bad.offset, bytes(bad.key), bad.value, bad.reason) == (10, encode_key_array(pa.array(["job-1"]), pa.array([10]))[0].as_py(), None, "invalid value")
